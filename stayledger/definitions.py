@@ -7,29 +7,28 @@ and the tests hold the Spark jobs to them. A line ``-- uses: a, b`` names the de
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-
+LIBRARY = Path(__file__).parent
 
-def defined_names() -> list[str]:
-    return sorted(_FILES)
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def definition(name: str) -> str:
-    """The definition of a result as one statement over the source tables."""
-    return self_contained(_FILES[name].read_text())
+class Definitions:
+    """The definitions in the packages below ``roots``, by the name of their file."""
 
+    def __init__(self, *roots: Path):
+        self._files = {path.stem: path for root in roots for path in root.glob("*/sql/*.sql")}
 
-def self_contained(sql: str) -> str:
-    """Put the definitions that ``sql`` uses in front of it, as common table expressions."""
-    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in _used_by(sql).items())
-    return f"WITH {tables}\nSELECT * FROM (\n{sql})" if tables else sql
+    def __contains__(self, name: str) -> bool:
+        return name in self._files
 
+    def statement(self, name: str) -> str:
+        """A definition as one statement over the source tables, with those that it uses in front of it."""
+        tables = ",\n".join(f"{used} AS (\n{text})" for used, text in self._with_used(name).items())
+        return f"WITH {tables}\nSELECT * FROM {name}"
 
-def _used_by(sql: str) -> dict[str, str]:
-    used: dict[str, str] = {}
-    for names in _USES.findall(sql):
-        for name in names.split(", "):
-            text = _FILES[name].read_text()
-            used |= _used_by(text) | {name: text}
-    return used
+    def _with_used(self, name: str) -> dict[str, str]:
+        text, used = self._files[name].read_text(), {}
+        for line in _USES.findall(text):
+            for other in line.split(", "):
+                used |= self._with_used(other)
+        return used | {name: text}

@@ -1,6 +1,8 @@
 """Calendar months and validity intervals."""
 
-from pyspark.sql import Column, Window, WindowSpec
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MONTHS_PER_YEAR = 12
@@ -23,6 +25,21 @@ def closed_end(valid_to: Column | str) -> Column:
     return F.coalesce(valid_to, F.lit(OPEN_END).cast("date"))
 
 
+def monthly_series(*keys: str) -> WindowSpec:
+    """The rows of a key in order of ``month_start``. With one row per month, the calendar bounds its size."""
+    return Window.partitionBy(*keys).orderBy("month_start")
+
+
+def first_month_of(rows: DataFrame) -> Column:
+    """The earliest ``month_start`` of ``rows``, as a scalar subquery."""
+    return rows.select(F.min("month_start")).scalar()
+
+
+def last_month_of(rows: DataFrame) -> Column:
+    """The latest ``month_start`` of ``rows``, as a scalar subquery."""
+    return rows.select(F.max("month_start")).scalar()
+
+
 def trailing_year(*keys: str) -> WindowSpec:
     """A row's ``month_start`` and the eleven calendar months before it, however many of them have rows."""
     return Window.partitionBy(*keys).orderBy(month_number("month_start")).rangeBetween(1 - MONTHS_PER_YEAR, 0)
@@ -42,3 +59,12 @@ def seen_next_month(by_month: WindowSpec) -> Column:
 def utc_now() -> Column:
     """The start of the query in UTC, without a zone, whatever the session's zone is."""
     return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
+def instant(moment: datetime | str) -> Column:
+    """A UTC time as a literal without a zone, which neither the session's nor the machine's zone shifts."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
+def loaded_before(moment: datetime) -> Column:
+    return F.col("loaded_at") < instant(moment)

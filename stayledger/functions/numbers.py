@@ -4,6 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WIDE_DECIMAL = "decimal(32,6)"
+_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+
+
+def as_number(text: Column) -> Column:
+    """Text as a finite double; null if it isn't written as a number."""
+    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def nan_to_null(column: str) -> Column:
@@ -32,8 +39,8 @@ def rounded_ratio(dividend: Column, count: Column, digits: int = 2) -> Column:
     """
     unit = 10**digits
     exact = dividend.try_cast(_WIDE_DECIMAL)
-    units = whole_quotient(F.abs(exact) * (2 * unit) + count, count * 2)
-    return F.when(exact < 0, -units).otherwise(units) / unit
+    half_up = exact * (2 * unit) + F.when(exact < 0, -count).otherwise(count)
+    return F.try_divide(half_up - F.try_mod(half_up, count * 2), count * 2).cast("double") / unit
 
 
 def rounded_mean(value: Column | str, digits: int = 2) -> Column:

@@ -2,19 +2,23 @@
 
 import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.session import small_frame
 from stayledger.sources.files import Files
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_LANE = 100_000
+# A key with more rows than this is spread over several tasks. A session may set another number.
+ROWS_PER_LANE_SETTING, ROWS_PER_LANE = "spark.stayledger.rowsPerLane", 100_000
 
-# Keys beyond this many hot ones hold under a thousandth of the rows each; adaptive execution splits those.
+# The size of a key is estimated from about this many of every lane's rows.
+_PROBES_PER_LANE = 1_000
+
+# Keys beyond this many hot ones hold under a thousandth of the rows each, and are joined like any other.
 MAX_SALTED_KEYS = 1_000
 
 
@@ -24,21 +28,24 @@ def lookup_join(
     """Left or inner join on equal ``keys`` and ``where``, however unevenly ``rows`` are spread over the keys.
 
     A lookup read from files within the session's broadcast threshold is broadcast. Any other is
-    shuffled, after a count of the keys of ``rows``: the rows of a hot key, null included, are dealt
+    shuffled, after a look at the keys of ``rows``: the rows of a hot key, null included, are dealt
     out to several lanes, and its lookup rows are repeated in each lane.
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, where)
-    key_hash = F.xxhash64(*keys)
-    hot = _hot_keys(rows, key_hash)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot = _lanes_of_hot_keys(rows, key_hash)
     if not hot:
         return _join(rows, lookup, keys, how, where)
-    lanes = min(max(hot.values()) // ROWS_PER_LANE + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    lanes_of_key = F.when(key_hash.isin(*hot), lanes).otherwise(1)
+    lanes = F.broadcast(small_frame(rows.sparkSession, hot.items(), "_hot_key bigint, _lanes int"))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(lanes, key_hash == F.col("_hot_key"), "left").select(*side.columns, lane.alias("_lane"))
+
+    lane_count = F.coalesce("_lanes", F.lit(1))
     # The input partition picks the lane: that splits even identical rows, and a retried task picks the same one.
-    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes_of_key)
-    same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    repeated = same_types.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes_of_key - 1)))
+    dealt = in_lanes(rows, F.spark_partition_id() % lane_count)
+    repeated = in_lanes(lookup, F.explode(F.sequence(F.lit(0), lane_count - 1)))
     return _join(dealt, repeated, [*keys, "_lane"], how, where).drop("_lane")
 
 
@@ -50,6 +57,11 @@ def group_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str
     return _join(rows, groups, keys, how, equal=F.equal_null)
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, matched by column name. Columns that a part lacks are null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the files behind ``lookup`` add up to no more than the session's broadcast threshold."""
     paths = [unquote(uri) for uri in lookup.inputFiles()]
@@ -66,9 +78,15 @@ def _bytes(size: str) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    counts = rows.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_LANE)
-    return dict(counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
+def _lanes_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """How many lanes each hot key needs. This is an estimate, on which only the speed of the join depends."""
+    settings = rows.sparkSession.conf
+    rows_per_lane = int(settings.get(ROWS_PER_LANE_SETTING, str(ROWS_PER_LANE)))
+    most_lanes = int(settings.get("spark.sql.shuffle.partitions"))
+    probes = min(_PROBES_PER_LANE, rows_per_lane)
+    counts = rows.sample(fraction=probes / rows_per_lane, seed=0).groupBy(key_hash).count()
+    hottest = counts.where(F.col("count") > probes).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
+    return {key: min(count // probes + 1, most_lanes) for key, count in hottest}
 
 
 def _join(

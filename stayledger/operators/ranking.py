@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Whether a row without a measure outranks all others, as in a SQL descending sort, or is left out.
-type Nulls = Literal["highest", "ignore"]
+Nulls = Literal["highest", "ignore"]
 
 
 def rankable(rows: DataFrame, measure: str, nulls: Nulls) -> DataFrame:

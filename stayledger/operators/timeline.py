@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stayledger.operators.joins import lookup_join
 
-type Fallback = Literal["earliest", "latest_prior"]
+Fallback = Literal["earliest", "latest_prior"]
 
 # Day numbers before and after every date.
 _DAWN = -(2**31)
@@ -30,6 +30,13 @@ def join_timeline(rows: DataFrame, timeline: DataFrame, key: str, day: str) -> D
     return lookup_join(rows, timeline, [key], where=within).drop("from_day", "to_day")
 
 
+def on_month_starts(timeline: DataFrame) -> DataFrame:
+    """Only the spans that hold the first day of a month: at most one per key and month, however many versions."""
+    month_before = F.last_day(F.date_from_unix_date(F.col("from_day") - 1))
+    holds_first_day = F.unix_date(month_before) + 1 < F.col("to_day")
+    return timeline.where(F.when(F.col("from_day") == _DAWN, True).otherwise(holds_first_day))
+
+
 def oldest_first_timeline(
     versions: DataFrame, key: str, values: Sequence[str], fallback: Fallback = "earliest"
 ) -> DataFrame:

@@ -53,6 +53,7 @@ TABLE_COLUMNS = {
     | _VALIDITY,
     "property_history": {"property_type": "string", "first_seen_ts": "date"} | _VALIDITY,
     "roomtype_history": {"room_type": "string", "first_seen_ts": "date"} | _VALIDITY,
+    "census_files": {"file_name": "string", "content": "string"},
     "drop_files": {"file_id": "bigint", "path": "string", "arrived_at": "timestamp_ntz", "header": "string"},
     "drop_lines": {"line_id": "bigint", "file_id": "bigint", "line": "string"},
 }

@@ -1,9 +1,12 @@
 """The Spark session, and the shared scratch space that jobs write to."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +26,17 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark's defaults assume long tasks over remote files. On one machine, short tasks mostly pay for their set-up.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms4g",
+    "spark.driver.memory": "8g",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -29,21 +46,30 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int, conf: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone."""
+    sizing = SINGLE_MACHINE_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+    return build_session(f"local[{cores}]", sizing | (conf or {}))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below ``spark.checkpoint.dir``, which every executor can reach and which outlives them.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stayledger-"))
-        root = context.getCheckpointDir()
+        root = Path(_temporary_folder().name).as_uri()
     return f"{root.rstrip('/')}/stayledger/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _temporary_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="stayledger-", ignore_cleanup_errors=True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to scratch space and read them back: the lineage is cut and the size becomes known."""
     folder = scratch_folder(rows.sparkSession, label)
@@ -58,7 +84,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small ones fill the slots that large ones leave.
 
     All jobs run to their end before the first failure, if any, is raised.

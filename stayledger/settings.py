@@ -27,3 +27,6 @@ AS_OF = date(2021, 10, 15)
 
 # The twelve months that the yearly analyses cover unless they are given others.
 REPORT_PERIOD = Period(date(2020, 5, 1), date(2021, 4, 30))
+
+# Models learn from the months before this one, and score it and later ones.
+FIRST_SCORED_MONTH = date(2021, 3, 1)

@@ -28,8 +28,14 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._status(path).isDirectory()
+
     def size(self, path: str) -> int:
-        return self._system.getFileStatus(self._path(path)).getLen()
+        return self._status(path).getLen()
+
+    def modified_at(self, path: str) -> int:
+        return self._status(path).getModificationTime()
 
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in a folder, by name; nothing if the folder is absent."""
@@ -38,6 +44,11 @@ class Files:
         statuses = self._system.listStatus(self._path(folder))
         return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in statuses)
 
+    def data_files(self, folder: str) -> list[str]:
+        """The paths of the files in a folder, without the markers and checksums that Spark skips too."""
+        names = [entry.name for entry in self.entries(folder) if not entry.is_folder]
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
     def move(self, source: str, target: str) -> None:
         if self.exists(target):
             raise FileExistsError(target)
@@ -55,7 +66,9 @@ class Files:
     @contextmanager
     def lines(self, path: str) -> Iterator[Iterator[str]]:
         """The lines of a UTF-8 file, fetched only as far as they are consumed."""
-        java_io = self._jvm.java.io
-        decoder = java_io.InputStreamReader(self._system.open(self._path(path)), "UTF-8")
-        with closing(java_io.BufferedReader(decoder)) as reader:
+        decoder = getattr(self._jvm, "java.io.InputStreamReader")(self._system.open(self._path(path)), "UTF-8")
+        with closing(getattr(self._jvm, "java.io.BufferedReader")(decoder)) as reader:
             yield iter(reader.readLine, None)
+
+    def _status(self, path: str):
+        return self._system.getFileStatus(self._path(path))

@@ -1,7 +1,7 @@
 """A Parquet table whose changes are all or nothing.
 
-Overwriting Parquet in place can't be undone after a stop, and can't read what it replaces. So every
-change is written to a new folder, and takes effect when a small numbered file names the folders
+Overwriting Parquet in place can't be undone after a stop, and can't read what it replaces. So Spark writes
+every change to a new folder, and the change takes effect when a small numbered file names the folders
 that now make up the table. That file also carries the job's progress, so rows and progress always agree.
 
 A table has one writer at a time. Superseded folders are kept, which lets running readers finish.
@@ -21,7 +21,10 @@ from stayledger.session import small_frame
 from stayledger.sources.files import Files
 
 # Folders below the table's data folder, by the partition whose rows they hold.
-type Folders = dict[str, list[str]]
+Folders = dict[str, list[str]]
+
+# A column of the table, an expression that readers don't see, or none. Its values are never null.
+Partitioning = Column | str | None
 
 _WHOLE_TABLE = ""
 _DERIVED_PARTITION = "part"
@@ -38,30 +41,32 @@ class Version:
 
 
 class Table:
-    """The table at ``path``, partitioned by a column, by an expression that readers don't see, or not at all."""
+    """The table at ``path``. Only writers need to say how it is partitioned."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Partitioning = None):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self._files = Files(spark, path)
 
-    def version(self, number: int | None = None) -> Version:
-        """The numbered version, or else the current one."""
-        if number is None:
-            names = [entry.name for entry in self._files.entries(f"{self.path}/versions")]
-            number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        if number == 0:
+    def edition(self) -> int:
+        """The number of the current version."""
+        names = [entry.name for entry in self._files.entries(f"{self.path}/versions")]
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+    def exists(self) -> bool:
+        return self.edition() > 0
+
+    def version(self) -> Version:
+        number = self.edition()
+        if not number:
             return Version()
         with self._files.lines(self._version_file(number)) as lines:
             return Version(**json.loads(next(lines)))
 
-    def exists(self) -> bool:
-        return self.version().number > 0
-
-    def read(self, partitions: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of one version, which later changes to the table don't disturb."""
-        state = self.version(version)
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, which later changes to the table don't disturb."""
+        state = self.version()
         if not state.number:
             raise FileNotFoundError(f"there is no table at {self.path}")
         wanted = state.folders if partitions is None else partitions
@@ -70,7 +75,7 @@ class Table:
 
     def create_if_absent(self, schema: str | StructType) -> None:
         if not self.exists():
-            self.commit(Version(), StructType.fromDDL(schema) if isinstance(schema, str) else schema, {})
+            self.commit(Version(), schema, {})
 
     def overwrite(self, rows: DataFrame, **progress: Any) -> None:
         self.commit(self.version(), rows.schema, self.stage(rows), **progress)
@@ -83,12 +88,17 @@ class Table:
             folders[partition] = folders.get(partition, []) + added
         self.commit(base, rows.schema, folders, **progress)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **progress: Any) -> None:
+    def overwrite_partitions(self, rows: DataFrame, dropping: Iterable[str] = (), **progress: Any) -> list[str]:
+        """Replace the partitions into which ``rows`` fall, drop those in ``dropping``, and name the ones written."""
+        base, dropped, staged = self.version(), set(dropping), self.stage(rows)
+        kept = {partition: folders for partition, folders in base.folders.items() if partition not in dropped}
+        self.commit(base, rows.schema, kept | staged, **progress)
+        return list(staged)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions into which ``rows`` fall by ``combine(their stored rows, rows)``."""
-        self.create_if_absent(rows.schema)
-        touched = self.partitions_of(rows)
-        if touched:
-            self.append(combine(self.read(touched), rows), replacing=touched, **progress)
+        touched = self.partitions_of(rows) if self.version().folders else []
+        self.append(combine(self.read(touched), rows), replacing=touched)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions into which ``rows`` fall."""
@@ -97,11 +107,11 @@ class Table:
         value = F.col(self.partition_by) if isinstance(self.partition_by, str) else self.partition_by
         return [name for (name,) in rows.select(value.cast("string")).distinct().collect()]
 
-    def stage(self, rows: DataFrame, partition_by: Column | None = None) -> Folders:
+    def stage(self, rows: DataFrame) -> Folders:
         """Write ``rows`` to new folders, which readers ignore until ``commit`` names them."""
-        batch = f"write={uuid.uuid4().hex}"
+        batch = f"write={uuid.uuid4()}"
         target = f"{self.path}/data/{batch}"
-        partition = self.partition_by if partition_by is None else partition_by
+        partition = self.partition_by
         if partition is None:
             rows.write.parquet(target)
             return {_WHOLE_TABLE: [batch]}
@@ -118,9 +128,10 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*schema.names)
 
-    def commit(self, base: Version, schema: StructType, folders: Folders, **progress: Any) -> None:
+    def commit(self, base: Version, schema: str | StructType, folders: Folders, **progress: Any) -> None:
         """Make ``folders`` the table. Fails if the table has changed since ``base`` was read."""
-        state = Version(base.number + 1, schema.jsonValue(), folders, base.progress | progress)
+        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        state = Version(base.number + 1, struct.jsonValue(), folders, base.progress | progress)
         self._files.publish_text(self._version_file(state.number), json.dumps(asdict(state)))
 
     def _version_file(self, number: int) -> str:
