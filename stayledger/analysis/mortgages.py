@@ -1,13 +1,16 @@
 """Whether letting out a single home pays for a year of its area's median mortgage."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import named
-from stayledger.functions.dates import MONTHS_PER_YEAR, first_month_of, monthly_series, trailing_year
+from stayledger.functions.dates import MONTHS_PER_YEAR, first_month_of, trailing_year
 from stayledger.functions.numbers import money_total, percentage, rounded_ratio, varies
 from stayledger.models import census
 from stayledger.operators.joins import lookup_join
+from stayledger.operators.series import fill_months
 from stayledger.settings import Period
 
 
@@ -82,17 +85,13 @@ def _single_listing_years(latest: DataFrame) -> DataFrame:
             *named(lga_name=F.max("listing_neighbourhood"), revenue=money_total("est_revenue")),
         )
     )
-    # A month with rows also stands for the empty months after it, in whose windows it is the latest.
-    before_next = F.add_months(F.lead("month_start").over(monthly_series("host_id")), -1)
-    filled = (
-        host_months.withColumn("stands_until", F.least(before_next, F.add_months("month_start", MONTHS_PER_YEAR - 1)))
-        .withColumnRenamed("month_start", "seen_in")
-        .withColumn("month_start", F.explode(F.sequence("seen_in", "stands_until", F.expr("INTERVAL 1 MONTH"))))
-    )
-    year = trailing_year("host_id")
-    earned = F.when(F.col("month_start") == F.col("seen_in"), F.col("revenue"))
-    is_single = F.min("lowest_id").over(year) == F.max("highest_id").over(year)
-    years = filled.select("month_start", "lga_name", *named(revenue=F.sum(earned).over(year), is_single=is_single))
+    filled = fill_months(host_months, ["host_id"], until=F.add_months("month_start", MONTHS_PER_YEAR - 1))
+
+    def in_year(aggregate: Callable[[Column], Column], column: str) -> Column:
+        return aggregate(F.when(F.col("was_seen"), F.col(column))).over(trailing_year("host_id"))
+
+    is_single = in_year(F.min, "lowest_id") == in_year(F.max, "highest_id")
+    years = filled.select("month_start", "lga_name", *named(revenue=in_year(F.sum, "revenue"), is_single=is_single))
     return years.where("is_single")
 
 

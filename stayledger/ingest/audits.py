@@ -71,7 +71,7 @@ def _is_bad_value() -> Column:
     value, is_bad = F.col("raw_value"), F.when(F.trim("raw_value").isin(*MISSING_TOKENS), False)
     for kind in dict.fromkeys(_TYPED_COLUMNS.values()):
         names = [name for name in _TYPED_COLUMNS if _TYPED_COLUMNS[name] == kind]
-        is_bad = is_bad.when(F.col("column_name").isin(names), typed_value(value, kind).isNull())
+        is_bad = is_bad.when(F.col("column_name").isin(names), typed_value("raw_value", kind).isNull())
     return value.isNotNull() & is_bad
 
 

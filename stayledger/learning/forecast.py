@@ -1,8 +1,8 @@
 """Forecasts of each area's active listings and revenue per active listing.
 
-A single area's history is too short to fit a model to, so all areas teach one. On a logarithmic scale, the change
-over the coming months is regressed on the last month's change (*momentum*) and on the distance to the
-trailing year's mean (*pull*), separately for each measure and horizon, with large areas weighing more.
+An area's own monthly changes are mostly noise, so it is carried forward from its last value by the trend of the
+whole market. Growth that every month of the last year had is expected to last; the rest of the latest
+month's growth fades. Nothing is fitted: a year or two of history has too few turns to learn from.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,24 +12,26 @@ from stayledger.functions.columns import named
 from stayledger.functions.dates import last_month_of, monthly_series, trailing_year
 from stayledger.functions.numbers import ratio
 from stayledger.operators.joins import group_join
+from stayledger.operators.series import fill_months
 from stayledger.session import materialize
 
 MEASURES = ("active_listings", "avg_est_revenue_active")
 
 _AREA = "listing_neighbourhood"
-_MODEL = ("measure", "months_ahead")
+_TASK = ("measure", "months_ahead")
 
 # Standard deviations on either side of a forecast, for a range that holds four outcomes in five.
 _RANGE_WIDTH = 1.28
 
-# Shrinks both coefficients towards "no change" where the history says little.
-_RIDGE = 1e-5
+# The share of passing growth that is left a month later, and the months it takes to call growth lasting.
+DAMPING = 0.4
+_MONTHS_TO_LAST = 6
 
 
 def forecast_areas(mart: DataFrame, months: int = 3) -> DataFrame:
     """Both measures of the area ``mart`` for the ``months`` after its last, each with a ``_low`` and a ``_high`` bound.
 
-    The bounds come from the model's past errors in the same area, and are null where it has no past.
+    The bounds come from the method's past errors in the same area, and are null where it has no past.
     """
     columns = [
         F.max(F.when(F.col("measure") == measure, F.col(part))).alias(measure + suffix)
@@ -53,19 +55,14 @@ def backtest(mart: DataFrame, months: int = 3) -> DataFrame:
         return ratio(F.sum(F.abs(F.col(guess) - F.col("value")) * weight), F.sum(F.col("value") * weight))
 
     errors = named(areas=F.count("*"), forecast_error=error("forecast"), no_change_error=error("last_value"))
-    return outcomes.groupBy(*_MODEL).agg(*errors)
+    return outcomes.groupBy(*_TASK).agg(*errors)
 
 
 def _series(mart: DataFrame) -> DataFrame:
     """One row per area, measure and month up to the last. A month without rows has no listings and unchanged revenue."""
     mart = materialize(mart.select(_AREA, "month_start", *MEASURES), "mart")
-    before_next = F.add_months(F.lead("month_start").over(monthly_series(_AREA)), -1)
-    filled = (
-        mart.withColumn("stands_until", F.coalesce(before_next, last_month_of(mart)))
-        .withColumnRenamed("month_start", "seen_in")
-        .withColumn("month_start", F.explode(F.sequence("seen_in", "stands_until", F.expr("INTERVAL 1 MONTH"))))
-    )
-    size = F.when(F.col("month_start") == F.col("seen_in"), F.col("active_listings")).otherwise(0).cast("double")
+    filled = fill_months(mart, [_AREA], until=last_month_of(mart))
+    size = F.when(F.col("was_seen"), F.col("active_listings")).otherwise(0).cast("double")
     revenue = F.last("avg_est_revenue_active", ignorenulls=True).over(monthly_series(_AREA))
     wide = filled.withColumns({"size": size, "active_listings": size, "avg_est_revenue_active": revenue})
     long = wide.unpivot([_AREA, "month_start", "size"], list(MEASURES), "measure", "value").dropna(subset="value")
@@ -73,48 +70,46 @@ def _series(mart: DataFrame) -> DataFrame:
 
 
 def _forecast(series: DataFrame, months: int) -> DataFrame:
+    """Forecast from every month of ``series``. The last month's forecasts are kept, and the others give their range."""
     by_month, level = monthly_series(_AREA, "measure"), F.log1p("value")
-    origins = series.withColumns(
-        {
-            "momentum": F.coalesce(level - F.lag(level).over(by_month), F.lit(0.0)),
-            "pull": F.avg(level).over(trailing_year(_AREA, "measure")) - level,
-            "changes": F.array(*(F.lead(level, ahead).over(by_month) - level for ahead in range(1, months + 1))),
-        }
-    )
-    cases = origins.select("*", F.posexplode("changes").alias("step", "change")).drop("changes")
-    cases = materialize(cases.withColumn("months_ahead", F.col("step") + 1), "cases")
-
-    expected = F.col("momentum") * F.col("per_momentum") + F.col("pull") * F.col("per_pull")
-    area_model = Window.partitionBy(_AREA, *_MODEL)
-    # There is one row of coefficients per measure and horizon.
-    fitted = cases.join(F.broadcast(_coefficients(cases)), list(_MODEL)).withColumns(
+    changes = F.array(*(F.lead(level, ahead).over(by_month) - level for ahead in range(1, months + 1)))
+    error = F.element_at("changes", F.col("months_ahead")) - F.col("expected")
+    same_task = Window.partitionBy(_AREA, *_TASK)
+    # The outlook has a row per measure, month and horizon, so the calendar bounds it.
+    cases = series.withColumn("changes", changes).join(F.broadcast(_outlook(series, months)), ["measure", "month_start"])
+    latest = cases.withColumns(
         {
-            "spread": F.sqrt(F.avg((F.col("change") - expected) ** 2).over(area_model)),
-            "is_last": F.col("month_start") == F.max("month_start").over(area_model),
+            "reach": F.sqrt(F.avg(error**2).over(same_task)) * _RANGE_WIDTH,
+            "is_last": F.col("month_start") == F.max("month_start").over(same_task),
         }
-    )
+    ).where("is_last")
 
-    def after(change: Column) -> Column:
-        return F.when(level + change < 0, 0.0).otherwise(F.expm1(level + change))
-
-    reach = F.col("spread") * _RANGE_WIDTH
-    return fitted.where("is_last").select(
+    middle = F.col("value") * F.exp("expected")
+    low, high = ((middle + 1) * F.exp(side * F.col("reach")) - 1 for side in (-1, 1))
+    return latest.select(
         _AREA,
-        *_MODEL,
+        *_TASK,
         *named(month_start=F.add_months("month_start", "months_ahead"), last_value="value"),
-        *named(forecast=after(expected), low=after(expected - reach), high=after(expected + reach)),
+        *named(forecast=middle, low=F.when(low < 0, 0.0).otherwise(low), high=high),
     )
 
 
-def _coefficients(cases: DataFrame) -> DataFrame:
-    """Weighted ridge regression on two terms, by Cramer's rule."""
-    weight = F.when(F.col("change").isNotNull(), F.col("size"))
-
-    def moment(a: str, b: str) -> Column:
-        return F.coalesce(ratio(F.sum(weight * F.col(a) * F.col(b)), F.sum(weight)), F.lit(0.0))
-
-    mm, mp, pp = moment("momentum", "momentum") + _RIDGE, moment("momentum", "pull"), moment("pull", "pull") + _RIDGE
-    mc, pc = moment("momentum", "change"), moment("pull", "change")
-    determinant = mm * pp - mp * mp
-    solution = named(per_momentum=(pp * mc - mp * pc) / determinant, per_pull=(mm * pc - mp * mc) / determinant)
-    return cases.groupBy(*_MODEL).agg(*solution)
+def _outlook(series: DataFrame, months: int) -> DataFrame:
+    """The change in the market's logarithm that was ``expected`` in each month, for each number of ``months_ahead``."""
+    by_month, level = monthly_series(_AREA, "measure"), F.log1p("value")
+    weight = F.least("size", F.lag("size", default=0.0).over(by_month))
+    market = (
+        series.withColumns({"growth": level - F.lag(level).over(by_month), "weight": weight})
+        .groupBy("measure", "month_start")
+        .agg(ratio(F.sum(F.col("growth") * F.col("weight")), F.sum("weight")).alias("growth"))
+    )
+    year, zero = trailing_year("measure"), F.lit(0.0)
+    in_every_month = F.greatest(F.min("growth").over(year), zero) + F.least(F.max("growth").over(year), zero)
+    lasting = F.when(F.count("growth").over(year) >= _MONTHS_TO_LAST, in_every_month).otherwise(zero)
+    ahead, passing = F.col("months_ahead"), F.coalesce(F.col("growth") - F.col("lasting"), zero)
+    expected = F.col("lasting") * ahead + passing * DAMPING * (1 - DAMPING**ahead) / (1 - DAMPING)
+    return (
+        market.withColumn("lasting", lasting)
+        .withColumn("months_ahead", F.explode(F.lit(list(range(1, months + 1)))))
+        .select(*_TASK, "month_start", expected.alias("expected"))
+    )

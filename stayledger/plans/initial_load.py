@@ -1,19 +1,21 @@
 """The first load of an empty warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.ingest.census import CENSUS_FILES, load_census_file
+from stayledger.ingest.census import CENSUS_FILES, CensusFile, load_census_file
 from stayledger.ingest.listings import FIRST_LOAD, load_listings
 from stayledger.operators.joins import union_all
 from stayledger.session import run_concurrently
 from stayledger.sources.warehouse import Warehouse
 
 
-def load_bronze(warehouse: Warehouse, drop_root: str) -> DataFrame:
+def load_bronze(warehouse: Warehouse, drop_root: str, census_files: Sequence[CensusFile] = CENSUS_FILES) -> DataFrame:
     """Load the listing files, then the four census and geography files. Returns the rows stored per table and file."""
     tables = {"listings": load_listings(warehouse, drop_root, FIRST_LOAD)}
-    loaded = run_concurrently(warehouse.spark, lambda file: load_census_file(warehouse, drop_root, file), CENSUS_FILES)
-    tables |= {file.table.removesuffix("_raw"): rows for file, rows in zip(CENSUS_FILES, loaded)}
+    loaded = run_concurrently(warehouse.spark, lambda file: load_census_file(warehouse, drop_root, file), census_files)
+    tables |= {file.table.removesuffix("_raw"): rows for file, rows in zip(census_files, loaded)}
     origins = union_all(rows.select(F.lit(name).alias("table_name"), "source_file") for name, rows in tables.items())
     return origins.groupBy("table_name", "source_file").agg(F.count("*").alias("row_count"))

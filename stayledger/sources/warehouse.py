@@ -9,12 +9,10 @@ from stayledger.session import run_concurrently, scratch_folder, small_frame
 from stayledger.sources.files import Files
 from stayledger.sources.table import Partitioning, Table
 
+LAYERS = ("bronze", "silver", "history", "gold", "quality", "quarantine", "report")
+
 # The tables that are read a few months at a time.
-_PARTITIONED_BY_MONTH = (
-    "silver.fact_listings_monthly",
-    "silver.listing_month_latest",
-    "gold.fact_listings_monthly_scd",
-)
+_PARTITIONED_BY_MONTH = ("silver.fact_listings_monthly", "gold.fact_listings_monthly_scd")
 
 
 @dataclass(frozen=True)
@@ -58,9 +56,9 @@ class Warehouse:
             partition_by = "month_start"
         return Table(self.spark, f"{self.root}/{name.replace('.', '/')}", partition_by)
 
-    def table_names(self, layer: str) -> list[str]:
-        entries = Files(self.spark, self.root).entries(f"{self.root}/{layer}")
-        names = [f"{layer}.{entry.name}" for entry in entries]
+    def table_names(self) -> list[str]:
+        files = Files(self.spark, self.root)
+        names = [f"{layer}.{entry.name}" for layer in LAYERS for entry in files.entries(f"{self.root}/{layer}")]
         return [name for name in names if self.table(name).exists()]
 
     def read(self, name: str) -> DataFrame:

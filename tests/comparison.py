@@ -7,8 +7,11 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from stayledger.definitions import LIBRARY, Definitions
 from stayledger.schemas import TABLE_COLUMNS
 
+DEFINITIONS = Definitions(LIBRARY)
+
 _SPARK_TYPE_OF = {"varchar": "string", "integer": "int"}
 
 
@@ -21,6 +24,14 @@ def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def defined(name: str, source_dir: str) -> duckdb.DuckDBPyRelation:
+    return connect(source_dir).sql(DEFINITIONS.statement(name))
+
+
+def assert_defined(result: DataFrame, name: str, source_dir: str) -> None:
+    assert_matches(result, defined(name, source_dir))
+
+
 def assert_matches(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     """The same columns of the same types, and the same rows in any order."""
     kinds = [str(kind).lower() for kind in expected.types]
