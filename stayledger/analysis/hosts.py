@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.columns import named
 from stayledger.functions.dates import trailing_year
+from stayledger.functions.keys import lower_name, upper_name
 from stayledger.functions.measures import is_active
-from stayledger.functions.numbers import money_mean, money_total, ratio, varies
+from stayledger.functions.numbers import money_total, ratio, varies
 from stayledger.operators.components import connected_components
 from stayledger.operators.distribution import MEDIAN, distinct_count, quantile, with_positions, with_positions_in_bands
 from stayledger.operators.joins import lookup_join, union_all
@@ -132,6 +133,28 @@ def superhost_comparison(latest: DataFrame, period: Period) -> DataFrame:
     return groups.withColumn("revenue_ratio", ratio(F.col("avg_revenue"), of_others))
 
 
+def revenue_flows(fact: DataFrame, suburbs: DataFrame, period: Period) -> DataFrame:
+    """Where each area's revenue goes: its split by the LGA in which the hosts live, null where that is unknown.
+
+    A suburb that lies in several LGAs passes an equal part to each, so no revenue is counted twice.
+    """
+    homes = suburbs.select(*named(place=lower_name("suburb_name"), host_lga=upper_name("lga_name"))).dropna().distinct()
+    homes = homes.withColumn("lgas", F.count("*").over(Window.partitionBy("place")))
+    earned = (
+        fact.where(period.contains("month_start"))
+        .groupBy(*named(listing_lga=upper_name(_AREA), place=lower_name("host_neighbourhood")))
+        .agg(money_total("est_revenue").alias("revenue"))
+    )
+    flows = (
+        lookup_join(earned, homes, ["place"])
+        .groupBy("listing_lga", "host_lga")
+        .agg(F.sum(ratio(F.col("revenue"), F.coalesce("lgas", F.lit(1)))).alias("revenue"))
+    )
+    area_total = F.sum("revenue").over(Window.partitionBy("listing_lga"))
+    is_local = F.col("listing_lga") == F.col("host_lga")
+    return flows.withColumns({"revenue_share": ratio(F.col("revenue"), area_total), "is_local": is_local})
+
+
 def handover_groups(raw: DataFrame) -> DataFrame:
     """Every host with the group of hosts to which chains of shared listings link it, named after its smallest id.
 
@@ -143,8 +166,8 @@ def handover_groups(raw: DataFrame) -> DataFrame:
     roots = connected_components(links, "host_id", "first_host").withColumnRenamed("node", "host_id")
 
     # Counting a listing for its smallest host alone counts it once in its group.
-    counted = listings.select(*named(host_id="first_host", listings=F.lit(1)))
-    hosts = union_all([holders.select("host_id"), counted]).groupBy("host_id").agg(F.count("listings").alias("listings"))
+    counted = union_all([holders.select("host_id"), listings.select("listing_id", *named(host_id="first_host"))])
+    hosts = counted.groupBy("host_id").agg(F.count("listing_id").alias("listings"))
     members = hosts.join(roots, "host_id", "left").withColumn("group_id", F.coalesce("root", "host_id"))
     members = materialize(members.drop("root"), "members")
     groups = members.groupBy("group_id").agg(*named(group_hosts=F.count("*"), group_listings=F.sum("listings")))

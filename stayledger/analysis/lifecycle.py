@@ -1,12 +1,20 @@
 """How listings come and go. These start from one row per listing and month, so the calendar bounds every window."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import named
-from stayledger.functions.dates import last_month_of, month_number, monthly_series, seen_next_month
+from stayledger.functions.dates import (
+    first_month_of,
+    in_previous_month,
+    last_month_of,
+    month_number,
+    monthly_series,
+    seen_next_month,
+)
 from stayledger.functions.measures import is_active
-from stayledger.functions.numbers import money_total
+from stayledger.functions.numbers import money_total, ratio
+from stayledger.operators.series import fill_months
 
 
 def turnover(latest: DataFrame) -> DataFrame:
@@ -53,3 +61,58 @@ def active_spells(latest: DataFrame) -> DataFrame:
         .otherwise("absent")
     )
     return spells.withColumn("end_reason", end_reason).drop("spell", "stays_on")
+
+
+def cohort_retention(latest: DataFrame) -> DataFrame:
+    """For the listings first seen in each month, the share that is listed and active in every month since."""
+    seen = (
+        latest.withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("listing_id")))
+        .groupBy("cohort_month", "month_start")
+        .agg(*named(listed=F.count("*"), active=F.count_if(is_active())))
+        .withColumn("cohort_listings", F.first("listed").over(monthly_series("cohort_month")))
+    )
+    listed, active = (F.when(F.col("was_seen"), F.col(count)).otherwise(0) for count in ("listed", "active"))
+    size = F.col("cohort_listings")
+    return fill_months(seen, ["cohort_month"], until=last_month_of(latest)).select(
+        "cohort_month",
+        (month_number("month_start") - month_number("cohort_month")).alias("months_since"),
+        size,
+        *named(listed=listed, active=active, listed_share=ratio(listed, size), active_share=ratio(active, size)),
+    )
+
+
+def revenue_bridge(latest: DataFrame) -> DataFrame:
+    """Why each area's revenue changed since the month before, in four effects that add up to the change.
+
+    A listing that earned in the area in both months has a ``price_effect``, at its earlier stays, and a
+    ``stays_effect``, at its new price. Any other counts with all its revenue, as ``entered`` or as ``exited``.
+    """
+    by_month = monthly_series("listing_id", "listing_neighbourhood")
+    earners = latest.where(is_active() & F.col("price").isNotNull()).withColumns(
+        {
+            "price_before": in_previous_month("price", by_month),
+            "stays_before": in_previous_month("stays_in_month", by_month),
+            "stays_on": seen_next_month(by_month),
+        }
+    )
+    price, revenue = F.col("price"), F.col("est_revenue")
+    own_month = {
+        "entered": F.when(F.col("price_before").isNull(), revenue),
+        "price_effect": (price - F.col("price_before")) * F.col("stays_before"),
+        "stays_effect": price * (F.col("stays_in_month") - F.col("stays_before")),
+        "revenue": revenue,
+    }
+    next_month = {"previous_revenue": revenue, "exited": F.when(~F.col("stays_on"), -revenue)}
+    totals = {name: F.sum(amount) for name, amount in (next_month | own_month).items()}
+    months = earners.groupBy("listing_neighbourhood", "month_start").agg(*named(**totals))
+
+    def booked(name: str) -> Column:
+        return money_total(F.when(F.col("delay") == int(name in next_month), F.col(name))).cast("double").alias(name)
+
+    month = F.col("month_start")
+    return (
+        months.withColumn("delay", F.explode(F.lit([0, 1])))
+        .groupBy("listing_neighbourhood", F.add_months(month, "delay").alias("month_start"))
+        .agg(*map(booked, totals))
+        .where((month > first_month_of(latest)) & (month <= last_month_of(latest)))
+    )

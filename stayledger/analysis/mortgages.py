@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import named
-from stayledger.functions.dates import MONTHS_PER_YEAR, first_month_of, trailing_year
+from stayledger.functions.dates import MONTHS_PER_YEAR, first_month_of, last_month_of, trailing_year
 from stayledger.functions.numbers import money_total, percentage, rounded_ratio, varies
 from stayledger.models import census
 from stayledger.operators.joins import lookup_join
@@ -60,7 +60,7 @@ def coverage(fact: DataFrame, codes: DataFrame, g02: DataFrame, period: Period)
 def rolling_coverage(latest: DataFrame, codes: DataFrame, g02: DataFrame) -> DataFrame:
     """The coverage of hosts with one listing in all areas together, for every full twelve-month window."""
     months = latest.select("month_start").distinct()
-    window_ends = months.where(F.col("month_start") >= F.add_months(first_month_of(months), MONTHS_PER_YEAR - 1))
+    window_ends = months.where(F.col("month_start") >= F.add_months(first_month_of(latest), MONTHS_PER_YEAR - 1))
     mortgages = census.area_figures(codes, g02, monthly=census.MONTHLY_MORTGAGE).dropna()
     annual, covering = _annual("monthly"), F.count_if(F.col("revenue") >= _annual("monthly"))
     # The calendar bounds the number of windows.
@@ -85,7 +85,8 @@ def _single_listing_years(latest: DataFrame) -> DataFrame:
             *named(lga_name=F.max("listing_neighbourhood"), revenue=money_total("est_revenue")),
         )
     )
-    filled = fill_months(host_months, ["host_id"], until=F.add_months("month_start", MONTHS_PER_YEAR - 1))
+    last_window = F.least(F.add_months("month_start", MONTHS_PER_YEAR - 1), last_month_of(latest))
+    filled = fill_months(host_months, ["host_id"], until=last_window)
 
     def in_year(aggregate: Callable[[Column], Column], column: str) -> Column:
         return aggregate(F.when(F.col("was_seen"), F.col(column))).over(trailing_year("host_id"))

@@ -95,6 +95,12 @@ def superhost_performance(spark: SparkSession, source_dir: str, period: Period =
     return hosts.superhost_comparison(Derived(spark, source_dir).latest(), period)
 
 
+def host_revenue_flows(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    """Each area's revenue by the LGA in which the hosts live, which shows how much of it stays in the area."""
+    models = Derived(spark, source_dir)
+    return hosts.revenue_flows(models.fact(), models.suburbs(), period)
+
+
 def host_handover_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of hosts between whom listings have passed, which reveal portfolios spread over several accounts."""
     return hosts.handover_groups(Derived(spark, source_dir).raw())
@@ -122,6 +128,16 @@ def listing_active_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     return lifecycle.active_spells(Derived(spark, source_dir).latest(up_to="has_availability"))
 
 
+def listing_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of the listings that appeared in each month are still listed and active in the months after."""
+    return lifecycle.cohort_retention(Derived(spark, source_dir).latest(up_to="has_availability"))
+
+
+def area_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each area's monthly change in revenue, split into exits, entries, prices and stays."""
+    return lifecycle.revenue_bridge(Derived(spark, source_dir).latest(up_to=_AREA))
+
+
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active listings priced far outside the range of their area, room type and month."""
     return prices.outliers(Derived(spark, source_dir).latest(up_to="room_type"))

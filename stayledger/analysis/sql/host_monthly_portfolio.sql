@@ -5,5 +5,6 @@ WITH months AS (
     FROM listing_month_latest WHERE host_id IS NOT NULL GROUP BY ALL
 )
 SELECT * EXCLUDE (earned), earned::DOUBLE AS revenue,
-       (sum(earned) OVER (PARTITION BY host_id ORDER BY month_start RANGE INTERVAL 11 MONTH PRECEDING))::DOUBLE AS revenue_12m
+       (sum(earned) OVER (PARTITION BY host_id ORDER BY month_start RANGE INTERVAL 11 MONTH PRECEDING))::DOUBLE
+           AS revenue_12m
 FROM months

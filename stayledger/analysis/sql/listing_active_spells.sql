@@ -2,7 +2,8 @@
 WITH active AS (FROM listing_month_latest WHERE has_availability),
 starts AS (
     SELECT listing_id, month_start AS first_month FROM active a
-    WHERE NOT EXISTS (FROM active b WHERE b.listing_id = a.listing_id AND b.month_start = a.month_start - INTERVAL 1 MONTH)
+    WHERE NOT EXISTS (FROM active b WHERE b.listing_id = a.listing_id
+        AND b.month_start = a.month_start - INTERVAL 1 MONTH)
 ), spells AS (
     SELECT active.listing_id, first_month, max(month_start) AS last_month, count(*)::INT AS months,
            sum(stays_in_month)::BIGINT AS total_stays, ifnull(sum(est_revenue), 0)::DOUBLE AS total_revenue

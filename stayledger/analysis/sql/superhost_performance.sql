@@ -1,10 +1,13 @@
 -- uses: listing_month_latest
 WITH sides AS (
-    SELECT listing_neighbourhood, room_type, host_is_superhost, count(*) AS listing_months, count(DISTINCT host_id) AS hosts,
-           median(price::DOUBLE) AS median_price, avg(stays_in_month) AS avg_stays, avg(review_scores_rating) AS avg_rating,
+    SELECT listing_neighbourhood, room_type, host_is_superhost, count(*) AS listing_months,
+           count(DISTINCT host_id) AS hosts,
+           median(price::DOUBLE) AS median_price, avg(stays_in_month) AS avg_stays,
+           avg(review_scores_rating) AS avg_rating,
            avg(est_revenue) AS avg_revenue
     FROM listing_month_latest
-    WHERE month_start BETWEEN DATE '2020-05-01' AND DATE '2021-04-01' AND has_availability AND host_is_superhost IS NOT NULL
+    WHERE month_start BETWEEN DATE '2020-05-01' AND DATE '2021-04-01' AND has_availability
+        AND host_is_superhost IS NOT NULL
     GROUP BY ALL
 )
 SELECT own.*, own.avg_revenue / nullif(other.avg_revenue, 0) AS revenue_ratio

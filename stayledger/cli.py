@@ -102,6 +102,13 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.spark.sql(args.statement)
 
 
+def _unused(warehouse: Warehouse, args: Namespace) -> None:
+    """Print the data folders that no table needs any more. Nothing is removed."""
+    for name in warehouse.table_names():
+        for folder in warehouse.table(name).unused_folders():
+            print(folder)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("stayledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -134,4 +141,5 @@ def _parser() -> ArgumentParser:
     add("report", _report, as_of=True, period=True)
     add("query", _query, as_of=True, period=True).add_argument("name", choices=QUERIES, metavar="name")
     add("sql", _sql).add_argument("statement")
+    add("unused", _unused)
     return parser

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.columns import named
 from stayledger.functions.csv_fields import MISSING_TOKENS, header_names, is_blank, typed_value
-from stayledger.ingest.lines import COLUMN_ALIASES, align_fields, is_malformed
+from stayledger.functions.numbers import nan_to_null
+from stayledger.ingest.lines import COLUMN_ALIASES, is_malformed, split_lines, with_listing_columns
 from stayledger.ingest.paths import MONTHLY_PATH
+from stayledger.operators.joins import lookup_join, union_all
+from stayledger.operators.latest import greatest_row
 from stayledger.schemas import LISTING_COLUMNS
-
-_TYPED_COLUMNS = {name: kind for name, kind in LISTING_COLUMNS.items() if kind != "string"}
+from stayledger.session import materialize
 
 
 def monthly_plan(files: DataFrame, lines: DataFrame, raw: DataFrame) -> DataFrame:
@@ -57,22 +59,55 @@ def header_findings(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def line_faults(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each fault of each line, with the whole ``line``: one for its shape, and one per value that doesn't convert."""
-    aligned = align_fields(lines, files.select("file_id", "header")).withColumn("shape", F.lit(None).cast("string"))
-    cells = aligned.unpivot([*lines.columns, "fault"], ["shape", *_TYPED_COLUMNS], "column_name", "raw_value")
-    is_value = F.col("column_name") != "shape"
-    is_faulty = F.when(is_value, ~is_malformed() & _is_bad_value()).otherwise(F.col("fault").isNotNull())
-    fault = named(
-        fault=F.when(is_value, "bad_value").otherwise(F.col("fault")), column_name=F.when(is_value, F.col("column_name"))
+    # A line has a cell for each listing column, and a last one for its shape.
+    cells = split_lines(lines, files.select("file_id", "header")).select(
+        "*", F.posexplode(F.array_append("places", -1)).alias("column", "place")
+    )
+    name, is_value = F.get(F.lit(list(LISTING_COLUMNS)), "column"), F.col("column") < len(LISTING_COLUMNS)
+    fault = named(fault=F.when(is_value, "bad_value").otherwise(F.col("fault")), column_name=name)
+    return (
+        cells.withColumn("raw_value", F.get("fields", "place"))
+        .where(F.when(is_value, ~is_malformed() & _is_bad_value()).otherwise(F.col("fault").isNotNull()))
+        .select("line_id", "file_id", *fault, "raw_value", "line")
+    )
+
+
+def pending_corrections(files: DataFrame, lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """For each stored file that the monthly load would replace, how many sightings that adds, removes and changes.
+
+    A sighting is a listing and scrape date. Its rows on either side are compared by the sum of their hashes.
+    """
+    stored_paths = raw.select(F.col("source_file").alias("path")).distinct()
+    again = materialize(files.where(F.col("path").rlike(MONTHLY_PATH)).join(stored_paths, "path"), "redeliveries")
+    sound = split_lines(lines, again, COLUMN_ALIASES).where(~is_malformed())
+    with_rows = sound.select("path", "arrived_at", "file_id").distinct()
+    winners = materialize(greatest_row(with_rows, ["path"], ["arrived_at", "file_id"]).drop("arrived_at"), "winners")
+
+    new = with_listing_columns(lookup_join(sound, winners, ["path", "file_id"], "inner"))
+    old = lookup_join(raw.withColumnRenamed("source_file", "path"), winners, ["path"], "inner")
+    values = [nan_to_null(name) if kind == "double" else F.col(name) for name, kind in LISTING_COLUMNS.items()]
+    content = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
+    sightings = (
+        union_all([old.withColumn("before", content), new.withColumn("after", content)])
+        .groupBy("path", "listing_id", "scraped_date")
+        .agg(*named(before=F.sum("before"), after=F.sum("after")))
     )
-    return cells.where(is_faulty).select("line_id", "file_id", *fault, "raw_value", "line")
+    before, after = F.col("before"), F.col("after")
+    outcomes = {
+        "added": before.isNull(),
+        "removed": after.isNull(),
+        "changed": before != after,
+        "same": before == after,
+    }
+    return sightings.groupBy("path").agg(*(F.count_if(test).alias(name) for name, test in outcomes.items()))
 
 
 def _is_bad_value() -> Column:
-    value, is_bad = F.col("raw_value"), F.when(F.trim("raw_value").isin(*MISSING_TOKENS), False)
-    for kind in dict.fromkeys(_TYPED_COLUMNS.values()):
-        names = [name for name in _TYPED_COLUMNS if _TYPED_COLUMNS[name] == kind]
-        is_bad = is_bad.when(F.col("column_name").isin(names), typed_value("raw_value", kind).isNull())
-    return value.isNotNull() & is_bad
+    kinds, is_bad = list(LISTING_COLUMNS.values()), F.when(F.col("raw_value").isNull(), False)
+    for kind in sorted(set(kinds) - {"string"}):
+        columns = [column for column, its_kind in enumerate(kinds) if its_kind == kind]
+        is_bad = is_bad.when(F.col("column").isin(columns), typed_value("raw_value", kind).isNull())
+    return is_bad & ~F.trim("raw_value").isin(*MISSING_TOKENS)
 
 
 def _with_line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:

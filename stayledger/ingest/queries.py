@@ -7,7 +7,7 @@ from stayledger.sources.warehouse import Warehouse
 
 
 def monthly_drop_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A dry run of the monthly load: which deliveries it takes, in what order, and how many stored rows they replace."""
+    """A dry run of the monthly load: which deliveries it takes, in what order, and the stored rows at stake."""
     return audits.monthly_plan(*Warehouse(spark, source_dir).sources("drop_files", "drop_lines", "listings_raw"))
 
 
@@ -21,3 +21,8 @@ def drop_line_faults(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.sandbox(spark, source_dir)
     faults = audits.line_faults(*warehouse.sources("drop_files", "drop_lines"))
     return warehouse.write("quarantine.line_faults", faults).drop("line")
+
+
+def redelivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each corrected file would add, remove and change among the sightings stored under its path."""
+    return audits.pending_corrections(*Warehouse(spark, source_dir).sources("drop_files", "drop_lines", "listings_raw"))

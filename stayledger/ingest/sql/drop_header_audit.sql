@@ -1,7 +1,8 @@
 -- uses: deliveries
 WITH headers AS (
     SELECT *, 'neighbourhood_cleansed' IN names AND 'listing_neighbourhood' NOT IN names AS is_renamed,
-           (SELECT list(column_name) FROM (DESCRIBE SELECT * EXCLUDE (source_file, loaded_at) FROM listings_raw)) AS expected
+           (SELECT list(column_name) FROM (DESCRIBE SELECT * EXCLUDE (source_file, loaded_at) FROM listings_raw))
+               AS expected
     FROM deliveries WHERE regexp_matches(header, '\S')
 )
 SELECT file_id, path, column_name,

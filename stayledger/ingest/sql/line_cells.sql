@@ -12,7 +12,8 @@ SELECT *, CASE
     WHEN kind = 'VARCHAR' THEN if(raw_value IN ('', 'NaN', 'NaT'), NULL, raw_value)
     WHEN kind = 'BOOLEAN' THEN if(lower(bare) IN ('t', 'f', 'true', 'false'), bare, NULL)
     WHEN kind = 'DATE' AND regexp_full_match(bare, '\d{4}-\d\d-\d\d') THEN try_cast(bare AS DATE)::TEXT
-    WHEN kind = 'DATE' THEN if(regexp_full_match(bare, '\d\d?/\d\d?/\d{4}'), try_strptime(bare, '%d/%m/%Y')::DATE::TEXT, NULL)
+    WHEN kind = 'DATE' THEN if(regexp_full_match(bare, '\d\d?/\d\d?/\d{4}'), try_strptime(bare, '%d/%m/%Y')::DATE::TEXT,
+    NULL)
     WHEN NOT regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)') THEN NULL
     WHEN kind = 'DOUBLE' THEN bare
     WHEN kind = 'DECIMAL(18,2)' THEN try_cast(bare AS DECIMAL(18, 2))::TEXT

@@ -59,7 +59,7 @@ def backtest(mart: DataFrame, months: int = 3) -> DataFrame:
 
 
 def _series(mart: DataFrame) -> DataFrame:
-    """One row per area, measure and month up to the last. A month without rows has no listings and unchanged revenue."""
+    """One row per area, measure and month up to the last. A missing month has no listings and unchanged revenue."""
     mart = materialize(mart.select(_AREA, "month_start", *MEASURES), "mart")
     filled = fill_months(mart, [_AREA], until=last_month_of(mart))
     size = F.when(F.col("was_seen"), F.col("active_listings")).otherwise(0).cast("double")
@@ -76,7 +76,8 @@ def _forecast(series: DataFrame, months: int) -> DataFrame:
     error = F.element_at("changes", F.col("months_ahead")) - F.col("expected")
     same_task = Window.partitionBy(_AREA, *_TASK)
     # The outlook has a row per measure, month and horizon, so the calendar bounds it.
-    cases = series.withColumn("changes", changes).join(F.broadcast(_outlook(series, months)), ["measure", "month_start"])
+    outlook = F.broadcast(_outlook(series, months))
+    cases = series.withColumn("changes", changes).join(outlook, ["measure", "month_start"])
     latest = cases.withColumns(
         {
             "reach": F.sqrt(F.avg(error**2).over(same_task)) * _RANGE_WIDTH,

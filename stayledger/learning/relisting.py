@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import named
+from stayledger.functions.dates import first_month_of, last_month_of
 from stayledger.operators.distribution import distinct_count
 from stayledger.operators.ranking import top_ranked
 
@@ -81,6 +82,7 @@ def _candidates(latest: DataFrame, max_months: int) -> DataFrame:
     twins = Window.partitionBy(*_TRAITS, "return_month", "price", "is_new").orderBy(F.desc("month_start"), "listing_id")
     return (
         ends.withColumn("lookalikes", lookalikes)
+        .where(F.col("month_start") != F.when(F.col("is_new"), first_month_of(latest)).otherwise(last_month_of(latest)))
         .withColumn("wait", F.explode(waits))
         .withColumn("return_month", F.add_months("month_start", "wait"))
         .withColumn("twin", F.row_number().over(twins))

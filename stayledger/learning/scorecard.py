@@ -26,7 +26,8 @@ def train(
     rows: DataFrame, traits: Traits, label: Column, weight: Column, family: Literal["gaussian", "binomial"], path: str
 ) -> str | None:
     """Fit the mean of ``label`` and save the model in the new folder ``path``. Returns that, or None without rows."""
-    cells = rows.groupBy(*named(**traits)).agg(*named(label=F.sum(label * weight) / F.sum(weight), weight=F.sum(weight)))
+    total_weight = F.sum(weight)
+    cells = rows.groupBy(*named(**traits)).agg(*named(label=F.sum(label * weight) / total_weight, weight=total_weight))
     cells = materialize(cells.select(_terms({name: F.col(name) for name in traits}), "label", "weight"), "cells")
     if cells.isEmpty():
         return None

@@ -24,7 +24,9 @@ def segment_listings(latest: DataFrame, segments: int = 6, seed: int = 0) -> Dat
     listings = materialize(offers.groupBy("listing_id").agg(*named(**means)), "listings")
     scales = listings.select(*(F.array(F.avg(name), F.stddev_pop(name)) for name in means)).first()
     scaled = [
-        (F.col(name) - mean) / spread for name, (mean, spread) in zip(means, scales) if spread and spread > _LEAST_SPREAD
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(means, scales)
+        if spread and spread > _LEAST_SPREAD
     ]
     if not scaled:
         return listings.withColumn("segment", F.lit(0))

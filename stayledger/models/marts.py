@@ -36,7 +36,8 @@ def weigh_by_host(fact: DataFrame, dim_host: DataFrame) -> DataFrame:
     # Most versions are a single row of an ordinary host. Leaving those out keeps the join's lookup small.
     is_notable = (F.col("copies") > 1) | (F.col("superhost_copies") > 0)
     if "host_sk" in fact.columns:
-        weighed = lookup_join(fact, versions.where(is_notable).drop("valid_from", "valid_to"), ["host_sk"])
+        weights = versions.where(is_notable).drop("valid_from", "valid_to")
+        weighed = lookup_join(fact, weights, ["host_sk"], spread_by=["month_start"])
     else:
         timeline = oldest_first_timeline(versions, "host_id", ["copies", "superhost_copies"])
         weighed = join_timeline(fact, on_month_starts(timeline.where(is_notable)), "host_id", "month_start")

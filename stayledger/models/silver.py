@@ -86,7 +86,8 @@ def listing_month_latest(raw: DataFrame, up_to: str = _SIGHTING_ORDER[-1]) -> Da
         }
     )
     latest = greatest_row(cleaned, ["listing_id", "month_start"], order, source_rows=F.count("*"))
-    return latest.select("listing_id", "month_start", *order, *named(**stay_measures()), "source_rows").drop("loaded_at")
+    values = [column for column in order if column != "loaded_at"]
+    return latest.select("listing_id", "month_start", *values, *named(**stay_measures()), "source_rows")
 
 
 def dim_hosts(clean: DataFrame) -> DataFrame:

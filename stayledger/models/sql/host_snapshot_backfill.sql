@@ -15,7 +15,8 @@ WITH RECURSIVE runs AS (
         UNION ALL
         SELECT i.*, i.snapshot_ts, NULL
         FROM incoming i
-        LEFT JOIN (SELECT host_id, min(valid_from) AS since FROM history WHERE valid_to IS NULL GROUP BY ALL) USING (host_id)
+        LEFT JOIN (SELECT host_id, min(valid_from) AS since FROM history WHERE valid_to IS NULL GROUP BY ALL)
+            USING (host_id)
         WHERE i.run = (SELECT max(run) + 1 FROM history) AND (since IS NULL OR i.snapshot_ts > since)
     )
 )

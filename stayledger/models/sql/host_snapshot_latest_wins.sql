@@ -6,6 +6,7 @@ WITH newest AS (
     SELECT * FROM newest n
     WHERE NOT EXISTS (FROM host_history h WHERE h.host_id = n.host_id AND h.valid_from >= n.snapshot_ts)
 )
-SELECT h.* REPLACE (ifnull(h.valid_to, added.snapshot_ts) AS valid_to) FROM host_history h LEFT JOIN added USING (host_id)
+SELECT h.* REPLACE (ifnull(h.valid_to, added.snapshot_ts) AS valid_to) FROM host_history h LEFT JOIN added
+       USING (host_id)
 UNION ALL
 SELECT *, snapshot_ts, NULL FROM added

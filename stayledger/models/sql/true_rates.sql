@@ -11,7 +11,8 @@ WITH months AS (
     GROUP BY month_start, GROUPING SETS ((listing_neighbourhood), (property_type, room_type, accommodates))
 )
 SELECT *, 100 * active_listings / nullif(max(active_listings) OVER month_before, 0) - 100 AS pct_change_active,
-       100 * (total_listings - active_listings) / nullif(max(total_listings - active_listings) OVER month_before, 0) - 100
+       100 * (total_listings - active_listings) / nullif(max(total_listings - active_listings) OVER month_before,
+       0) - 100
            AS pct_change_inactive
 FROM months
 WINDOW month_before AS (PARTITION BY by_area, listing_neighbourhood, property_type, room_type, accommodates

@@ -73,7 +73,7 @@ def key_timelines(*dims: DataFrame, fallback: Fallback = "earliest") -> dict[str
     """
     timelines = {}
     for dim in dims:
-        (key,) = NATURAL_KEYS.keys() & dim.columns
+        key = surrogate_key_of(dim)
         timelines[key] = on_month_starts(oldest_first_timeline(fold_names(dim), NATURAL_KEYS[key], [key], fallback))
     return timelines
 
@@ -87,6 +87,10 @@ def versioned_fact(fact: DataFrame, timelines: Mapping[str, DataFrame]) -> DataF
     return linked.select(row_key, "month_start", *timelines, *_FACT_VALUES)
 
 
+def surrogate_key_of(dim: DataFrame) -> str:
+    return next(key for key in NATURAL_KEYS if key in dim.columns)
+
+
 def fold_names(rows: DataFrame) -> DataFrame:
     """Put the names that serve as natural keys in the form in which the gold layer compares them."""
     return rows.withColumns({name: lower_name(name) for name in _NAMES if name in rows.columns})

@@ -23,13 +23,19 @@ MAX_SALTED_KEYS = 1_000
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left or inner join on equal ``keys`` and ``where``, however unevenly ``rows`` are spread over the keys.
 
     A lookup read from files within the session's broadcast threshold is broadcast. Any other is
     shuffled, after a look at the keys of ``rows``: the rows of a hot key, null included, are dealt
-    out to several lanes, and its lookup rows are repeated in each lane.
+    out to several lanes, and its lookup rows are repeated in each lane. Columns that vary within
+    a key can be named in ``spread_by``, to deal the rows out more evenly.
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, where)
@@ -44,7 +50,7 @@ def lookup_join(
 
     lane_count = F.coalesce("_lanes", F.lit(1))
     # The input partition picks the lane: that splits even identical rows, and a retried task picks the same one.
-    dealt = in_lanes(rows, F.spark_partition_id() % lane_count)
+    dealt = in_lanes(rows, F.pmod(F.spark_partition_id() + F.hash(*keys, *spread_by).cast("bigint"), lane_count))
     repeated = in_lanes(lookup, F.explode(F.sequence(F.lit(0), lane_count - 1)))
     return _join(dealt, repeated, [*keys, "_lane"], how, where).drop("_lane")
 

@@ -27,7 +27,7 @@ def join_timeline(rows: DataFrame, timeline: DataFrame, key: str, day: str) -> D
     """Add the timeline's values on each row's ``day``. They are null for a null day or an unknown key."""
     number = F.unix_date(day)
     within = (F.col("from_day") <= number) & (number < F.col("to_day"))
-    return lookup_join(rows, timeline, [key], where=within).drop("from_day", "to_day")
+    return lookup_join(rows, timeline, [key], where=within, spread_by=[day]).drop("from_day", "to_day")
 
 
 def on_month_starts(timeline: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def read_area_mart(warehouse: Warehouse, new_since: datetime) -> DataFrame:
 
 
 def _update_fact(table: Table, rows: DataFrame) -> None:
-    """Append the rows of new loads. If a redelivered file has taken older rows away, rebuild the months they were in."""
+    """Append the rows of new loads. Rebuild the months from which a redelivered file has taken rows away."""
     progress = table.version().progress
     is_old = F.col("loaded_at") <= instant(progress["loaded_through"]) if progress.get("row_count") else F.lit(False)
     old_count, count, last_load = rows.agg(F.count_if(is_old), F.count("*"), F.max("loaded_at").cast("string")).first()

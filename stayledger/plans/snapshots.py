@@ -21,14 +21,15 @@ def snapshot_all(warehouse: Warehouse, duplicate_keys: DuplicateKeys = "keep_all
     def snapshot(history: str) -> DataFrame:
         before = warehouse.source_or_empty(history)
         after = take_snapshot(warehouse, history, current_state(warehouse, history), duplicate_keys)
-        return union_all(
-            rows.select("valid_to", *named(history_name=F.lit(history), is_after=F.lit(rows is after)))
-            for rows in (before, after)
-        )
+        return _changes(before, after).select(F.lit(history).alias("history_name"), "*")
+
+    return union_all(run_concurrently(warehouse.spark, snapshot, HISTORY_KEYS))
+
 
-    versions = union_all(run_concurrently(warehouse.spark, snapshot, HISTORY_KEYS))
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    versions = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
     is_after, is_closed = F.col("is_after"), F.col("valid_to").isNotNull()
-    return versions.groupBy("history_name").agg(
+    return versions.agg(
         *named(
             stored_rows=F.count_if(~is_after),
             closed_rows=F.count_if(is_after & is_closed) - F.count_if(~is_after & is_closed),

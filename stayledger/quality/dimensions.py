@@ -1,6 +1,6 @@
 """Audits of the dimensions and their histories, and of what their flaws do to the marts."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from stayledger.functions.columns import named
 from stayledger.functions.dates import closed_end
 from stayledger.functions.numbers import money_total, varies
 from stayledger.models.marts import lgas_by_place, weigh_by_host
-from stayledger.models.star import fold_names
+from stayledger.models.star import NATURAL_KEYS, fold_names, surrogate_key_of
 from stayledger.operators.distribution import distinct_count
 from stayledger.operators.joins import lookup_join, union_all
+from stayledger.operators.timeline import join_timeline, newest_first_timeline, on_month_starts
 from stayledger.schemas import HISTORY_KEYS, HOST_PROFILE
 
 _DIFFERENCE_FLAGS = dict(zip(("name_differs", "since_differs", "superhost_differs"), HOST_PROFILE))
@@ -83,3 +84,24 @@ def reconcile_marts(fact: DataFrame, dim_host: DataFrame, dim_location: DataFram
             )
         )
     )
+
+
+def version_matches(fact: DataFrame, dims: Iterable[DataFrame]) -> DataFrame:
+    """Per gold dimension and month, the fact rows that get a version in force, some other version, or none."""
+    return union_all(_version_matches(fold_names(fact), fold_names(dim)) for dim in dims)
+
+
+def _version_matches(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    surrogate = surrogate_key_of(dim)
+    key = NATURAL_KEYS[surrogate]
+    months = fact.groupBy(key, "month_start").agg(F.count("*").alias("rows"))
+    matched = join_timeline(months, on_month_starts(newest_first_timeline(dim, key, [])), key, "month_start")
+    kind, has_key = F.col("match_kind"), F.col(key).isNotNull()
+    outcomes = {
+        "in_force_rows": kind == "in_force",
+        "fallback_rows": kind != "in_force",
+        "unknown_key_rows": kind.isNull() & has_key,
+        "keyless_rows": ~has_key,
+    }
+    counts = {name: F.sum(F.when(test, F.col("rows")).otherwise(0)) for name, test in outcomes.items()}
+    return matched.groupBy(F.lit(surrogate).alias("surrogate_key"), "month_start").agg(*named(**counts))

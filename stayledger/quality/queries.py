@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.models import silver
+from stayledger.models import silver, star
 from stayledger.models.derived import Derived
 from stayledger.quality import dimensions, feed, geography
 from stayledger.quality.checks import run_checks
@@ -35,6 +35,12 @@ def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimensions.reconcile_marts(models.fact(), models.dim_host(), models.dim_location())
 
 
+def version_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dimension and month, how many gold fact rows point at a version that wasn't in force, or at none."""
+    dims = star.dimensions(Warehouse(spark, source_dir))
+    return dimensions.version_matches(Derived(spark, source_dir).fact(), dims.values())
+
+
 def source_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per loaded file: late rows, rows without a key, repeated sightings and sightings that another file holds too."""
     return feed.source_files(Derived(spark, source_dir).raw())

@@ -6,7 +6,8 @@ WITH places AS (
     FROM places LEFT JOIN lga_suburb_raw ON lower(suburb_name) = lower(place_name)
 )
 SELECT column_name, place_name,
-       CASE WHEN count(lga) = 0 THEN 'suburb' WHEN count(code.lga_code) = 0 THEN 'code' ELSE 'census' END AS failed_step,
+       CASE WHEN count(lga) = 0 THEN 'suburb' WHEN count(code.lga_code) = 0 THEN 'code' ELSE 'census' END
+           AS failed_step,
        row_count, listing_count
 FROM lgas
 LEFT JOIN lga_code_raw code ON lower(code.lga_name) = lower(lga)

@@ -5,7 +5,8 @@ places AS (
     WHERE place <> '' AND place NOT IN (FROM known) GROUP BY place
 ), alphabets AS (
     SELECT place, suburb, list_distinct(string_split(place || suburb, '')) AS letters,
-           array_to_string(letters, '') AS own, array_to_string([chr(i::INT) FOR i IN generate_series(1, len(letters))], '') AS plain
+           array_to_string(letters, '') AS own,
+           array_to_string([chr(i::INT) FOR i IN generate_series(1, len(letters))], '') AS plain
     FROM places JOIN known ON abs(length(place) - length(suburb)) <= 2
 ), nearest AS (
     SELECT place, suburb, levenshtein(translate(place, own, plain), translate(suburb, own, plain)) AS distance

@@ -134,5 +134,15 @@ class Table:
         state = Version(base.number + 1, struct.jsonValue(), folders, base.progress | progress)
         self._files.publish_text(self._version_file(state.number), json.dumps(asdict(state)))
 
+    def unused_folders(self) -> list[str]:
+        """The paths of what was superseded or never committed, for a retention job to remove while nothing runs."""
+        data = f"{self.path}/data"
+        used = {folder for folders in self.version().folders.values() for folder in folders}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        stored = {entry.name for entry in self._files.entries(data)} - partly_used
+        for batch in partly_used:
+            stored |= {f"{batch}/{entry.name}" for entry in self._files.entries(f"{data}/{batch}") if entry.is_folder}
+        return sorted(f"{data}/{folder}" for folder in stored - used)
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

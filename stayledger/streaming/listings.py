@@ -83,7 +83,7 @@ def keep_area_totals(
 
 
 def keep_current_listings(warehouse: Warehouse, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Upsert each listing's latest known state into ``CURRENT_LISTINGS``. An older scrape only lowers ``first_seen``."""
+    """Upsert each listing's latest state into ``CURRENT_LISTINGS``. An older scrape only lowers ``first_seen``."""
     dated = arrivals.dropna(subset=["listing_id", "scraped_date"])
     states = dated.select("listing_id", *named(first_seen="scraped_date", last_seen="scraped_date"), *_STATE_ORDER[1:])
 
@@ -103,7 +103,7 @@ def current_listings(warehouse: Warehouse) -> DataFrame:
 def keep_superhost_history(warehouse: Warehouse, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each host's runs of equal superhost status in ``SUPERHOST_HISTORY``.
 
-    A run stores the ``days`` on which it was seen, so that a late row can split or join runs without a look at old rows.
+    A run stores the ``days`` on which it was seen, so a late row can split or join runs without the old rows.
     """
     sightings = arrivals.select("host_id", F.col("scraped_date").alias("day"), "host_is_superhost").dropna()
 

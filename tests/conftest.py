@@ -7,18 +7,18 @@ from stayledger.session import local_session
 from stayledger.sources.warehouse import Warehouse
 from tests.markets import write_odd_market
 
+# Tests run much code on few rows, which the JVM's quick compiler serves best.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(
-        8,
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
-            "spark.sql.shuffle.partitions": "4",
-            # Tests run much code on few rows, which the JVM's quick compiler serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        },
-    )
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+    }
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -131,7 +131,9 @@ def write_odd_market(folder: Path, seed: int) -> str:
         "lga_code_raw": [{"lga_code": str(code), "lga_name": name} for code, name in enumerate(names, 1)]
         + [{"lga_name": "Nowhere"}],
         "lga_suburb_raw": [row_of("lga_suburb_raw") for _ in range(22)],
-        "census_g01_raw": census(Total_persons_P=[0, 900, 1500, 2700], Age_25_34_yr_P=[90, 120.25, 300], Constant=[1] * 9),
+        "census_g01_raw": census(
+            Total_persons_P=[0, 900, 1500, 2700], Age_25_34_yr_P=[90, 120.25, 300], Constant=[1] * 9
+        ),
         "census_g02_raw": census(
             Median_age_persons=[29, 31, 35.45, 38, 40, 47],
             Average_household_size=[1.9, 2.2, 2.345, 2.6, 3.1],

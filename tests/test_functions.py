@@ -32,7 +32,8 @@ def test_a_very_long_quoted_field_is_split(spark):
     text = 'x, "y" ' * 20_000
     line = '1,"' + text.replace('"', '""') + '"'
     assert evaluate(spark, split_fields(F.col("text")), [line]) == [["1", text]]
-    assert evaluate(spark, has_unclosed_quote(F.col("text")), [line, line[:-1], "," * 20_000 + '"']) == [False, True, True]
+    lines = [line, line[:-1], "," * 20_000 + '"']
+    assert evaluate(spark, has_unclosed_quote(F.col("text")), lines) == [False, True, True]
 
 
 def test_header_names_are_unquoted_trimmed_and_lower_cased(spark):
@@ -48,7 +49,11 @@ def test_header_names_are_unquoted_trimmed_and_lower_cased(spark):
         ("decimal(18,2)", {"12.345": Decimal("12.35"), "8": Decimal(8)}, ["$1,000.00", "1" * 17, "1e2"]),
         ("double", {"9.5": 9.5}, ["NaN", "Infinity", "1d", "9" * 400]),
         ("boolean", {"t": True, " FALSE ": False}, ["yes", "1", "?"]),
-        ("date", {"2020-05-16": day("2020-05-16"), "5/06/2020": day("2020-06-05")}, ["31/4/2020", "2020", "00/00/0000"]),
+        (
+            "date",
+            {"2020-05-16": day("2020-05-16"), "5/06/2020": day("2020-06-05")},
+            ["31/4/2020", "2020", "00/00/0000"],
+        ),
     ],
 )
 def test_only_well_written_values_convert(spark, kind, accepted, refused):
@@ -78,7 +83,8 @@ def test_only_active_listings_earn(spark):
     price = Decimal(100)
     rows = [(price, 10, True), (price, 10, None), (None, 10, True), (price, None, True), (None, 10, False)]
     listings = small_frame(spark, rows, "price decimal(18,2), availability_30 int, has_availability boolean")
-    assert listings.select(*stay_measures().values()).collect() == [(20, 2000), (20, 0), (20, None), (30, 3000), (20, 0)]
+    measures = listings.select(*stay_measures().values()).collect()
+    assert measures == [(20, 2000), (20, 0), (20, None), (30, 3000), (20, 0)]
 
 
 def test_halves_round_away_from_zero_just_once(spark):

@@ -35,7 +35,7 @@ def stored(rows, *columns):
 
 
 def test_each_load_picks_its_own_files():
-    names = ["b/01_2021.CSV", "a/12_2020.csv", "12_2020.csv", "1_2020.csv", "x.CSV", "a/Archive/01_2020.csv", "notes.txt"]
+    names = ["b/01_2021.CSV", "a/12_2020.csv", "12_2020.csv", "1_2020.csv", "x.CSV", "a/Archive/01_2020.csv", "x.txt"]
     paths = [f"data/listings/{name}" for name in names] + ["data/other/01_2020.csv"]
     assert monthly_paths(paths) == [paths[2], paths[1], paths[0]]
     assert first_load_paths(paths) == [paths[2], paths[3]]

@@ -38,7 +38,8 @@ def test_prices_are_predicted_far_better_than_by_their_median(spark, sample):
     earlier = latest.month_start < "2021-03-01"
     assert len(scored) == (~earlier).sum() and np.isfinite(np.log(scored.predicted_price)).all()
     priced, median = scored[scored.price > 0], latest.price[earlier & (latest.price > 0)].median()
-    assert np.log(priced.predicted_price / priced.price).abs().mean() < 0.55 * np.log(median / priced.price).abs().mean()
+    error, median_error = (np.log(guess / priced.price).abs().mean() for guess in (priced.predicted_price, median))
+    assert error < 0.55 * median_error
 
 
 def test_listings_that_leave_have_the_higher_risk(spark, sample):
@@ -119,7 +120,8 @@ def test_approximate_quantiles_are_real_prices_of_nearly_the_right_rank(spark, s
         group = prices.pop((area, start))
         assert count == len(group)
         for share, estimate in zip((0.25, 0.5, 0.75, 0.95), estimates):
-            assert estimate in [price for at, price in enumerate(group, 1) if abs(at - share * count) <= count / 100 + 1]
+            near = [price for rank, price in enumerate(group, 1) if abs(rank - share * count) <= count / 100 + 1]
+            assert estimate in near
     assert not prices
 
 
@@ -168,8 +170,10 @@ def test_relistings_need_the_same_host_and_place_soon_after_at_a_like_price(run_
     back_twice = life(1, 1, [0, 1]) + life(2, 1, [3, 4], 105) + life(3, 1, [5], 105)
     twins = life(4, 2, [0]) + life(5, 2, [0]) + life(6, 2, [1]) + life(7, 2, [1])
     one_of_two = life(8, 3, [0]) + life(9, 3, [1], 110) + life(10, 3, [2], 99)
-    overlapping, too_late = life(11, 4, [0, 1]) + life(12, 4, [1, 2]), life(13, 5, [0]) + life(14, 5, [4])
-    too_dear, other_room = life(15, 6, [0]) + life(16, 6, [1], 200), life(17, 7, [0]) + life(18, 7, [1], room_type="Tent")
+    overlapping = life(11, 4, [0, 1]) + life(12, 4, [1, 2])
+    too_late = life(13, 5, [0]) + life(14, 5, [4])
+    too_dear = life(15, 6, [0]) + life(16, 6, [1], 200)
+    other_room = life(17, 7, [0]) + life(18, 7, [1], room_type="Tent")
     no_host = life(19, None, [0]) + life(20, None, [1])
     listings = back_twice + twins + one_of_two + overlapping + too_late + too_dear + other_room + no_host
 

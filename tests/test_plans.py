@@ -67,7 +67,8 @@ class TestIncrementalMart:
         incremental.refresh_area_mart(warehouse, AS_OF)
         rebuilt = queries.mart_listing_neighbourhood(warehouse.spark, warehouse.root)
         assert_same_rows(mart.read().collect(), rebuilt.collect())
-        return sorted(day(name).month for name, folders in mart.version().folders.items() if folders != before.get(name))
+        after = mart.version().folders
+        return sorted(day(name).month for name in after if after[name] != before.get(name))
 
     def test_a_late_row_rewrites_its_month_and_the_next_even_after_a_stop(self, warehouse, load):
         load([*self.FIRST, sighting(3, month(1), loaded_at=self.LATER)])

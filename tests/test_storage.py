@@ -43,6 +43,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     table.merge(spark.range(5, 6), lambda stored, new: stored.union(new))
     assert ids(table) == [0, 1, 2, 3, 5]
     assert [before[part] == table.version().folders[part] for part in "01"] == [True, False]
+    assert table.unused_folders() == [f"{table.path}/data/{folder}" for folder in before["1"]]
 
 
 def test_a_sandbox_leaves_its_sources_alone(spark, tmp_path):
