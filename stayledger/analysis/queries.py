@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.analysis import areas, demographics, hosts, lifecycle, mortgages, prices, sketches
 from stayledger.models import marts
-from stayledger.models.derived import Derived
+from stayledger.models.derived import derive
 from stayledger.settings import REPORT_PERIOD, Period
 from stayledger.sources.warehouse import Warehouse
 
@@ -13,14 +13,14 @@ _AREA = "listing_neighbourhood"
 
 def top_bottom_lga_demographics(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The three best and three worst host LGAs by revenue per active listing, beside their demographics."""
-    models = Derived(spark, source_dir)
-    mart = marts.host_mart(models.fact(), models.dim_location())
+    models = derive(spark, source_dir)
+    mart = marts.host_mart(models.fact(period), models.dim_location())
     return demographics.best_and_worst_lgas(mart, models.codes(), models.g01(), models.g02(), period)
 
 
 def age_revenue_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each area's revenue per active listing beside the median age of its LGA."""
-    models = Derived(spark, source_dir)
+    models = derive(spark, source_dir)
     mart = marts.area_revenue(models.fact(), models.dim_host())
     return demographics.age_points(mart, models.suburbs(), models.codes(), models.g02())
 
@@ -32,37 +32,38 @@ def age_revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lga_market_profile(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Every area's rank by revenue per active listing, its listings per resident and its age structure."""
-    models = Derived(spark, source_dir)
-    return demographics.market_profile(models.latest(up_to=_AREA), models.codes(), models.g01(), models.g02(), period)
+    models = derive(spark, source_dir)
+    latest = models.latest(period, up_to=_AREA)
+    return demographics.market_profile(latest, models.codes(), models.g01(), models.g02(), period)
 
 
 def census_revenue_correlations(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The correlation of revenue per active listing with every census field."""
-    models = Derived(spark, source_dir)
+    models = derive(spark, source_dir)
     tables = {"g01": models.g01(), "g02": models.g02()}
-    return demographics.field_correlations(models.latest(up_to=_AREA), models.codes(), tables, period)
+    return demographics.field_correlations(models.latest(period, up_to=_AREA), models.codes(), tables, period)
 
 
 def best_listing_type(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The listing type with the most stays in each of the five highest-earning areas."""
-    models = Derived(spark, source_dir)
-    fact = models.fact()
-    return areas.best_types_of_top_areas(marts.area_revenue(fact, models.dim_host()), fact, period)
+    models = derive(spark, source_dir)
+    mart = marts.area_revenue(models.fact(), models.dim_host())
+    return areas.best_types_of_top_areas(mart, models.fact(period), period)
 
 
 def listing_type_ranking(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The three listing types with the most stays in every area."""
-    return areas.type_ranking(Derived(spark, source_dir).fact(), period)
+    return areas.type_ranking(derive(spark, source_dir).fact(period), period)
 
 
 def market_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listings, hosts, median price and revenue by month, area and room type, with subtotals and a grand total."""
-    return areas.rollup(Derived(spark, source_dir).latest(up_to="room_type"))
+    return areas.rollup(derive(spark, source_dir).latest(up_to="room_type"))
 
 
 def multi_listing_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hosts with several listings, and the number of LGAs these lie in."""
-    return hosts.multi_listing_hosts(Derived(spark, source_dir).raw())
+    return hosts.multi_listing_hosts(derive(spark, source_dir).raw())
 
 
 def multi_listing_host_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,93 +73,93 @@ def multi_listing_host_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def single_listing_hosts(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The number of hosts with exactly one listing."""
-    return hosts.single_listing_host_count(Derived(spark, source_dir).fact(), period)
+    return hosts.single_listing_host_count(derive(spark, source_dir).fact(period), period)
 
 
 def host_monthly_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each host's listings, areas and revenue by month, with revenue over the trailing twelve months."""
-    return hosts.monthly_portfolios(Derived(spark, source_dir).latest(up_to=_AREA))
+    return hosts.monthly_portfolios(derive(spark, source_dir).latest(up_to=_AREA))
 
 
 def top_hosts_by_area(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The ten highest-earning hosts in each area, and their shares of its revenue."""
-    return hosts.top_hosts(Derived(spark, source_dir).latest(up_to=_AREA), period)
+    return hosts.top_hosts(derive(spark, source_dir).latest(period, up_to=_AREA), period)
 
 
 def host_revenue_concentration(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """How unevenly each area's revenue is spread over its hosts."""
-    return hosts.revenue_concentration(Derived(spark, source_dir).latest(up_to=_AREA), period)
+    return hosts.revenue_concentration(derive(spark, source_dir).latest(period, up_to=_AREA), period)
 
 
 def superhost_performance(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Superhosts beside other hosts on price, stays, rating and revenue, within each area and room type."""
-    return hosts.superhost_comparison(Derived(spark, source_dir).latest(), period)
+    return hosts.superhost_comparison(derive(spark, source_dir).latest(period), period)
 
 
 def host_revenue_flows(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Each area's revenue by the LGA in which the hosts live, which shows how much of it stays in the area."""
-    models = Derived(spark, source_dir)
+    models = derive(spark, source_dir)
     return hosts.revenue_flows(models.fact(), models.suburbs(), period)
 
 
 def host_handover_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of hosts between whom listings have passed, which reveal portfolios spread over several accounts."""
-    return hosts.handover_groups(Derived(spark, source_dir).raw())
+    return hosts.handover_groups(derive(spark, source_dir).raw())
 
 
 def mortgage_coverage(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Per LGA, the share of hosts with one listing there whose revenue covers a year's median mortgage."""
-    models = Derived(spark, source_dir)
-    return mortgages.coverage(models.fact(), models.codes(), models.g02(), period)
+    models = derive(spark, source_dir)
+    return mortgages.coverage(models.fact(period), models.codes(), models.g02(), period)
 
 
 def rolling_mortgage_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mortgage coverage of hosts with one listing overall, per LGA and twelve-month window."""
-    models = Derived(spark, source_dir)
+    models = derive(spark, source_dir)
     return mortgages.rolling_coverage(models.latest(up_to=_AREA), models.codes(), models.g02())
 
 
 def listing_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """New, continuing, returning and leaving listings per area and month."""
-    return lifecycle.turnover(Derived(spark, source_dir).latest(up_to=_AREA))
+    return lifecycle.turnover(derive(spark, source_dir).latest(up_to=_AREA))
 
 
 def listing_active_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each unbroken run of months in which a listing was active, with its stays and revenue."""
-    return lifecycle.active_spells(Derived(spark, source_dir).latest(up_to="has_availability"))
+    return lifecycle.active_spells(derive(spark, source_dir).latest(up_to="has_availability"))
 
 
 def listing_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many of the listings that appeared in each month are still listed and active in the months after."""
-    return lifecycle.cohort_retention(Derived(spark, source_dir).latest(up_to="has_availability"))
+    return lifecycle.cohort_retention(derive(spark, source_dir).latest(up_to="has_availability"))
 
 
 def area_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each area's monthly change in revenue, split into exits, entries, prices and stays."""
-    return lifecycle.revenue_bridge(Derived(spark, source_dir).latest(up_to=_AREA))
+    return lifecycle.revenue_bridge(derive(spark, source_dir).latest(up_to=_AREA))
 
 
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active listings priced far outside the range of their area, room type and month."""
-    return prices.outliers(Derived(spark, source_dir).latest(up_to="room_type"))
+    return prices.outliers(derive(spark, source_dir).latest(up_to="room_type"))
 
 
 def like_for_like_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly price change per area, measured on the same listings."""
-    return prices.like_for_like_change(Derived(spark, source_dir).latest(up_to=_AREA))
+    return prices.like_for_like_change(derive(spark, source_dir).latest(up_to=_AREA))
 
 
 def repeat_listing_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """A monthly price index for the whole market that holds the mix of listings constant."""
-    return prices.repeat_listing_index(Derived(spark, source_dir).latest(up_to="has_availability"))
+    return prices.repeat_listing_index(derive(spark, source_dir).latest(up_to="has_availability"))
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate price quantiles per area and month."""
-    return sketches.price_quantiles(Derived(spark, source_dir).fact())
+    return sketches.price_quantiles(derive(spark, source_dir).fact())
 
 
 def approx_distinct_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct hosts per area for each month and its trailing year, from stored monthly sketches."""
-    monthly = sketches.host_sketches(Derived(spark, source_dir).fact())
+    monthly = sketches.host_sketches(derive(spark, source_dir).fact())
     return sketches.distinct_hosts(Warehouse.sandbox(spark).write("gold.host_sketches", monthly))

@@ -7,54 +7,54 @@ from pyspark.sql import functions as F
 
 from stayledger.learning import delisting, forecast, pricing, relisting, revenue, segments
 from stayledger.models import marts, silver
-from stayledger.models.derived import Derived
+from stayledger.models.derived import Derived, derive
 from stayledger.session import materialize, scratch_folder
 from stayledger.settings import AS_OF, FIRST_SCORED_MONTH
 
 
 def nightly_price_model(spark: SparkSession, source_dir: str, since: date = FIRST_SCORED_MONTH) -> DataFrame:
     """The price that each listing should have asked ``since`` the given month, by a model of the earlier ones."""
-    latest = Derived(spark, source_dir).latest(up_to="accommodates")
+    latest = derive(spark, source_dir).latest(up_to="accommodates")
     model = pricing.train_price_model(latest, since, scratch_folder(spark, "price-model"))
     return pricing.predict_prices(latest, since, model)
 
 
 def delisting_risk_model(spark: SparkSession, source_dir: str, since: date = FIRST_SCORED_MONTH) -> DataFrame:
     """Each listing's risk of being gone next month ``since`` the given month, by a model of the earlier ones."""
-    examples = materialize(delisting.examples(Derived(spark, source_dir).latest(up_to="number_of_reviews")), "examples")
+    examples = materialize(delisting.examples(derive(spark, source_dir).latest(up_to="number_of_reviews")), "examples")
     model = delisting.train_risk_model(examples, since, scratch_folder(spark, "risk-model"))
     return delisting.score_risk(examples, since, model)
 
 
 def listing_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every active listing in one of six segments, by price, occupancy and capacity."""
-    return segments.segment_listings(Derived(spark, source_dir).latest(up_to="accommodates"))
+    return segments.segment_listings(derive(spark, source_dir).latest(up_to="accommodates"))
 
 
 def revenue_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """What capacity, median age, household size and mortgage each add to a listing's monthly revenue."""
-    models = Derived(spark, source_dir)
+    models = derive(spark, source_dir)
     return revenue.revenue_regression(models.latest(up_to="accommodates"), models.codes(), models.g02())
 
 
 def area_revenue_forecast(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Active listings and revenue per active listing of each area for the next three months, with ranges."""
-    return forecast.forecast_areas(_observed_area_mart(Derived(spark, source_dir, as_of)))
+    return forecast.forecast_areas(_observed_area_mart(derive(spark, source_dir, as_of)))
 
 
 def area_forecast_backtest(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How far off the area forecast would have been over the last three months, beside assuming no change."""
-    return forecast.backtest(_observed_area_mart(Derived(spark, source_dir, as_of)))
+    return forecast.backtest(_observed_area_mart(derive(spark, source_dir, as_of)))
 
 
 def relisted_property_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each vanished listing that seems to have come back under a new id, with that id."""
-    return relisting.match_relistings(Derived(spark, source_dir).latest(up_to="accommodates"))
+    return relisting.match_relistings(derive(spark, source_dir).latest(up_to="accommodates"))
 
 
 def host_property_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each host's number of properties, where one that was listed again counts once."""
-    latest = Derived(spark, source_dir).latest(up_to="accommodates")
+    latest = derive(spark, source_dir).latest(up_to="accommodates")
     return relisting.property_counts(latest, relisting.match_relistings(latest))
 
 

@@ -1,23 +1,29 @@
 """Models derived on the fly from the source tables, for queries that don't need them stored."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayledger.models import silver, star
-from stayledger.settings import AS_OF
+from stayledger.settings import AS_OF, Period
 from stayledger.sources.warehouse import Warehouse
 
 
 class Derived:
-    """Lazy DataFrames over ``source_dir``, a warehouse or a folder of extracts. Spark reads only what is used."""
+    """Lazy DataFrames over a warehouse. Each source table is seen in the state in which it was first read."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: date = AS_OF):
-        self.source = Warehouse(spark, source_dir).source
+    def __init__(self, warehouse: Warehouse, as_of: date):
+        self.source = cache(warehouse.source)
         self.as_of = as_of
 
-    def raw(self) -> DataFrame:
-        return self.source("listings_raw")
+    def raw(self, period: Period | None = None) -> DataFrame:
+        """The raw sightings. Given a ``period``, the scan skips those that are dated outside its months."""
+        raw, day = self.source("listings_raw"), F.col("scraped_date")
+        if period is None:
+            return raw
+        return raw.where(day.isNull() | day.between(period.first_day, F.last_day(F.lit(period.last_day))))
 
     def suburbs(self) -> DataFrame:
         return self.source("lga_suburb_raw")
@@ -31,17 +37,22 @@ class Derived:
     def g02(self) -> DataFrame:
         return self.source("census_g02_raw")
 
-    def clean(self) -> DataFrame:
-        return silver.listings_clean(self.raw(), self.as_of)
+    def clean(self, period: Period | None = None) -> DataFrame:
+        return silver.listings_clean(self.raw(period), self.as_of)
 
-    def fact(self) -> DataFrame:
-        return silver.monthly_fact(self.clean())
+    def fact(self, period: Period | None = None) -> DataFrame:
+        return silver.monthly_fact(self.clean(period))
 
-    def latest(self, up_to: str = "review_scores_rating") -> DataFrame:
-        return silver.listing_month_latest(self.raw(), up_to)
+    def latest(self, period: Period | None = None, up_to: str | None = None) -> DataFrame:
+        return silver.listing_month_latest(self.raw(period), up_to)
 
     def dim_host(self) -> DataFrame:
         return star.dim_host(self.source("host_history"))
 
     def dim_location(self) -> DataFrame:
         return star.dim_location(self.source("location_history"))
+
+
+def derive(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> Derived:
+    """The models over ``source_dir``, which is a warehouse or a folder of extracts."""
+    return Derived(Warehouse(spark, source_dir), as_of)

@@ -16,7 +16,7 @@ from stayledger.functions.measures import if_active, is_active
 from stayledger.functions.numbers import nan_to_null, ratio, rounded_ratio, whole_quotient
 from stayledger.models.star import fold_names
 from stayledger.operators.distribution import MEDIAN, distinct_count, quantile, with_positions
-from stayledger.operators.joins import lookup_join, union_all
+from stayledger.operators.joins import lookup_join, measured, union_all
 from stayledger.operators.timeline import join_timeline, oldest_first_timeline, on_month_starts
 from stayledger.sources.warehouse import publish_view
 
@@ -30,17 +30,16 @@ def weigh_by_host(fact: DataFrame, dim_host: DataFrame) -> DataFrame:
 
     A gold fact names its version in ``host_sk``. For a silver fact the version is chosen in the same join.
     """
-    versions = dim_host.groupBy("host_sk" if "host_sk" in fact.columns else "host_id", "valid_from").agg(
-        *named(valid_to=F.max("valid_to"), copies=F.count("*"), superhost_copies=F.count_if("host_is_superhost"))
-    )
+    counts = named(copies=F.count("*"), superhost_copies=F.count_if("host_is_superhost"))
     # Most versions are a single row of an ordinary host. Leaving those out keeps the join's lookup small.
     is_notable = (F.col("copies") > 1) | (F.col("superhost_copies") > 0)
     if "host_sk" in fact.columns:
-        weights = versions.where(is_notable).drop("valid_from", "valid_to")
+        weights = dim_host.groupBy("host_sk").agg(*counts).where(is_notable)
         weighed = lookup_join(fact, weights, ["host_sk"], spread_by=["month_start"])
     else:
-        timeline = oldest_first_timeline(versions, "host_id", ["copies", "superhost_copies"])
-        weighed = join_timeline(fact, on_month_starts(timeline.where(is_notable)), "host_id", "month_start")
+        versions = dim_host.groupBy("host_id", "valid_from").agg(*counts, F.max("valid_to").alias("valid_to"))
+        timeline = oldest_first_timeline(versions, "host_id", ["copies", "superhost_copies"]).where(is_notable)
+        weighed = join_timeline(fact, measured(on_month_starts(timeline)), "host_id", "month_start")
     return weighed.fillna({"copies": 1, "superhost_copies": 0})
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.functions.dates import loaded_before
 from stayledger.models import bronze, exact_marts, histories, marts, silver, star
-from stayledger.models.derived import Derived
+from stayledger.models.derived import derive
 from stayledger.operators.snapshot import DuplicateKeys, compact_history
 from stayledger.operators.timeline import Fallback
 from stayledger.schemas import HOST_PROFILE
@@ -20,12 +20,12 @@ from stayledger.sources.warehouse import Warehouse
 
 def bronze_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw sighting with a hashed key of listing and scrape date."""
-    return _stored("bronze.bronze_listings", bronze.keyed_listings(Derived(spark, source_dir).raw())).drop("loaded_at")
+    return _stored("bronze.bronze_listings", bronze.keyed_listings(derive(spark, source_dir).raw())).drop("loaded_at")
 
 
 def bronze_lga_suburbs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every suburb row with a hashed key of LGA and suburb name."""
-    keyed = bronze.keyed_suburbs(Derived(spark, source_dir).suburbs())
+    keyed = bronze.keyed_suburbs(derive(spark, source_dir).suburbs())
     return _stored("bronze.bronze_lga_suburbs", keyed).drop("loaded_at")
 
 
@@ -41,38 +41,38 @@ def bronze_listing_upsert(spark: SparkSession, source_dir: str, split_at: dateti
 
 def listings_clean(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every sighting, typed, with a fallback scrape date, the start of its validity and its month."""
-    return _stored("silver.listings_clean", Derived(spark, source_dir, as_of).clean())
+    return _stored("silver.listings_clean", derive(spark, source_dir, as_of).clean())
 
 
 def fact_listings_monthly(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every sighting with its month, estimated stays and estimated revenue."""
-    return _stored("silver.fact_listings_monthly", Derived(spark, source_dir, as_of).fact())
+    return _stored("silver.fact_listings_monthly", derive(spark, source_dir, as_of).fact())
 
 
 def listing_month_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per listing and month, from its latest scrape."""
-    return _stored("silver.listing_month_latest", Derived(spark, source_dir).latest())
+    return _stored("silver.listing_month_latest", derive(spark, source_dir).latest())
 
 
 def dim_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct host profile with the last day on which it was seen."""
-    return _stored("silver.dim_hosts", silver.dim_hosts(Derived(spark, source_dir).clean()))
+    return _stored("silver.dim_hosts", silver.dim_hosts(derive(spark, source_dir).clean()))
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each host neighbourhood with its suburbs, LGAs and LGA codes."""
-    models = Derived(spark, source_dir)
+    models = derive(spark, source_dir)
     return _stored("silver.dim_location", silver.dim_location(models.clean(), models.suburbs(), models.codes()))
 
 
 def dim_property(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each property type with the first and last day on which it was seen."""
-    return _stored("silver.dim_property", silver.dim_property(Derived(spark, source_dir).clean()))
+    return _stored("silver.dim_property", silver.dim_property(derive(spark, source_dir).clean()))
 
 
 def dim_roomtype(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each room type with the first and last day on which it was seen."""
-    return _stored("silver.dim_roomtype", silver.dim_roomtype(Derived(spark, source_dir).clean()))
+    return _stored("silver.dim_roomtype", silver.dim_roomtype(derive(spark, source_dir).clean()))
 
 
 def host_snapshot_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,28 +107,28 @@ def host_snapshot_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def host_history_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """The host history with consecutive versions joined where nothing changed."""
-    history = Derived(spark, source_dir).source("host_history")
+    history = derive(spark, source_dir).source("host_history")
     return _stored("history.host_history_compacted", compact_history(history, "host_id", HOST_PROFILE))
 
 
 def dim_host_scd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every host version with a surrogate key and a closed interval."""
-    return _stored("gold.dim_host_scd", Derived(spark, source_dir).dim_host())
+    return _stored("gold.dim_host_scd", derive(spark, source_dir).dim_host())
 
 
 def dim_location_scd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every location version with a surrogate key and a closed interval."""
-    return _stored("gold.dim_location_scd", Derived(spark, source_dir).dim_location())
+    return _stored("gold.dim_location_scd", derive(spark, source_dir).dim_location())
 
 
 def dim_property_scd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every property type version with a surrogate key, lasting until the next one starts."""
-    return _stored("gold.dim_property_scd", star.dim_property(Derived(spark, source_dir).source("property_history")))
+    return _stored("gold.dim_property_scd", star.dim_property(derive(spark, source_dir).source("property_history")))
 
 
 def dim_roomtype_scd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every room type version with a surrogate key, lasting until the next one starts."""
-    return _stored("gold.dim_roomtype_scd", star.dim_roomtype(Derived(spark, source_dir).source("roomtype_history")))
+    return _stored("gold.dim_roomtype_scd", star.dim_roomtype(derive(spark, source_dir).source("roomtype_history")))
 
 
 def fact_listings_monthly_scd(
@@ -136,49 +136,49 @@ def fact_listings_monthly_scd(
 ) -> DataFrame:
     """Every sighting with the key of its version in each of the four dimensions."""
     timelines = star.key_timelines(*star.dimensions(Warehouse(spark, source_dir)).values(), fallback=fallback)
-    fact = Derived(spark, source_dir, as_of).fact()
+    fact = derive(spark, source_dir, as_of).fact()
     return _stored("gold.fact_listings_monthly_scd", star.versioned_fact(fact, timelines))
 
 
 def host_version_at_scrape(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sighting with the host version in force on its scrape day, or else the nearest one."""
-    models = Derived(spark, source_dir)
+    models = derive(spark, source_dir)
     return exact_marts.host_at_scrape(models.raw(), models.source("host_history"))
 
 
 def mart_listing_neighbourhood(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Monthly supply, prices, hosts, ratings, stays and revenue per listing area."""
-    models = Derived(spark, source_dir, as_of)
+    models = derive(spark, source_dir, as_of)
     return marts.publish("mart_listing_neighbourhood", marts.area_mart(models.fact(), models.dim_host()))
 
 
 def mart_property_type(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Monthly supply, prices, hosts, ratings, stays and revenue per property type, room type and capacity."""
-    models = Derived(spark, source_dir, as_of)
+    models = derive(spark, source_dir, as_of)
     return marts.publish("mart_property_type", marts.property_mart(models.fact(), models.dim_host()))
 
 
 def mart_host_neighbourhood(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Monthly hosts and revenue per LGA in which the hosts live."""
-    models = Derived(spark, source_dir, as_of)
+    models = derive(spark, source_dir, as_of)
     return marts.publish("mart_host_neighbourhood", marts.host_mart(models.fact(), models.dim_location()))
 
 
 def neighbourhood_true_rates(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Per area and month, the true shares of active listings and of superhosts, and changes on the month before."""
-    models = Derived(spark, source_dir, as_of)
+    models = derive(spark, source_dir, as_of)
     return exact_marts.true_rates(models.fact(), models.dim_host(), marts.AREA)
 
 
 def property_type_true_rates(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Per listing type and month, the true shares of active listings and of superhosts, and monthly changes."""
-    models = Derived(spark, source_dir, as_of)
+    models = derive(spark, source_dir, as_of)
     return exact_marts.true_rates(models.fact(), models.dim_host(), marts.LISTING_TYPE)
 
 
 def host_lga_revenue_by_version(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Monthly hosts and revenue per host LGA, with every row counted by its own location version only."""
-    models = Derived(spark, source_dir, as_of)
+    models = derive(spark, source_dir, as_of)
     return exact_marts.host_mart_by_version(models.fact(), models.dim_location())
 
 

@@ -69,13 +69,13 @@ def monthly_fact(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return clean.select("listing_id", month, *_FACT_ATTRIBUTES, *named(**stay_measures()), *keep)
 
 
-def listing_month_latest(raw: DataFrame, up_to: str = _SIGHTING_ORDER[-1]) -> DataFrame:
+def listing_month_latest(raw: DataFrame, up_to: str | None = None) -> DataFrame:
     """One cleaned row per listing and month, from its latest scrape; ``source_rows`` counts the sightings.
 
     A caller that needs no column after ``up_to`` in the tie-break order may leave those out. They can't
     change the earlier ones, and the shuffle gets narrower.
     """
-    order = _SIGHTING_ORDER[: _SIGHTING_ORDER.index(up_to) + 1]
+    order = _SIGHTING_ORDER[: _SIGHTING_ORDER.index(up_to) + 1] if up_to else _SIGHTING_ORDER
     cleaned = raw.where(F.col("listing_id").isNotNull() & F.col("scraped_date").isNotNull()).withColumns(
         {
             "month_start": month_start("scraped_date"),

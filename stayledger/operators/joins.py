@@ -9,14 +9,17 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.session import small_frame
+from stayledger.session import materialize, small_frame
 from stayledger.sources.files import Files
 
 # A key with more rows than this is spread over several tasks. A session may set another number.
-ROWS_PER_LANE_SETTING, ROWS_PER_LANE = "spark.stayledger.rowsPerLane", 100_000
+ROWS_PER_LANE_SETTING, ROWS_PER_LANE = "spark.stayledger.rowsPerLane", 50_000
 
 # The size of a key is estimated from about this many of every lane's rows.
-_PROBES_PER_LANE = 1_000
+_PROBES_PER_LANE = 200
+
+# Lanes are hashed to tasks, so it takes several per task to fill all tasks evenly.
+_LANES_PER_TASK = 8
 
 # Keys beyond this many hot ones hold under a thousandth of the rows each, and are joined like any other.
 MAX_SALTED_KEYS = 1_000
@@ -68,6 +71,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup that is far smaller than its input, stored if need be, so that it is judged by its own size."""
+    return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the files behind ``lookup`` add up to no more than the session's broadcast threshold."""
     paths = [unquote(uri) for uri in lookup.inputFiles()]
@@ -88,7 +96,7 @@ def _lanes_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """How many lanes each hot key needs. This is an estimate, on which only the speed of the join depends."""
     settings = rows.sparkSession.conf
     rows_per_lane = int(settings.get(ROWS_PER_LANE_SETTING, str(ROWS_PER_LANE)))
-    most_lanes = int(settings.get("spark.sql.shuffle.partitions"))
+    most_lanes = _LANES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
     probes = min(_PROBES_PER_LANE, rows_per_lane)
     counts = rows.sample(fraction=probes / rows_per_lane, seed=0).groupBy(key_hash).count()
     hottest = counts.where(F.col("count") > probes).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)

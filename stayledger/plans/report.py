@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stayledger.analysis import areas, demographics, hosts, mortgages
-from stayledger.models import marts, silver, star
+from stayledger.models import marts
+from stayledger.models.derived import Derived
 from stayledger.plans.counts import row_counts
 from stayledger.session import materialize
 from stayledger.settings import Period
@@ -17,21 +18,20 @@ def write_report(warehouse: Warehouse, period: Period, as_of: date) -> DataFrame
 
     All answers come from one state of the source tables. A table's part files hold its rows in ranked order.
     """
-    raw, suburbs, codes = warehouse.sources("listings_raw", "lga_suburb_raw", "lga_code_raw")
-    g01, g02 = warehouse.sources("census_g01_raw", "census_g02_raw")
-    fact = silver.monthly_fact(silver.listings_clean(raw, as_of))
-    host_mart = marts.host_mart(fact, star.dim_location(warehouse.source("location_history")))
-    area_mart = materialize(marts.area_revenue(fact, star.dim_host(warehouse.source("host_history"))), "area-revenue")
+    models = Derived(warehouse, as_of)
+    fact, codes, g02 = models.fact(period), models.codes(), models.g02()
+    host_mart = marts.host_mart(fact, models.dim_location())
+    area_mart = materialize(marts.area_revenue(models.fact(), models.dim_host()), "area-revenue")
 
     def write(**answers: DataFrame) -> dict[str, DataFrame]:
         stored = warehouse.write_all({f"report.{name}": rows for name, rows in answers.items()})
         return dict(zip(answers, stored.values()))
 
     written = write(
-        top_bottom_lga_demographics=demographics.best_and_worst_lgas(host_mart, codes, g01, g02, period),
-        age_revenue_points=demographics.age_points(area_mart, suburbs, codes, g02),
+        top_bottom_lga_demographics=demographics.best_and_worst_lgas(host_mart, codes, models.g01(), g02, period),
+        age_revenue_points=demographics.age_points(area_mart, models.suburbs(), codes, g02),
         best_listing_type=areas.best_types_of_top_areas(area_mart, fact, period),
-        multi_listing_hosts=hosts.multi_listing_hosts(fact),
+        multi_listing_hosts=hosts.multi_listing_hosts(models.raw()),
         single_listing_hosts=hosts.single_listing_host_count(fact, period),
         mortgage_coverage=mortgages.coverage(fact, codes, g02, period),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.models import silver, star
-from stayledger.models.derived import Derived
+from stayledger.models.derived import derive
 from stayledger.quality import dimensions, feed, geography
 from stayledger.quality.checks import run_checks
 from stayledger.schemas import HISTORY_KEYS
@@ -12,7 +12,7 @@ from stayledger.sources.warehouse import Warehouse
 
 def data_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The outcome of the six declared tests, run on freshly built silver tables."""
-    models, warehouse = Derived(spark, source_dir), Warehouse.sandbox(spark)
+    models, warehouse = derive(spark, source_dir), Warehouse.sandbox(spark)
     clean = models.clean()
     warehouse.write_all({"silver.listings_clean": clean} | silver.dimensions(clean, models.suburbs(), models.codes()))
     return run_checks(warehouse)
@@ -20,7 +20,7 @@ def data_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_host_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hosts that fail the host dimension's uniqueness test, and which of their attributes differ."""
-    return dimensions.duplicate_hosts(silver.dim_hosts(Derived(spark, source_dir).clean()))
+    return dimensions.duplicate_hosts(silver.dim_hosts(derive(spark, source_dir).clean()))
 
 
 def history_interval_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,33 +31,33 @@ def history_interval_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, how many fact rows the marts' dimension joins multiply or lose."""
-    models = Derived(spark, source_dir)
+    models = derive(spark, source_dir)
     return dimensions.reconcile_marts(models.fact(), models.dim_host(), models.dim_location())
 
 
 def version_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dimension and month, how many gold fact rows point at a version that wasn't in force, or at none."""
     dims = star.dimensions(Warehouse(spark, source_dir))
-    return dimensions.version_matches(Derived(spark, source_dir).fact(), dims.values())
+    return dimensions.version_matches(derive(spark, source_dir).fact(), dims.values())
 
 
 def source_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per loaded file: late rows, rows without a key, repeated sightings and sightings that another file holds too."""
-    return feed.source_files(Derived(spark, source_dir).raw())
+    return feed.source_files(derive(spark, source_dir).raw())
 
 
 def listing_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing and distinct values of every listing column by month."""
-    return feed.column_profile(Derived(spark, source_dir).raw())
+    return feed.column_profile(derive(spark, source_dir).raw())
 
 
 def geography_match_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place names that never reach the census, the lookup at which each fails, and the rows that it costs."""
-    models = Derived(spark, source_dir)
+    models = derive(spark, source_dir)
     return geography.match_gaps(models.raw(), models.suburbs(), models.codes(), models.g02())
 
 
 def neighbourhood_name_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nearest known suburb for each host neighbourhood that matches none."""
-    models = Derived(spark, source_dir)
+    models = derive(spark, source_dir)
     return geography.name_repairs(models.raw(), models.suburbs())

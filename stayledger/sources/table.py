@@ -9,6 +9,7 @@ A table has one writer at a time. Superseded folders are kept, which lets runnin
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -50,12 +51,14 @@ class Table:
         self._files = Files(spark, path)
 
     def edition(self) -> int:
-        """The number of the current version."""
-        names = [entry.name for entry in self._files.entries(f"{self.path}/versions")]
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """The number of the current version. Numbers have no gaps, so a few probes find it among any number of them."""
+        beyond = 1
+        while not self._lacks_version(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks_version) - 1
 
     def exists(self) -> bool:
-        return self.edition() > 0
+        return not self._lacks_version(1)
 
     def version(self) -> Version:
         number = self.edition()
@@ -73,9 +76,9 @@ class Table:
         folders = [folder for partition in wanted for folder in state.folders.get(partition, [])]
         return self.read_folders(folders, StructType.fromJson(state.schema))
 
-    def create_if_absent(self, schema: str | StructType) -> None:
+    def create_if_absent(self, schema: str | StructType, **progress: Any) -> None:
         if not self.exists():
-            self.commit(Version(), schema, {})
+            self.commit(Version(), schema, {}, **progress)
 
     def overwrite(self, rows: DataFrame, **progress: Any) -> None:
         self.commit(self.version(), rows.schema, self.stage(rows), **progress)
@@ -144,5 +147,8 @@ class Table:
             stored |= {f"{batch}/{entry.name}" for entry in self._files.entries(f"{data}/{batch}") if entry.is_folder}
         return sorted(f"{data}/{folder}" for folder in stored - used)
 
+    def _lacks_version(self, number: int) -> bool:
+        return not self._files.exists(self._version_file(number))
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

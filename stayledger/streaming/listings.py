@@ -4,12 +4,12 @@ No row is ever too late, so there are no watermarks. State that grows with the m
 tables and not in the stream. Each function starts a query; see ``runner.start_batches`` for ``interval``.
 """
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stayledger.functions.columns import named
 from stayledger.functions.measures import if_active, is_active
@@ -27,7 +27,7 @@ AREA_TOTALS = "gold.area_month_totals"
 CURRENT_LISTINGS = "silver.current_listings"
 SUPERHOST_HISTORY = "history.superhost_history"
 
-# Tables that are updated by key have this many partitions, and a batch rewrites those that it has keys for.
+# A table that is updated by key is created with this many partitions. A batch rewrites those that it has keys for.
 KEY_BUCKETS = 8
 
 # Of a listing's rows, the greatest by these columns is its current state.
@@ -82,7 +82,9 @@ def keep_area_totals(
     return start_batches(totals, table, lambda batch, _: table.overwrite(batch), interval, "complete")
 
 
-def keep_current_listings(warehouse: Warehouse, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+def keep_current_listings(
+    warehouse: Warehouse, arrivals: DataFrame, buckets: int = KEY_BUCKETS, interval: str | None = None
+) -> StreamingQuery:
     """Upsert each listing's latest state into ``CURRENT_LISTINGS``. An older scrape only lowers ``first_seen``."""
     dated = arrivals.dropna(subset=["listing_id", "scraped_date"])
     states = dated.select("listing_id", *named(first_seen="scraped_date", last_seen="scraped_date"), *_STATE_ORDER[1:])
@@ -91,16 +93,17 @@ def keep_current_listings(warehouse: Warehouse, arrivals: DataFrame, interval: s
         newest = greatest_row(stored.unionByName(batch), ["listing_id"], _STATE_ORDER, first_seen=F.min("first_seen"))
         return newest.select(*states.columns)
 
-    table = warehouse.table(CURRENT_LISTINGS, _bucket("listing_id"))
-    table.create_if_absent(states.schema)
-    return _start_merging(states, table, combine, interval)
+    table = _bucketed_table(warehouse, CURRENT_LISTINGS, states.schema, "listing_id", buckets)
+    return start_batches(states, table, lambda batch, _: table.merge(batch, combine), interval)
 
 
 def current_listings(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(CURRENT_LISTINGS).drop("loaded_at")
 
 
-def keep_superhost_history(warehouse: Warehouse, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+def keep_superhost_history(
+    warehouse: Warehouse, arrivals: DataFrame, buckets: int = KEY_BUCKETS, interval: str | None = None
+) -> StreamingQuery:
     """Keep each host's runs of equal superhost status in ``SUPERHOST_HISTORY``.
 
     A run stores the ``days`` on which it was seen, so a late row can split or join runs without the old rows.
@@ -113,9 +116,9 @@ def keep_superhost_history(warehouse: Warehouse, arrivals: DataFrame, interval:
         known = affected.select("host_id", F.explode("days").alias("day"), "host_is_superhost")
         return stored.join(hosts, "host_id", "left_anti").unionByName(_status_runs(known.unionByName(batch)))
 
-    table = warehouse.table(SUPERHOST_HISTORY, _bucket("host_id"))
-    table.create_if_absent(_status_runs(small_frame(warehouse.spark, [], sightings.schema)).schema)
-    return _start_merging(sightings, table, combine, interval)
+    schema = _status_runs(small_frame(warehouse.spark, [], sightings.schema)).schema
+    table = _bucketed_table(warehouse, SUPERHOST_HISTORY, schema, "host_id", buckets)
+    return start_batches(sightings, table, lambda batch, _: table.merge(batch, combine), interval)
 
 
 def superhost_history(warehouse: Warehouse) -> DataFrame:
@@ -138,12 +141,11 @@ def _status_runs(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(key: str) -> Column:
-    """The hash is the one that shuffles use, so a task's rows fall into few buckets and make few files."""
-    return F.pmod(F.hash(key), KEY_BUCKETS)
-
+def _bucketed_table(warehouse: Warehouse, name: str, schema: StructType, key: str, buckets: int) -> Table:
+    """A table keeps the number of buckets that it was created with.
 
-def _start_merging(
-    rows: DataFrame, table: Table, combine: Callable[[DataFrame, DataFrame], DataFrame], interval: str | None
-) -> StreamingQuery:
-    return start_batches(rows, table, lambda batch, _: table.merge(batch, combine), interval)
+    The hash is the one that shuffles use, so a task's rows fall into few buckets and make few files.
+    """
+    table = warehouse.table(name)
+    table.create_if_absent(schema, buckets=buckets)
+    return warehouse.table(name, F.pmod(F.hash(key), table.version().progress["buckets"]))

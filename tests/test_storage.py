@@ -36,6 +36,13 @@ def test_a_commit_on_an_outdated_version_is_refused(spark, warehouse):
         table.commit(outdated, "id bigint", {})
 
 
+def test_the_current_version_is_always_the_last_one(warehouse):
+    table = warehouse.table("gold.numbers")
+    for number in range(10):
+        assert table.edition() == number
+        table.commit(table.version(), "id bigint", {})
+
+
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     table = warehouse.table("gold.numbers", F.col("id") % 2)
     table.overwrite(spark.range(4))
