@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from stayledger.functions.columns import named
 from stayledger.functions.dates import first_month_of, last_month_of
 from stayledger.operators.distribution import distinct_count
+from stayledger.operators.joins import group_join
 from stayledger.operators.ranking import top_ranked
+from stayledger.session import materialize
 
 # What must be equal in the old listing's last month and the new listing's first.
 _TRAITS = ("host_id", "listing_neighbourhood", "property_type", "room_type", "accommodates")
@@ -62,28 +64,30 @@ def property_counts(latest: DataFrame, relistings: DataFrame) -> DataFrame:
 
 
 def _candidates(latest: DataFrame, max_months: int) -> DataFrame:
-    """Each listing as it began, and as it ended once for every ``return_month`` in which it might come back.
+    """Each listing that appeared, and each that vanished once for every ``return_month`` in which it might come back.
 
     Listings that can't be told apart even by price are numbered as ``twin``, and are matched in that order.
     """
-    state = F.struct("month_start", *_TRAITS)
-    priced_in = F.when(F.col("price") > 0, F.col("month_start"))
-    began = F.struct(*named(is_new=F.lit(True), state=F.min(state), price=F.min_by("price", priced_in)))
-    ended = F.struct(*named(is_new=F.lit(False), state=F.max(state), price=F.max_by("price", priced_in)))
-    ends = (
-        latest.groupBy("listing_id")
-        .agg(F.array(began, ended).alias("ends"))
-        .select("listing_id", F.inline_outer("ends"))
-        .select("listing_id", "is_new", "price", "state.*")
-        .dropna(subset=["host_id", "price"])
-    )
-    lookalikes = F.greatest(F.count_if("is_new").over(Window.partitionBy(*_TRAITS)) - 2, F.lit(0))
+    ends = materialize(_beginnings_and_ends(latest), "listing-ends")
+    alike = ends.groupBy(*_TRAITS).agg(F.greatest(F.count_if("is_new") - 2, F.lit(0)).alias("lookalikes"))
+    edge_of_data = F.when(F.col("is_new"), first_month_of(ends)).otherwise(last_month_of(ends))
+    events = ends.where(F.col("month_start") != edge_of_data).dropna(subset=["host_id", "price"])
+
     waits = F.when(F.col("is_new"), F.lit([0])).otherwise(F.lit(list(range(1, max_months + 1))))
     twins = Window.partitionBy(*_TRAITS, "return_month", "price", "is_new").orderBy(F.desc("month_start"), "listing_id")
     return (
-        ends.withColumn("lookalikes", lookalikes)
-        .where(F.col("month_start") != F.when(F.col("is_new"), first_month_of(latest)).otherwise(last_month_of(latest)))
+        group_join(events, alike, _TRAITS)
         .withColumn("wait", F.explode(waits))
         .withColumn("return_month", F.add_months("month_start", "wait"))
         .withColumn("twin", F.row_number().over(twins))
     )
+
+
+def _beginnings_and_ends(latest: DataFrame) -> DataFrame:
+    """Two rows per listing: its first month, traits and price (``is_new``), and its last ones."""
+    state = F.struct("month_start", *_TRAITS)
+    priced_in = F.when(F.col("price") > 0, F.col("month_start"))
+    began = F.struct(*named(is_new=F.lit(True), state=F.min(state), price=F.min_by("price", priced_in)))
+    ended = F.struct(*named(is_new=F.lit(False), state=F.max(state), price=F.max_by("price", priced_in)))
+    both = latest.groupBy("listing_id").agg(F.array(began, ended).alias("ends"))
+    return both.select("listing_id", F.inline("ends")).select("listing_id", "is_new", "price", "state.*")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import union_all
+from stayledger.session import small_frame
 
 
 def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    """One row per table with its name and ``row_count``."""
-    return union_all(
-        rows.select(F.lit(name).alias(name_column), F.count("*").alias("row_count")) for name, rows in tables.items()
-    )
+    """One row per table with its name and ``row_count``, also if it is empty."""
+    spark = next(iter(tables.values())).sparkSession
+    zeros = small_frame(spark, [(name, 0) for name in tables], f"{name_column} string, row_count bigint")
+    ones = [rows.select(F.lit(name), F.lit(1)).toDF(*zeros.columns) for name, rows in tables.items()]
+    return union_all([zeros, *ones]).groupBy(name_column).agg(F.sum("row_count").alias("row_count"))
