@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.columns import named
 from stayledger.functions.dates import last_month_of, monthly_series, seen_next_month
-from stayledger.functions.measures import NIGHTS_AHEAD, is_active
+from stayledger.functions.measures import NIGHTS_AHEAD, if_active
 from stayledger.learning import scorecard
 
 _IDENTITY_AND_LABEL = ("listing_id", "month_start", "left_next_month")
 
 
 def examples(latest: DataFrame) -> DataFrame:
-    """Every listing and month with ``left_next_month``, null in the last month, and traits that look only backwards."""
-    by_month = monthly_series("listing_id")
-    left = F.when(F.col("month_start") < last_month_of(latest), ~seen_next_month(by_month))
-    reviews = F.col("number_of_reviews")
+    """Every listing and month with its traits and ``left_next_month``, which is null in the last month.
+
+    The traits sum up the listing's months so far, so one odd or missing value hardly moves them.
+    """
+    so_far = monthly_series("listing_id")
+    left = F.when(F.col("month_start") < last_month_of(latest), ~seen_next_month(so_far))
+    usually_free = F.avg(if_active("availability_30")).over(so_far)
     traits = named(
-        active=is_active(),
-        free_nights=F.width_bucket("availability_30", F.lit(0), F.lit(NIGHTS_AHEAD), 6),
-        newly_reviewed=reviews > F.lag(reviews).over(by_month),
-        ever_reviewed=reviews > 0,
-        superhost="host_is_superhost",
-        room="room_type",
+        active="has_availability",
+        free_nights=F.width_bucket(usually_free, F.lit(0), F.lit(NIGHTS_AHEAD + 1), 4),
+        reviewed=F.max("number_of_reviews").over(so_far) > 0,
+        superhost=F.last("host_is_superhost", ignorenulls=True).over(so_far),
     )
     return latest.select("listing_id", "month_start", left.alias("left_next_month"), *traits)
 
