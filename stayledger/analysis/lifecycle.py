@@ -106,6 +106,7 @@ def revenue_bridge(latest: DataFrame) -> DataFrame:
     totals = {name: F.sum(amount) for name, amount in (next_month | own_month).items()}
     months = earners.groupBy("listing_neighbourhood", "month_start").agg(*named(**totals))
 
+    # A month's totals are booked twice: some in the month itself, and the others with a delay of one.
     def booked(name: str) -> Column:
         return money_total(F.when(F.col("delay") == int(name in next_month), F.col(name))).cast("double").alias(name)
 

@@ -1,33 +1,37 @@
 """Each analysis on its own, from the source tables in ``source_dir``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.analysis import areas, demographics, hosts, lifecycle, mortgages, prices, sketches
 from stayledger.models import marts
 from stayledger.models.derived import derive
-from stayledger.settings import REPORT_PERIOD, Period
+from stayledger.settings import AS_OF, REPORT_PERIOD, Period
 from stayledger.sources.warehouse import Warehouse
 
 _AREA = "listing_neighbourhood"
 
 
-def top_bottom_lga_demographics(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def top_bottom_lga_demographics(
+    spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD, as_of: date = AS_OF
+) -> DataFrame:
     """The three best and three worst host LGAs by revenue per active listing, beside their demographics."""
-    models = derive(spark, source_dir)
+    models = derive(spark, source_dir, as_of)
     mart = marts.host_mart(models.fact(period), models.dim_location())
     return demographics.best_and_worst_lgas(mart, models.codes(), models.g01(), models.g02(), period)
 
 
-def age_revenue_points(spark: SparkSession, source_dir: str) -> DataFrame:
+def age_revenue_points(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each area's revenue per active listing beside the median age of its LGA."""
-    models = derive(spark, source_dir)
+    models = derive(spark, source_dir, as_of)
     mart = marts.area_revenue(models.fact(), models.dim_host())
     return demographics.age_points(mart, models.suburbs(), models.codes(), models.g02())
 
 
-def age_revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+def age_revenue_correlation(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The correlation and regression line between median age and revenue per active listing."""
-    return demographics.age_line(age_revenue_points(spark, source_dir))
+    return demographics.age_line(age_revenue_points(spark, source_dir, as_of))
 
 
 def lga_market_profile(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -44,16 +48,20 @@ def census_revenue_correlations(spark: SparkSession, source_dir: str, period: Pe
     return demographics.field_correlations(models.latest(period, up_to=_AREA), models.codes(), tables, period)
 
 
-def best_listing_type(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def best_listing_type(
+    spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD, as_of: date = AS_OF
+) -> DataFrame:
     """The listing type with the most stays in each of the five highest-earning areas."""
-    models = derive(spark, source_dir)
+    models = derive(spark, source_dir, as_of)
     mart = marts.area_revenue(models.fact(), models.dim_host())
     return areas.best_types_of_top_areas(mart, models.fact(period), period)
 
 
-def listing_type_ranking(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def listing_type_ranking(
+    spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD, as_of: date = AS_OF
+) -> DataFrame:
     """The three listing types with the most stays in every area."""
-    return areas.type_ranking(derive(spark, source_dir).fact(period), period)
+    return areas.type_ranking(derive(spark, source_dir, as_of).fact(period), period)
 
 
 def market_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,9 +79,11 @@ def multi_listing_host_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return hosts.spread_of_hosts(multi_listing_hosts(spark, source_dir))
 
 
-def single_listing_hosts(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def single_listing_hosts(
+    spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD, as_of: date = AS_OF
+) -> DataFrame:
     """The number of hosts with exactly one listing."""
-    return hosts.single_listing_host_count(derive(spark, source_dir).fact(period), period)
+    return hosts.single_listing_host_count(derive(spark, source_dir, as_of).fact(period), period)
 
 
 def host_monthly_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,9 +106,11 @@ def superhost_performance(spark: SparkSession, source_dir: str, period: Period =
     return hosts.superhost_comparison(derive(spark, source_dir).latest(period), period)
 
 
-def host_revenue_flows(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def host_revenue_flows(
+    spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD, as_of: date = AS_OF
+) -> DataFrame:
     """Each area's revenue by the LGA in which the hosts live, which shows how much of it stays in the area."""
-    models = derive(spark, source_dir)
+    models = derive(spark, source_dir, as_of)
     return hosts.revenue_flows(models.fact(), models.suburbs(), period)
 
 
@@ -107,9 +119,11 @@ def host_handover_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return hosts.handover_groups(derive(spark, source_dir).raw())
 
 
-def mortgage_coverage(spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def mortgage_coverage(
+    spark: SparkSession, source_dir: str, period: Period = REPORT_PERIOD, as_of: date = AS_OF
+) -> DataFrame:
     """Per LGA, the share of hosts with one listing there whose revenue covers a year's median mortgage."""
-    models = derive(spark, source_dir)
+    models = derive(spark, source_dir, as_of)
     return mortgages.coverage(models.fact(period), models.codes(), models.g02(), period)
 
 
@@ -154,12 +168,12 @@ def repeat_listing_price_index(spark: SparkSession, source_dir: str) -> DataFram
     return prices.repeat_listing_index(derive(spark, source_dir).latest(up_to="has_availability"))
 
 
-def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Approximate price quantiles per area and month."""
-    return sketches.price_quantiles(derive(spark, source_dir).fact())
+    return sketches.price_quantiles(derive(spark, source_dir, as_of).fact())
 
 
-def approx_distinct_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_hosts(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Approximate distinct hosts per area for each month and its trailing year, from stored monthly sketches."""
-    monthly = sketches.host_sketches(derive(spark, source_dir).fact())
+    monthly = sketches.host_sketches(derive(spark, source_dir, as_of).fact())
     return sketches.distinct_hosts(Warehouse.sandbox(spark).write("gold.host_sketches", monthly))

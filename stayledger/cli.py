@@ -5,23 +5,33 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
-from typing import get_args
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.catalog import QUERIES
 from stayledger.ingest.listings import MONTHLY_LOAD, load_listings
+from stayledger.models.histories import backfill_host_history
 from stayledger.operators.snapshot import DuplicateKeys
 from stayledger.plans import build, incremental, initial_load, monthly, report, snapshots
 from stayledger.quality.checks import RESULTS_TABLE, run_checks
 from stayledger.session import build_session, local_session
 from stayledger.settings import REPORT_PERIOD, Period
 from stayledger.sources.warehouse import Warehouse, publish_view
+from stayledger.streaming import listings
 from stayledger.streaming.drops import watch
+from stayledger.streaming.runner import listing_arrivals
 
 Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
+_STREAMS = {
+    "gold-fact": listings.append_gold_fact,
+    "area-totals": listings.keep_area_totals,
+    "current-listings": listings.keep_current_listings,
+    "superhost-history": listings.keep_superhost_history,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and show or store its result. The exit status is 1 if ``test`` finds failures."""
@@ -54,6 +64,12 @@ def _watch(warehouse: Warehouse, args: Namespace) -> None:
     watch(warehouse, args.drop_root, args.poll_seconds)
 
 
+def _stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep a table current from the Parquet files of raw listing rows that arrive in a folder."""
+    arrivals = listing_arrivals(warehouse.spark, args.feed)
+    _call(_STREAMS[args.table], warehouse, arrivals, as_of=args.as_of, interval=args.interval).awaitTermination()
+
+
 def _refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run the monthly cycle: load, clean, test, snapshot and rebuild the star schema."""
     monthly.refresh_warehouse(warehouse, args.drop_root, args.as_of)
@@ -65,6 +81,11 @@ def _snapshot(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return snapshots.snapshot_all(warehouse, args.duplicate_keys)
 
 
+def _backfill_hosts(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the host history by what a snapshot at the end of every month would have built."""
+    backfill_host_history(warehouse)
+
+
 def _build(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Build all bronze, silver and gold models."""
     return build.build_warehouse(warehouse, args.as_of)
@@ -87,9 +108,8 @@ def _report(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run one of the queries that 'list' shows. The warehouse isn't changed."""
-    query, offered = QUERIES[args.name], {"as_of": args.as_of, "period": Period(args.first_day, args.last_day)}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    return query(warehouse.spark, warehouse.root, **taken)
+    period = Period(args.first_day, args.last_day)
+    return _call(QUERIES[args.name], warehouse.spark, warehouse.root, as_of=args.as_of, period=period)
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -109,6 +129,12 @@ def _unused(warehouse: Warehouse, args: Namespace) -> None:
             print(folder)
 
 
+def _call(function: Callable, *arguments: Any, **offered: Any) -> Any:
+    """Call ``function`` with those of the ``offered`` keywords that it takes."""
+    taken = inspect.signature(function).parameters
+    return function(*arguments, **{name: value for name, value in offered.items() if name in taken})
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("stayledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -133,8 +159,13 @@ def _parser() -> ArgumentParser:
     add("initial-load", _initial_load, drops=True)
     add("load-monthly", _load_monthly, drops=True).add_argument("--month-first", action="store_true")
     add("watch", _watch, drops=True).add_argument("--poll-seconds", type=float, default=60)
+    stream = add("stream", _stream, as_of=True)
+    stream.add_argument("feed", help="the folder in which the files arrive")
+    stream.add_argument("table", choices=_STREAMS)
+    stream.add_argument("--interval", help="keep running, with a batch every so often, such as '5 minutes'")
     add("refresh", _refresh, drops=True, as_of=True)
     add("snapshot", _snapshot).add_argument("--duplicate-keys", choices=get_args(DuplicateKeys), default="keep_all")
+    add("backfill-hosts", _backfill_hosts)
     add("build", _build, as_of=True)
     add("test", _test)
     add("update-mart", _update_mart, as_of=True)

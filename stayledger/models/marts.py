@@ -81,6 +81,7 @@ def host_mart(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
 
 
 def host_lga_measures(weighed: DataFrame) -> DataFrame:
+    """The host mart over fact rows that have been given a ``host_neighbourhood_lga`` and a weight in ``copies``."""
     hosts = F.count_distinct("host_id")
     return weighed.groupBy(*HOST_LGA, "month_start").agg(
         *named(
@@ -116,6 +117,7 @@ def _measures(
     """Sums are gathered per asking price, which also yields the exact median; hosts are counted on the side.
 
     That keeps the one shuffle that grows with the data, of distinct hosts, down to its keys.
+    Revenue is price times stays, so it takes one decimal product per price and not one per row.
     """
     keys = [*segment, "month_start"]
     score = if_active(nan_to_null("review_scores_rating"))

@@ -16,7 +16,7 @@ def fill_months(rows: DataFrame, keys: Sequence[str], until: Column) -> DataFram
     own = month_number("month_start")
     missing = F.least(F.lead(own).over(monthly_series(*keys)) - 1, month_number(until)) - own
     return (
-        rows.withColumn("missing", missing)
+        rows.withColumn("missing", F.greatest(missing, F.lit(0)))
         .withColumn("later", F.explode(F.sequence(F.lit(0), "missing")))
         .withColumns({"month_start": F.add_months("month_start", "later"), "was_seen": F.col("later") == 0})
         .drop("missing", "later")

@@ -30,7 +30,9 @@ SESSION_DEFAULTS = {
 SINGLE_MACHINE_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=12 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
     "spark.driver.memory": "8g",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.files.openCostInBytes": "512k",

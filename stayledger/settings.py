@@ -1,4 +1,4 @@
-"""Reporting dates. They are parameters, never the clock, so that every result can be reproduced."""
+"""Reporting dates. Every job takes them as parameters, so that its result can be reproduced."""
 
 from dataclasses import dataclass
 from datetime import date

@@ -99,7 +99,7 @@ class Table:
         return list(staged)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions into which ``rows`` fall by ``combine(their stored rows, rows)``."""
+        """In an existing table, replace the partitions into which ``rows`` fall by ``combine(stored rows, rows)``."""
         touched = self.partitions_of(rows) if self.version().folders else []
         self.append(combine(self.read(touched), rows), replacing=touched)
 

@@ -1,6 +1,7 @@
 """Loads of real files. Their lines are made up for the tests, and some are broken on purpose."""
 
 import json
+import os
 from dataclasses import replace
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ from stayledger.ingest.listings import FIRST_LOAD, MALFORMED_LINES, MONTHLY_LOAD
 from stayledger.ingest.paths import first_load_paths, monthly_paths
 from stayledger.plans.initial_load import load_bronze
 from stayledger.schemas import TABLE_COLUMNS
+from stayledger.sources.drops import DropFolder
 from stayledger.sources.warehouse import Warehouse
 from stayledger.streaming.drops import ingest_arrivals
 from tests.markets import sighting, write_tables
@@ -119,6 +121,30 @@ def test_a_stopped_load_neither_loses_nor_doubles_rows(warehouse, root, load, er
     assert file_names(root) == file_names(root / "data/listings/archive")
 
 
+def test_a_replayed_batch_may_find_all_its_files_archived(warehouse, root):
+    archive = DropFolder.archive
+
+    def archive_and_die(drops, deliveries):
+        archive(drops, deliveries)
+        if deliveries:
+            raise Stopped
+
+    drop_file(root, MAY, "listing_id", "1")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(DropFolder, "archive", archive_and_die)
+        ingest_arrivals(warehouse, root)
+    drop_file(root, JUNE, "listing_id", "2")
+    assert stored(ingest_arrivals(warehouse, root), "listing_id") == [(1,), (2,)]
+
+
+def test_the_stream_takes_a_file_that_was_written_long_ago(warehouse, root):
+    drop_file(root, JUNE, "listing_id", "2")
+    ingest_arrivals(warehouse, root)
+    drop_file(root, MAY, "listing_id", "1")
+    os.utime(root / MAY, (1_000_000_000, 1_000_000_000))
+    assert stored(ingest_arrivals(warehouse, root), "listing_id") == [(1,), (2,)]
+
+
 def test_census_records_become_json(warehouse, root):
     lines = ['A.b,LGA_CODE_2016,"c, d",A.b,Note', "1,LGA1,2.50,7,", "", ',,1e3,,"say ""no"""']
     drop_file(root, "data/census/census_g02_lga.csv", *lines, newline="\r\n")

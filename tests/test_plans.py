@@ -102,6 +102,19 @@ def test_from_dropped_files_to_answers_on_the_command_line(spark, tmp_path, caps
     assert "6000.0" in capsys.readouterr().out
 
 
+def test_streams_and_upkeep_on_the_command_line(spark, tmp_path, capsys):
+    feed = write_tables(tmp_path / "feed", listings_raw=[sighting(1, None)])
+    root = write_tables(tmp_path / "warehouse", listings_raw=[sighting(1, "2020-05-10")])
+    main(["stream", root, feed, "area-totals", "--as-of", "2022-02-02"])
+    assert column(Warehouse(spark, root).read("gold.area_month_totals"), "month_start") == [day("2022-02-01")]
+
+    for _ in range(2):
+        main(["backfill-hosts", root])
+    main(["unused", root])
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert superseded.startswith(f"{root}/history/host_history/")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert all(line.endswith(".") for line in capsys.readouterr().out.splitlines())
