@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from stayledger.session import materialize, small_frame
 from stayledger.sources.files import Files
 
+# Rows take several times more room in memory than in Parquet, which a broadcast has to allow for.
+_EXPANSION = 4
+
 # A key with more rows than this is spread over several tasks. A session may set another number.
 ROWS_PER_LANE_SETTING, ROWS_PER_LANE = "spark.stayledger.rowsPerLane", 50_000
 
@@ -35,7 +38,7 @@ def lookup_join(
 ) -> DataFrame:
     """Left or inner join on equal ``keys`` and ``where``, however unevenly ``rows`` are spread over the keys.
 
-    A lookup read from files within the session's broadcast threshold is broadcast. Any other is
+    A lookup read from files well within the session's broadcast threshold is broadcast. Any other is
     shuffled, after a look at the keys of ``rows``: the rows of a hot key, null included, are dealt
     out to several lanes, and its lookup rows are repeated in each lane. Columns that vary within
     a key can be named in ``spread_by``, to deal the rows out more evenly.
@@ -43,7 +46,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, where)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = _lanes_of_hot_keys(rows, key_hash)
+    hot = {} if _is_small(rows) else _lanes_of_hot_keys(rows, key_hash)
     if not hot:
         return _join(rows, lookup, keys, how, where)
     lanes = F.broadcast(small_frame(rows.sparkSession, hot.items(), "_hot_key bigint, _lanes int"))
@@ -77,11 +80,16 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the files behind ``lookup`` add up to no more than the session's broadcast threshold."""
-    paths = [unquote(uri) for uri in lookup.inputFiles()]
-    room = _bytes(lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    """Whether the files behind ``lookup`` would still be within the session's broadcast threshold once unpacked."""
+    return _is_small(lookup, _EXPANSION)
+
+
+def _is_small(rows: DataFrame, expansion: int = 1) -> bool:
+    """Whether ``rows`` come from files that add up to no more than the session's broadcast threshold."""
+    paths = [unquote(uri) for uri in rows.inputFiles()]
+    room = _bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     for path in paths:
-        room -= Files(lookup.sparkSession, path).size(path)
+        room -= Files(rows.sparkSession, path).size(path) * expansion
         if room < 0:
             return False
     return bool(paths)
