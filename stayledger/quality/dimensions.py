@@ -95,7 +95,9 @@ def _version_matches(fact: DataFrame, dim: DataFrame) -> DataFrame:
     surrogate = surrogate_key_of(dim)
     key = NATURAL_KEYS[surrogate]
     months = fact.groupBy(key, "month_start").agg(F.count("*").alias("rows"))
-    matched = join_timeline(months, on_month_starts(newest_first_timeline(dim, key, [])), key, "month_start")
+    # An undated version is never in force, but the fact does fall back on it.
+    timeline = newest_first_timeline(dim.withColumn("valid_from", closed_end("valid_from")), key, [])
+    matched = join_timeline(months, on_month_starts(timeline), key, "month_start")
     kind, has_key = F.col("match_kind"), F.col(key).isNotNull()
     outcomes = {
         "in_force_rows": kind == "in_force",

@@ -7,9 +7,11 @@ from datetime import datetime
 import pytest
 
 from stayledger.models import bronze, queries
+from stayledger.models.derived import derive
 from stayledger.models.histories import take_snapshot
 from stayledger.operators.snapshot import merge_snapshot
 from stayledger.quality.checks import Check, not_null, run_checks, unique
+from stayledger.quality.dimensions import version_matches
 from stayledger.session import small_frame
 from stayledger.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
@@ -108,3 +110,10 @@ def test_failed_checks_keep_their_evidence(spark, warehouse):
         [("id", "not_null", 2, "fail"), ("id", "unique", 1, "fail"), ("name", "not_null", 0, "pass")],
     )
     assert warehouse.read(checks[1].failures_table).collect() == [(1, 2)]
+
+
+def test_a_host_with_only_an_undated_version_is_a_fallback_and_not_unknown(spark, tmp_path):
+    listings = [sighting(1, "2020-05-10"), sighting(2, "2020-05-10")]
+    models = derive(spark, write_tables(tmp_path, listings_raw=listings, host_history=[{"host_id": 1}]))
+    (may,) = version_matches(models.fact(), [models.dim_host()]).collect()
+    assert (may.in_force_rows, may.fallback_rows, may.unknown_key_rows) == (0, 1, 1)
