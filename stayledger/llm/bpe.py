@@ -88,6 +88,17 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decoded(ids)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in one pass."""
+    encoder, tokens = task_encoder(vocabulary), vocabulary.tokens
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return arrays.to_structs(ids=ids, decoded=spell(tokens, ids))
+
+    return map_texts(there_and_back, "ids array<int>, decoded binary", text)
+
+
 def task_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     """``vocabulary.encode`` for use in tasks, to which the vocabulary is broadcast."""
     shared = broadcast(vocabulary)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.columns import named
 from stayledger.llm import bpe, language, packing, toxicity
 from stayledger.llm.embedding_dedup import link_near_duplicates
+from stayledger.llm.frames import with_fields
 from stayledger.llm.jaccard import JaccardJoin
 from stayledger.llm.substring_dedup import remove_repeated_passages
 from stayledger.llm.suffix_dedup import remove_repeated_bytes
@@ -33,13 +34,11 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> Path:
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that those decode to."""
     vocabulary = bpe.Vocabulary.read(vocabulary_file(RANK_FILE))
-    # Exploding a single value keeps the optimizer from encoding the text again within the call that decodes it.
-    ids = F.explode(F.array(bpe.encode("text", vocabulary)))
-    encoded = read_table(spark, source_dir, "documents").select("doc_id", ids.alias("ids"))
+    encoded = with_fields(read_table(spark, source_dir, "documents"), bpe.round_trip("text", vocabulary))
     digests = named(
         n_tokens=F.size("ids").cast("bigint"),
         ids_sha256=F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-        decoded_sha256=F.sha2(bpe.decode("ids", vocabulary), 256),
+        decoded_sha256=F.sha2("decoded", 256),
     )
     return encoded.select("doc_id", *digests)
 
