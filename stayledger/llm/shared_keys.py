@@ -27,11 +27,14 @@ from stayledger.llm.frames import BATCH_BYTES, bound_batches, shuffle_partitions
 # A bucket is held in memory. It gets the keys of about this much text.
 _TEXT_PER_BUCKET = 8 << 20
 
+# Each bucket has a task to itself, which reads all its input before it writes, up to so many. More take turns.
+_MOST_TASKS = 200_000
+
 # The packed columns of a question or an answer. A slot is the place of a key among those of its batch.
 _PACKED = {"keys": np.uint32, "slots": np.uint32, "holders": np.uint32, "lowest": np.int64}
 
-# A batch also sends itself a receipt, with what it needs to read the answers. Receipts go by negative buckets.
-_MESSAGE = pa.schema({"bucket": pa.int64(), "batch": pa.int64(), "receipt": pa.binary()} | dict.fromkeys(_PACKED, "binary"))
+# A batch also sends itself a receipt, with what it needs to read the answers.
+_MESSAGE = pa.schema({"bucket": pa.int32(), "batch": pa.int64(), "receipt": pa.binary()} | dict.fromkeys(_PACKED, "binary"))
 
 _MOST_HOLDERS = np.iinfo(np.int32).max
 
@@ -84,7 +87,8 @@ def tally_keys(
     message = from_arrow_schema(_MESSAGE)
     # In a fixed order a retried task forms the same batches, so its receipts fit the answers to its first attempt.
     questions = documents.sortWithinPartitions("doc_id", "text").mapInArrow(ask, message)
-    answers = questions.groupBy("bucket").applyInArrow(_answers, message)
+    by_bucket = questions.repartitionById(min(buckets, _MOST_TASKS), "bucket").groupBy("bucket")
+    answers = by_bucket.applyInArrow(_answers, message)
     return answers.groupBy("batch").applyInArrow(conclude, from_arrow_schema(schema))
 
 
@@ -110,13 +114,11 @@ def _questions(held: Keys, batch: int, buckets: int) -> Iterator[pa.RecordBatch]
     yield _messages(bucket[slots[firsts]], np.full(len(firsts), batch), np.append(firsts, len(slots)), packed)
 
     receipt = pickle.dumps((held.documents, held.bounds, others.astype(np.uint32), speakers.astype(np.uint32)))
-    route = -1 - sum(divmod(batch, 1 << 32)) % buckets
+    route = sum(divmod(batch, 1 << 32)) % buckets
     yield pa.RecordBatch.from_pylist([{"bucket": route, "batch": batch, "receipt": receipt}], _MESSAGE)
 
 
 def _answers(questions: pa.Table) -> pa.Table:
-    if questions["receipt"][0].is_valid:
-        return questions
     keys, bounds = _unpacked(questions, "keys")
     holders, lowest = _unpacked(questions, "holders")[0].copy(), _unpacked(questions, "lowest")[0].copy()
 
@@ -132,7 +134,8 @@ def _answers(questions: pa.Table) -> pa.Table:
     packed = {"slots": _unpacked(questions, "slots")[0][shared], "holders": holders[shared], "lowest": lowest[shared]}
     bounds = np.searchsorted(shared, bounds)
     answers = _messages(questions["bucket"].to_numpy(), questions["batch"].to_numpy(), bounds, packed)
-    return pa.table(answers.filter(np.diff(bounds) > 0))
+    receipts = questions.filter(questions["receipt"].is_valid()).cast(_MESSAGE)
+    return pa.concat_tables([pa.table(answers.filter(np.diff(bounds) > 0)), receipts])
 
 
 def _tally(answers: pa.Table) -> Tally:
