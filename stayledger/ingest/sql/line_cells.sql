@@ -9,7 +9,9 @@ WITH kinds AS (
     FROM split_lines, kinds WHERE shape IS NULL OR shape = 'too_few_fields'
 )
 SELECT *, CASE
-    WHEN kind = 'VARCHAR' THEN if(raw_value IN ('', 'NaN', 'NaT'), NULL, raw_value)
+    WHEN kind = 'VARCHAR' THEN if(raw_value IN (
+        '', 'NaT', 'NaN', 'nan', '-NaN', '-nan', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A',
+        '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN', 'NULL', 'null', 'None'), NULL, raw_value)
     WHEN kind = 'BOOLEAN' THEN if(lower(bare) IN ('t', 'f', 'true', 'false'), bare, NULL)
     WHEN kind = 'DATE' AND regexp_full_match(bare, '\d{4}-\d\d-\d\d') THEN try_cast(bare AS DATE)::TEXT
     WHEN kind = 'DATE' THEN if(regexp_full_match(bare, '\d\d?/\d\d?/\d{4}'), try_strptime(bare, '%d/%m/%Y')::DATE::TEXT,

@@ -43,7 +43,7 @@ def test_header_names_are_unquoted_trimmed_and_lower_cased(spark):
 @pytest.mark.parametrize(
     ("kind", "accepted", "refused"),
     [
-        ("string", {" a ": " a ", " NaN": " NaN", "nan": "nan"}, ["", "NaN", "NaT"]),
+        ("string", {" a ": " a ", " NaN": " NaN", "Nan": "Nan"}, ["", "NaN", "NaT", "nan", "N/A", "null", "None"]),
         ("int", {" 7 ": 7, "3.0": 3, "-1": -1}, ["3.5", "1e3", "2147483648", "16+", "two", "NaN"]),
         ("bigint", {"2147483648": 2147483648}, ["9223372036854775808"]),
         ("decimal(18,2)", {"12.345": Decimal("12.35"), "8": Decimal(8)}, ["$1,000.00", "1" * 17, "1e2"]),

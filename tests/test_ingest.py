@@ -3,6 +3,7 @@
 import json
 import os
 from dataclasses import replace
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from stayledger.ingest import census
 from stayledger.ingest.listings import FIRST_LOAD, MALFORMED_LINES, MONTHLY_LOAD, load_listings
 from stayledger.ingest.paths import first_load_paths, monthly_paths
+from stayledger.ingest.queries import redelivery_changes
 from stayledger.plans.initial_load import load_bronze
 from stayledger.schemas import TABLE_COLUMNS
 from stayledger.sources.drops import DropFolder
@@ -77,6 +79,14 @@ def test_large_deliveries_are_split_between_tasks(spark, warehouse, root):
     assert len(rows.inputFiles()) > 2
 
 
+@pytest.mark.parametrize("load", [load_monthly, ingest_arrivals])
+def test_lines_load_whole_whatever_characters_they_have(warehouse, root, load):
+    names = ["A\uffffB", "\uffff", "\0A\0B", "#A", "A\\", " A\tB ", "A\x85B\u2028C", "host_name"]
+    drop_file(root, MAY, "host_name,listing_id", *(f"{name},{number}" for number, name in enumerate(names)))
+    drop_file(root, JUNE, "host_name,listing_id", "host_name,listing_id")
+    assert stored(load(warehouse, root), "listing_id", "host_name") == [*enumerate(names), (None, "host_name")]
+
+
 def test_dates_may_be_month_first(warehouse, root):
     drop_file(root, MAY, "scraped_date", "5/6/2020")
     rows = load_listings(warehouse, root, replace(MONTHLY_LOAD, day_first=False))
@@ -155,6 +165,14 @@ def test_census_records_become_json(warehouse, root):
     }
 
 
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_a_quoted_line_break_stays_within_its_census_record(warehouse, root, newline):
+    lines = ["", 'lga_code,"two\nlines",lga_name', '1,,"North\nShore"', "", "  ", ",,", "2,x,South", ""]
+    drop_file(root, "data/census/lga_code.csv", *lines, newline=newline)
+    rows = census.load_census_file(warehouse, root, census.LGA_CODES)
+    assert stored(rows, "lga_code", "lga_name") == [("1", "North\nShore"), ("2", "South"), (None, None)]
+
+
 def test_a_census_file_may_have_nothing_but_codes(warehouse, root):
     drop_file(root, "data/census/census_g01_lga.csv", "lga_code", "LGA1")
     assert column(census.load_census_file(warehouse, root, census.G01), "payload") == ["{}"]
@@ -187,3 +205,14 @@ def test_a_restarted_initial_load_loads_no_file_twice(warehouse, root):
     assert stored(load_bronze(warehouse, root), "*") == [("lga_code", "lga_code.csv", 1), ("listings", "a.csv", 2)]
     assert stored(warehouse.source("lga_code_raw"), "lga_code", "lga_name") == [("007", " Alder, East")]
     assert (root / "data/census/read_me.txt").exists()
+
+
+def test_a_redelivery_is_compared_with_the_stored_rows_of_its_path(spark, tmp_path):
+    bare = dict.fromkeys(["host_id", "has_availability", "availability_30", "listing_neighbourhood"])
+    listings = [sighting(listing, "2020-05-10", source_file=MAY, **bare) for listing in (1, 2, 3)]
+    file = {"file_id": 1, "path": MAY, "arrived_at": datetime(2021, 1, 1), "header": "listing_id,scraped_date,price"}
+    lines = ["1,2020-05-10,100", "2,2020-05-10,101", "4,2020-05-10,100", "5,2020-05-10,100", CUT_OFF]
+    lines = [{"line_id": number, "file_id": 1, "line": line} for number, line in enumerate(lines)]
+    market = write_tables(tmp_path, listings_raw=listings, drop_files=[file], drop_lines=lines)
+    changes = redelivery_changes(spark, market).first().asDict()
+    assert changes == {"path": MAY, "added": 2, "removed": 1, "changed": 1, "same": 1}
