@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.columns import named
 from stayledger.functions.dates import last_month_of, monthly_series, seen_next_month
 from stayledger.functions.measures import NIGHTS_AHEAD, if_active
-from stayledger.learning import scorecard
+from stayledger.learning.scorecard import Scorecard
 
 _IDENTITY_AND_LABEL = ("listing_id", "month_start", "left_next_month")
 
@@ -34,14 +34,15 @@ def train_risk_model(examples: DataFrame, before: date, path: str) -> str | None
     """Fit a logistic model to the labelled ``examples`` of the months ``before`` the given one, and save it."""
     known = examples.where((F.col("month_start") < before) & F.col("left_next_month").isNotNull())
     left = F.col("left_next_month").cast("double")
-    return scorecard.train(known, _traits(examples), left, F.lit(1.0), "binomial", path)
+    return _scorecard(examples).train(known, left, F.lit(1.0), path)
 
 
 def score_risk(examples: DataFrame, since: date, model: str | None) -> DataFrame:
     """The ``risk`` of the ``examples`` of the months ``since`` the given one, beside what really happened."""
-    scored = scorecard.score(examples.where(F.col("month_start") >= since), _traits(examples), model)
+    scored = _scorecard(examples).score(examples.where(F.col("month_start") >= since), model)
     return scored.select(*_IDENTITY_AND_LABEL, F.col("score").alias("risk"))
 
 
-def _traits(examples: DataFrame) -> scorecard.Traits:
-    return {name: F.col(name) for name in examples.columns if name not in _IDENTITY_AND_LABEL}
+def _scorecard(examples: DataFrame) -> Scorecard:
+    traits = {name: F.col(name) for name in examples.columns if name not in _IDENTITY_AND_LABEL}
+    return Scorecard(traits, is_logistic=True)

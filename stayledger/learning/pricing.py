@@ -5,35 +5,34 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.learning import scorecard
+from stayledger.learning.scorecard import Scorecard
 
 # A training row's weight halves with every so many months of age, so predictions are at recent price levels.
 HALF_LIFE_MONTHS = 3
 _LEAST_WEIGHT = 1e-3
 
-# Larger capacities are too rare to be told apart.
-_MOST_GUESTS = 16
-
 
 def train_price_model(latest: DataFrame, before: date, path: str) -> str | None:
     """Fit the logarithm of price to the months ``before`` the given one, and save the model at ``path``."""
     known = latest.where((F.col("month_start") < before) & (F.col("price") > 0))
     recency = F.pow(0.5, F.months_between(F.lit(before), "month_start") / HALF_LIFE_MONTHS)
     weight = F.greatest(recency, F.lit(_LEAST_WEIGHT))
-    return scorecard.train(known, _traits(), F.log("price"), weight, "gaussian", path)
+    return _scorecard().train(known, F.log("price"), weight, path)
 
 
 def predict_prices(latest: DataFrame, since: date, model: str | None) -> DataFrame:
     """Every listing's asking ``price`` beside its ``predicted_price``, for the months ``since`` the given one."""
-    scored = scorecard.score(latest.where(F.col("month_start") >= since), _traits(), model)
+    scored = _scorecard().score(latest.where(F.col("month_start") >= since), model)
     return scored.select("listing_id", "month_start", "price", F.exp("score").alias("predicted_price"))
 
 
-def _traits() -> scorecard.Traits:
-    return {
+def _scorecard() -> Scorecard:
+    """Price grows as a power of capacity, which also covers capacities that the training rows don't have."""
+    traits = {
         "area": F.col("listing_neighbourhood"),
         "property": F.col("property_type"),
         "room": F.col("room_type"),
-        "guests": F.when(F.col("accommodates") > _MOST_GUESTS, _MOST_GUESTS).otherwise(F.col("accommodates")),
+        "has_capacity": F.col("accommodates") > 0,
         "superhost": F.col("host_is_superhost"),
     }
+    return Scorecard(traits, {"log_capacity": F.log("accommodates")})

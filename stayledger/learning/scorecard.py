@@ -1,51 +1,66 @@
-"""Scorecards: generalised linear models in which every value of every trait adds its own weight.
+"""Scorecards: linear models in which every value of every trait adds its own weight, and every number has a slope.
 
-Rows with equal traits are merged before fitting, so the data is read once and the iterations run over cells.
-A null is a value like any other. A value that is unseen, or too rare to get a weight, adds nothing.
+Rows with equal inputs are merged before fitting, so the data is read once and the iterations run over cells. Those
+are sparse and the solver is iterative, so there may be any number of values. A null trait is a value like any other;
+an unseen value adds nothing, and nor does a null number.
 """
 
 from collections.abc import Mapping
-from typing import Literal
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import named
 from stayledger.session import materialize
 
-Traits = Mapping[str, Column]
+_EVERY_VALUE = 2**31 - 1
+_SOLVING = {"weightCol": "weight", "regParam": 1e-3, "tol": 1e-4}
 
-# The number of weights bounds the normal equations, which are solved in one place.
-MAX_WEIGHTS = 1_000
 
+@dataclass(frozen=True)
+class Scorecard:
+    """The inputs of a model. If it ``is_logistic``, its label is 0 or 1 and its score the probability of 1."""
 
-def train(
-    rows: DataFrame, traits: Traits, label: Column, weight: Column, family: Literal["gaussian", "binomial"], path: str
-) -> str | None:
-    """Fit the mean of ``label`` and save the model in the new folder ``path``. Returns that, or None without rows."""
-    total_weight = F.sum(weight)
-    cells = rows.groupBy(*named(**traits)).agg(*named(label=F.sum(label * weight) / total_weight, weight=total_weight))
-    cells = materialize(cells.select(_terms({name: F.col(name) for name in traits}), "label", "weight"), "cells")
-    if cells.isEmpty():
-        return None
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_WEIGHTS, binary=True)
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", predictionCol="score", regParam=1e-3, tol=1e-2, maxIter=10
-    )
-    Pipeline(stages=[encoder, regression]).fit(cells).save(path)
-    return path
+    traits: Mapping[str, Column]
+    numbers: Mapping[str, Column] = field(default_factory=dict)
+    is_logistic: bool = False
 
+    def train(self, rows: DataFrame, label: Column, weight: Column, path: str) -> str | None:
+        """Fit the mean of ``label`` and save the model in the new folder ``path``. Returns that; None without rows."""
+        outcome = label if self.is_logistic else F.lit(0)
+        cells = rows.groupBy(*named(**self.traits, **self._filled_numbers(), outcome=outcome)).agg(
+            *named(label=F.sum(label * weight) / F.sum(weight), weight=F.sum(weight))
+        )
+        terms = _terms({name: F.col(name) for name in self.traits})
+        cells = materialize(cells.select(terms, *self.numbers, "label", "weight"), "cells")
+        if cells.isEmpty():
+            return None
+        stages = [
+            CountVectorizer(inputCol="terms", outputCol="values", vocabSize=_EVERY_VALUE, binary=True),
+            VectorAssembler(inputCols=["values", *self.numbers], outputCol="features"),
+            LogisticRegression(**_SOLVING) if self.is_logistic else LinearRegression(solver="l-bfgs", **_SOLVING),
+        ]
+        Pipeline(stages=stages).fit(cells).save(path)
+        return path
 
-def score(rows: DataFrame, traits: Traits, path: str | None) -> DataFrame:
-    """Add the ``score`` that the model saved at ``path`` gives each row; null if there is no model."""
-    if path is None:
-        return rows.withColumn("score", F.lit(None).cast("double"))
-    return PipelineModel.load(path).transform(rows.select("*", _terms(traits))).drop("terms", "features")
+    def score(self, rows: DataFrame, path: str | None) -> DataFrame:
+        """Add the ``score`` that the model saved at ``path`` gives each row; null if there is no model."""
+        if path is None:
+            return rows.withColumn("score", F.lit(None).cast("double"))
+        inputs = rows.select("*", _terms(self.traits), *named(**self._filled_numbers()))
+        score = vector_to_array(F.col("probability"))[1] if self.is_logistic else F.col("prediction")
+        return PipelineModel.load(path).transform(inputs).select(*rows.columns, score.alias("score"))
 
+    def _filled_numbers(self) -> dict[str, Column]:
+        return {name: F.coalesce(number, F.lit(0.0)) for name, number in self.numbers.items()}
 
-def _terms(traits: Traits) -> Column:
+
+def _terms(traits: Mapping[str, Column]) -> Column:
     terms = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
     return F.array(*terms).alias("terms")
