@@ -1,8 +1,11 @@
 """Properties that left the market and came back under a new listing id.
 
 The data has no addresses, so the evidence is circumstantial: the same host offers the same kind of place in the
-same area, soon afterwards, at nearly the same price. Candidates are never paired up. They are sorted by price,
-and each new listing looks only at its two vanished neighbours.
+same area, soon afterwards, at nearly the same price.
+
+Candidates are never all paired up. They are sorted by price, and vanished and new listings then pair off like opening
+and closing brackets, from the nearest outwards. Each listing takes its best offer, and those left over are sorted
+again, until no two of them could be linked.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +14,8 @@ from pyspark.sql import functions as F
 from stayledger.functions.columns import named
 from stayledger.functions.dates import first_month_of, last_month_of
 from stayledger.operators.distribution import distinct_count
-from stayledger.operators.joins import group_join
-from stayledger.operators.ranking import top_ranked
+from stayledger.operators.joins import group_join, union_all
+from stayledger.operators.latest import greatest_row
 from stayledger.session import materialize
 
 # What must be equal in the old listing's last month and the new listing's first.
@@ -22,37 +25,17 @@ _TRAITS = ("host_id", "listing_neighbourhood", "property_type", "room_type", "ac
 def match_relistings(latest: DataFrame, max_months: int = 3, max_price_change: float = 0.3) -> DataFrame:
     """Link vanished listings one-to-one to new ones that appeared at most ``max_months`` later.
 
-    ``lookalikes`` counts the host's other listings with the same traits. The more there are, the likelier a
-    coincidence is, so the logarithm of price may change by ``max_price_change / (1 + lookalikes)`` at most.
+    The logarithm of price may change by ``max_price_change``; smaller changes and then shorter waits go first.
+    A listing that never had a price above 0, or has no host, is not linked. ``lookalikes`` counts the host's other
+    comings and goings with the same traits: the more there are, the likelier the link is a coincidence.
     """
-    block = Window.partitionBy(*_TRAITS, "return_month", "twin").orderBy("price", "is_new")
-    vanished = F.when(~F.col("is_new"), F.struct("price", "month_start", "listing_id"))
-    neighbours = _candidates(latest, max_months).withColumns(
-        {
-            "cheaper": F.last(vanished, ignorenulls=True).over(block),
-            "dearer": F.last(vanished, ignorenulls=True).over(block.orderBy(F.desc("price"), "is_new")),
-        }
-    )
-
-    def price_change(old: str) -> Column:
-        return F.abs(F.log("price") - F.log(f"{old}.price"))
-
-    takes_dearer = F.col("cheaper").isNull() | (price_change("dearer") < price_change("cheaper"))
-    proposals = (
-        neighbours.withColumn("old", F.when(takes_dearer, F.col("dearer")).otherwise(F.col("cheaper")))
-        .where(F.col("is_new") & (price_change("old") <= max_price_change / (1 + F.col("lookalikes"))))
-        .withColumn("old_listing_id", F.col("old.listing_id"))
-    )
-    best_first = [price_change("old"), F.col("month_start"), F.col("listing_id")]
-    return top_ranked(proposals, ["old_listing_id"], best_first, places=1).select(
-        "old_listing_id",
-        F.col("listing_id").alias("new_listing_id"),
-        "host_id",
-        "listing_neighbourhood",
-        *named(old_last_month="old.month_start", new_first_month="month_start"),
-        (F.col("price").cast("double") / F.col("old.price")).alias("price_ratio"),
-        "lookalikes",
-    )
+    events, rounds = materialize(_comings_and_goings(latest), "listing-events"), []
+    while True:
+        rounds.append(materialize(_best_offers(_offers(events, max_months, max_price_change)), "relistings"))
+        if rounds[-1].isEmpty():
+            return union_all(rounds)
+        linked = rounds[-1].selectExpr("stack(2, old_listing_id, false, new_listing_id, true) AS (listing_id, is_new)")
+        events = materialize(events.join(linked, linked.columns, "left_anti"), "listing-events")
 
 
 def property_counts(latest: DataFrame, relistings: DataFrame) -> DataFrame:
@@ -63,26 +46,72 @@ def property_counts(latest: DataFrame, relistings: DataFrame) -> DataFrame:
     return counted.withColumn("properties", F.col("listing_ids") - F.col("relistings"))
 
 
-def _candidates(latest: DataFrame, max_months: int) -> DataFrame:
-    """Each listing that appeared, and each that vanished once for every ``return_month`` in which it might come back.
+def _offers(events: DataFrame, max_months: int, max_price_change: float) -> DataFrame:
+    """Each new listing beside the ``old`` ones next to it in price, among those at its depth of brackets.
 
-    Listings that can't be told apart even by price are numbered as ``twin``, and are matched in that order.
+    A vanished listing stands in every month in which it might come back. Sorts are split into overlapping bands of
+    price, so wide that any two listings which could be linked share one.
     """
-    ends = materialize(_beginnings_and_ends(latest), "listing-ends")
-    alike = ends.groupBy(*_TRAITS).agg(F.greatest(F.count_if("is_new") - 2, F.lit(0)).alias("lookalikes"))
-    edge_of_data = F.when(F.col("is_new"), first_month_of(ends)).otherwise(last_month_of(ends))
-    events = ends.where(F.col("month_start") != edge_of_data).dropna(subset=["host_id", "price"])
-
     waits = F.when(F.col("is_new"), F.lit([0])).otherwise(F.lit(list(range(1, max_months + 1))))
-    twins = Window.partitionBy(*_TRAITS, "return_month", "price", "is_new").orderBy(F.desc("month_start"), "listing_id")
-    return (
-        group_join(events, alike, _TRAITS)
-        .withColumn("wait", F.explode(waits))
+    band = F.floor(F.log("price") / max_price_change)
+    placed = (
+        events.withColumn("wait", F.explode(waits))
         .withColumn("return_month", F.add_months("month_start", "wait"))
-        .withColumn("twin", F.row_number().over(twins))
+        .withColumn("band", F.explode(F.array(band - 1, band)))
+    )
+    step = F.when(F.col("is_new"), -1).otherwise(1)
+    block = [*_TRAITS, "return_month", "band"]
+    by_price = ["price", "is_new", "month_start", -step * F.col("listing_id")]
+    depth = F.sum(step).over(Window.partitionBy(*block).orderBy(*by_price)) + F.col("is_new").cast("int")
+    same_depth = Window.partitionBy(*block, "depth").orderBy(*by_price)
+    listing = F.struct("price", "month_start", "listing_id")
+    return (
+        placed.withColumn("depth", depth)
+        .withColumn("neighbours", F.array(F.lag(listing).over(same_depth), F.lead(listing).over(same_depth)))
+        .where("is_new")
+        .withColumn("old", F.explode("neighbours"))
+        .where(_price_change() <= max_price_change)
     )
 
 
+def _best_offers(offers: DataFrame) -> DataFrame:
+    """Each new listing makes its best offer, and each old one takes the best that it gets."""
+    merit = named(
+        nearness=-_price_change(),
+        promptness=F.datediff("old.month_start", "month_start"),
+        old_first=F.bitwise_not("old.listing_id"),
+        new_first=F.bitwise_not("listing_id"),
+    )
+    details = named(
+        host_id="host_id",
+        listing_neighbourhood="listing_neighbourhood",
+        old_last_month="old.month_start",
+        new_first_month="month_start",
+        price_ratio=F.col("price").cast("double") / F.col("old.price"),
+        lookalikes="lookalikes",
+    )
+    links = offers.select(
+        *named(old_listing_id="old.listing_id", new_listing_id="listing_id"),
+        *named(merit=F.struct(*merit), details=F.struct(*details)),
+    )
+    made = greatest_row(links, ["new_listing_id"], ["merit", "old_listing_id", "details"])
+    taken = greatest_row(made, ["old_listing_id"], ["merit", "new_listing_id", "details"])
+    return taken.select("old_listing_id", "new_listing_id", "details.*")
+
+
+def _price_change() -> Column:
+    return F.abs(F.log("price") - F.log("old.price"))
+
+
+def _comings_and_goings(latest: DataFrame) -> DataFrame:
+    """The listings that appeared after the first month or vanished before the last, where the host has both kinds."""
+    ends = materialize(_beginnings_and_ends(latest), "listing-ends")
+    edge_of_data = F.when(F.col("is_new"), first_month_of(ends)).otherwise(last_month_of(ends))
+    events = ends.where(F.col("month_start") != edge_of_data).dropna(subset=["host_id", "price"])
+    alike = events.groupBy(*_TRAITS).agg(*named(lookalikes=F.count("*") - 2, mixed=F.min("is_new") < F.max("is_new")))
+    return group_join(events, alike.where("mixed").drop("mixed"), _TRAITS)
+
+
 def _beginnings_and_ends(latest: DataFrame) -> DataFrame:
     """Two rows per listing: its first month, traits and price (``is_new``), and its last ones."""
     state = F.struct("month_start", *_TRAITS)
