@@ -2,14 +2,16 @@
 
 An area's own monthly changes are mostly noise, so it is carried forward from its last value by the trend of the
 whole market. Growth that every month of the last year had is expected to last; the rest of the latest
-month's growth fades. Nothing is fitted: a year or two of history has too few turns to learn from.
+month's growth fades. With several years of history, the area's usual change at that time of year is mixed in.
+
+How fast growth fades and how much the season counts are chosen by what would have done best over the months known.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import named
-from stayledger.functions.dates import last_month_of, monthly_series, trailing_year
+from stayledger.functions.dates import MONTHS_PER_YEAR, last_month_of, monthly_series, trailing_year
 from stayledger.functions.numbers import ratio
 from stayledger.operators.joins import group_join
 from stayledger.operators.series import fill_months
@@ -20,12 +22,16 @@ MEASURES = ("active_listings", "avg_est_revenue_active")
 _AREA = "listing_neighbourhood"
 _TASK = ("measure", "months_ahead")
 
-# Standard deviations on either side of a forecast, for a range that holds four outcomes in five.
-_RANGE_WIDTH = 1.28
+# A forecast's range is as wide as it took to hold this share of the area's past outcomes.
+_RANGE_HOLDS = 0.8
+
+# The candidates for the share of passing growth that is left a month later, and for the weight of the season.
+_DAMPINGS = [0.0, 0.2, 0.4, 0.6, 0.8]
+_SEASON_WEIGHTS = [0.0, 0.25, 0.5, 0.75, 1.0]
+_METHOD = ("damping", "season_weight")
 
-# The share of passing growth that is left a month later, and the months it takes to call growth lasting.
-DAMPING = 0.4
-_MONTHS_TO_LAST = 6
+# The months it takes to call growth lasting, and the years to call a change seasonal.
+_MONTHS_TO_LAST, _YEARS_TO_RECUR = 6, 2
 
 
 def forecast_areas(mart: DataFrame, months: int = 3) -> DataFrame:
@@ -45,6 +51,7 @@ def backtest(mart: DataFrame, months: int = 3) -> DataFrame:
     """Forecast the mart's last ``months`` from the earlier ones, and compare with assuming no change.
 
     Errors are the areas' absolute errors as a share of what really happened, weighted by their active listings.
+    ``within_range`` is the share of outcomes that the ranges held, and the method is the one chosen before them.
     """
     series = _series(mart)
     known = series.where(F.col("month_start") <= F.add_months(last_month_of(series), -months))
@@ -55,7 +62,8 @@ def backtest(mart: DataFrame, months: int = 3) -> DataFrame:
         return ratio(F.sum(F.abs(F.col(guess) - F.col("value")) * weight), F.sum(F.col("value") * weight))
 
     errors = named(areas=F.count("*"), forecast_error=error("forecast"), no_change_error=error("last_value"))
-    return outcomes.groupBy(*_TASK).agg(*errors)
+    held = F.avg(F.col("value").between(F.col("low"), F.col("high")).cast("int")).alias("within_range")
+    return outcomes.groupBy(*_TASK, *_METHOD).agg(*errors, held)
 
 
 def _series(mart: DataFrame) -> DataFrame:
@@ -71,16 +79,13 @@ def _series(mart: DataFrame) -> DataFrame:
 
 def _forecast(series: DataFrame, months: int) -> DataFrame:
     """Forecast from every month of ``series``. The last month's forecasts are kept, and the others give their range."""
-    by_month, level = monthly_series(_AREA, "measure"), F.log1p("value")
-    changes = F.array(*(F.lead(level, ahead).over(by_month) - level for ahead in range(1, months + 1)))
-    error = F.element_at("changes", F.col("months_ahead")) - F.col("expected")
+    cases, error = materialize(_cases(series, months), "forecasts"), F.col("change") - F.col("expected")
+    losses = cases.groupBy("measure", *_METHOD).agg(F.round(F.sum(F.abs(error) * F.col("size")), 6).alias("loss"))
+    best = losses.groupBy("measure").agg(F.min(F.struct("loss", *_METHOD)).alias("best")).select("measure", "best.*")
     same_task = Window.partitionBy(_AREA, *_TASK)
-    # The outlook has a row per measure, month and horizon, so the calendar bounds it.
-    outlook = F.broadcast(_outlook(series, months))
-    cases = series.withColumn("changes", changes).join(outlook, ["measure", "month_start"])
-    latest = cases.withColumns(
+    latest = cases.join(F.broadcast(best), ["measure", *_METHOD]).withColumns(
         {
-            "reach": F.sqrt(F.avg(error**2).over(same_task)) * _RANGE_WIDTH,
+            "reach": F.percentile(F.abs(error), _RANGE_HOLDS).over(same_task),
             "is_last": F.col("month_start") == F.max("month_start").over(same_task),
         }
     ).where("is_last")
@@ -90,13 +95,37 @@ def _forecast(series: DataFrame, months: int) -> DataFrame:
     return latest.select(
         _AREA,
         *_TASK,
+        *_METHOD,
         *named(month_start=F.add_months("month_start", "months_ahead"), last_value="value"),
         *named(forecast=middle, low=F.when(low < 0, 0.0).otherwise(low), high=high),
     )
 
 
+def _cases(series: DataFrame, months: int) -> DataFrame:
+    """For each month, horizon and method, the ``change`` in the logarithm that followed and the one ``expected``."""
+    by_month, level = monthly_series(_AREA, "measure"), F.log1p("value")
+    changes = [
+        F.struct(*named(months_ahead=F.lit(ahead), change=F.lead(level, ahead).over(by_month) - level))
+        for ahead in range(1, months + 1)
+    ]
+    same_season = Window.partitionBy(_AREA, *_TASK, F.month("month_start")).orderBy("month_start")
+    earlier_years = same_season.rowsBetween(Window.unboundedPreceding, -months // MONTHS_PER_YEAR)
+    recurs = F.count("change").over(earlier_years) >= _YEARS_TO_RECUR
+    usual = F.when(recurs, F.percentile("change", 0.5).over(earlier_years))
+    seasonal_part = F.coalesce(F.col("usual") - F.col("trend"), F.lit(0.0)) * F.col("season_weight")
+    return (
+        series.withColumn("changes", F.array(*changes))
+        .select(*series.columns, F.inline("changes"))
+        .withColumn("usual", usual)
+        # The outlook has a row per measure, month, horizon and damping, so the calendar bounds it.
+        .join(F.broadcast(_outlook(series, months)), [*_TASK, "month_start"])
+        .withColumn("season_weight", F.explode(F.lit(_SEASON_WEIGHTS)))
+        .withColumn("expected", F.col("trend") + seasonal_part)
+    )
+
+
 def _outlook(series: DataFrame, months: int) -> DataFrame:
-    """The change in the market's logarithm that was ``expected`` in each month, for each number of ``months_ahead``."""
+    """The change in the market's logarithm that each month pointed to, its ``trend``, by horizon and damping."""
     by_month, level = monthly_series(_AREA, "measure"), F.log1p("value")
     weight = F.least("size", F.lag("size", default=0.0).over(by_month))
     market = (
@@ -108,9 +137,11 @@ def _outlook(series: DataFrame, months: int) -> DataFrame:
     in_every_month = F.greatest(F.min("growth").over(year), zero) + F.least(F.max("growth").over(year), zero)
     lasting = F.when(F.count("growth").over(year) >= _MONTHS_TO_LAST, in_every_month).otherwise(zero)
     ahead, passing = F.col("months_ahead"), F.coalesce(F.col("growth") - F.col("lasting"), zero)
-    expected = F.col("lasting") * ahead + passing * DAMPING * (1 - DAMPING**ahead) / (1 - DAMPING)
+    damping = F.col("damping")
+    trend = F.col("lasting") * ahead + passing * damping * (1 - damping**ahead) / (1 - damping)
     return (
         market.withColumn("lasting", lasting)
         .withColumn("months_ahead", F.explode(F.lit(list(range(1, months + 1)))))
-        .select(*_TASK, "month_start", expected.alias("expected"))
+        .withColumn("damping", F.explode(F.lit(_DAMPINGS)))
+        .select(*_TASK, "month_start", "damping", trend.alias("trend"))
     )

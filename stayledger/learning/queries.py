@@ -5,6 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.functions.columns import named
+from stayledger.functions.measures import if_active, is_active
+from stayledger.functions.numbers import money_mean
 from stayledger.learning import delisting, forecast, pricing, relisting, revenue, segments
 from stayledger.models import marts, silver
 from stayledger.models.derived import Derived, derive
@@ -58,6 +61,31 @@ def host_property_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return relisting.property_counts(latest, relisting.match_relistings(latest))
 
 
+def regional_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active listings and revenue per active listing of each holiday area for the next six months, with ranges."""
+    return forecast.forecast_areas(_area_months(_regional_latest(spark, source_dir)), months=6)
+
+
+def regional_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far off the holiday areas' forecast would have been over the last six months, beside assuming no change."""
+    return forecast.backtest(_area_months(_regional_latest(spark, source_dir)), months=6)
+
+
+def regional_relistings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vanished listing of the holiday areas that seems to have come back under a new id, with that id."""
+    return relisting.match_relistings(_regional_latest(spark, source_dir))
+
+
+def _regional_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver.listing_month_latest(derive(spark, source_dir).source("listings_regional"), up_to="accommodates")
+
+
+def _area_months(latest: DataFrame) -> DataFrame:
+    return latest.groupBy(*marts.AREA, "month_start").agg(
+        *named(active_listings=F.count_if(is_active()), avg_est_revenue_active=money_mean(if_active("est_revenue")))
+    )
+
+
 def _observed_area_mart(models: Derived) -> DataFrame:
     """Undated sightings are left out: in the month of the as-of date they would look like a collapse of the market."""
     observed = models.raw().where(F.col("scraped_date") <= models.as_of)

@@ -44,6 +44,7 @@ _VALIDITY = {"snapshot_ts": "date", "valid_from": "date", "valid_to": "date"}
 
 TABLE_COLUMNS = {
     "listings_raw": LISTING_COLUMNS | _PROVENANCE,
+    "listings_regional": LISTING_COLUMNS | _PROVENANCE,
     "census_g01_raw": {"lga_code": "string", "payload": "string"} | _PROVENANCE,
     "census_g02_raw": {"lga_code": "string", "payload": "string"} | _PROVENANCE,
     "lga_code_raw": {"lga_code": "string", "lga_name": "string"} | _PROVENANCE,

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -10,11 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from stayledger.catalog import QUERIES
+from stayledger.learning import forecast
 from stayledger.learning.revenue import least_squares
+from stayledger.session import small_frame
 from tests.comparison import assert_same_rows, defined
 from tests.markets import month, sighting, write_tables
 from tests.support import column, day
 
+AREA_MONTHS = "listing_neighbourhood string, month_start date, active_listings long, avg_est_revenue_active double"
+
 
 @pytest.fixture(scope="module")
 def sample(data_dir):
@@ -42,6 +46,20 @@ def test_prices_are_predicted_far_better_than_by_their_median(spark, sample):
     assert error < 0.55 * median_error
 
 
+def test_every_area_and_capacity_gets_its_price_in_a_market_of_many(run_on):
+    chance = random.Random(3)
+    levels = {f"Area {number}": math.exp(chance.gauss(4, 0.6)) for number in range(5_000)}
+    listings = [
+        sighting(listing, month(number), level * guests**0.5, listing_neighbourhood=area, accommodates=guests)
+        for listing, (area, level) in enumerate(levels.items())
+        for number, guests in ((12, 1), (13, chance.randrange(2, 20)), (14, chance.randrange(1, 60)))
+    ]
+    scored = run_on("nightly_price_model", listings).toPandas().astype({"price": float})
+    guesses = scored.predicted_price, scored.price.median()
+    error, flat_error = (np.log(guess / scored.price).abs() for guess in guesses)
+    assert error.mean() < 0.05 * flat_error.mean() and error.max() < 0.1
+
+
 def test_listings_that_leave_have_the_higher_risk(spark, sample):
     scored = QUERIES["delisting_risk_model"](spark, sample).toPandas()
     assert scored.risk.between(0, 1).all()
@@ -126,12 +144,13 @@ def test_approximate_quantiles_are_real_prices_of_nearly_the_right_rank(spark, s
 
 
 def test_host_sketches_are_close_for_months_and_years(spark, sample):
-    hosts = defaultdict(set)
+    hosts, row_counts = defaultdict(set), Counter()
     rows = defined("fact_listings_monthly", sample).filter("host_id IS NOT NULL")
     for area, start, host in rows.select("listing_neighbourhood, month_start, host_id").fetchall():
         hosts[area, start.year * 12 + start.month].add(host)
+        row_counts[area, start] += 1
     estimates = QUERIES["approx_distinct_hosts"](spark, sample).collect()
-    assert len(estimates) == len(hosts)
+    assert {(area, start): rows for area, start, rows, *_ in estimates} == row_counts
     for area, start, _, *estimated in estimates:
         year = [hosts[area, start.year * 12 + start.month - back] for back in range(12)]
         assert estimated == pytest.approx([len(year[0]), len(set().union(*year))], rel=0.03)
@@ -152,6 +171,39 @@ def test_the_forecast_does_little_harm_where_noise_hides_the_trend(spark, sample
     assert (forecast_error_ratios(spark, sample) < 1.2).all()
 
 
+def test_the_ranges_hold_four_outcomes_in_five_if_the_future_is_like_the_past(spark):
+    walks = np.exp(5 + np.random.default_rng(7).normal(0, 0.05, (200, 40)).cumsum(axis=1))
+    rows = [
+        (f"Area {area}", day(month(number, 1)), round(value), value)
+        for area, walk in enumerate(walks.tolist())
+        for number, value in enumerate(walk)
+    ]
+    held = column(forecast.backtest(small_frame(spark, rows, AREA_MONTHS)), "within_range")
+    assert held == pytest.approx([0.8] * 6, abs=0.1)
+
+
+def test_seasons_are_forecast_within_their_ranges(spark, data_dir):
+    errors = QUERIES["regional_forecast_backtest"](spark, str(data_dir / "sf0.1")).toPandas()
+    assert (errors.season_weight > 0).all() and errors.forecast_error.sum() < 0.7 * errors.no_change_error.sum()
+    assert errors.within_range.min() >= 0.8
+    ahead = QUERIES["regional_revenue_forecast"](spark, str(data_dir / "sf0.001")).toPandas()
+    assert sorted(set(ahead.month_start)) == [day(month(number, 1)) for number in range(18, 24)]
+    assert ahead.active_listings.between(ahead.active_listings_low - 1e-9, ahead.active_listings_high + 1e-9).all()
+
+
+def test_the_backtest_chooses_its_method_without_the_months_that_it_scores(spark):
+    def backtest(values):
+        rows = [("Alder", day(month(number, 1)), 10, value) for number, value in enumerate(values)]
+        errors = forecast.backtest(small_frame(spark, rows, AREA_MONTHS)).where("measure = 'avg_est_revenue_active'")
+        return {(row.damping, row.within_range) for row in errors.collect()}
+
+    slow_wave = [1000 * math.exp(math.sin(number / 3)) for number in range(12)]
+    zigzag = [1000.0, 1200.0] * 6
+    assert backtest([*slow_wave, 9e3, 1.0, 9e3]) == backtest([*slow_wave, 1e4, 1e5, 1e6]) == {(0.8, 0)}
+    assert backtest([*zigzag, 1e4, 1e5, 1e6]) == {(0, 0)}
+    assert backtest([*zigzag[:-1], 1100.0, 1100.0, 1100.0, 1100.0]) == {(0, 1)}
+
+
 def test_the_forecast_continues_steady_growth(run_on):
     growing = [sighting(listing, month(number), 100 * 1.05**number) for number in range(14) for listing in range(9)]
     gone = [sighting(99, month(0), listing_neighbourhood=None, has_availability=False), sighting(98, None)]
@@ -163,10 +215,64 @@ def test_the_forecast_continues_steady_growth(run_on):
         assert row.avg_est_revenue_active_low <= row.avg_est_revenue_active <= row.avg_est_revenue_active_high
 
 
-def test_relistings_need_the_same_host_and_place_soon_after_at_a_like_price(run_on):
-    def life(listing, host, months, price=100, **traits):
-        return [sighting(listing, month(number), price, host_id=host, **traits) for number in months]
+def life(listing, host, months, price=100, **traits):
+    return [sighting(listing, month(number), price, host_id=host, **traits) for number in months]
+
+
+def test_a_listing_that_loses_its_first_choice_takes_its_second(run_on):
+    prices = {1: [100, 100, 101, 102], 2: [100, 104, 101, 101], 3: [100, 130, 129, 131]}
+    listings = [
+        sighting(10 * host + place, month(place // 2), price, host_id=host)
+        for host in prices
+        for place, price in enumerate(prices[host])
+    ]
+    assert column(run_on("host_property_counts", listings), "properties") == [2, 2, 2]
+
+
+def test_no_two_listings_are_left_that_could_be_linked(run_on):
+    chance = random.Random(4)
+    units = [(chance.choice([1, 1, 2, 3]), chance.randrange(8), chance.randrange(50, 400, 7)) for _ in range(400)]
+    listings = [sighting(unit, month(seen), price, host_id=host) for unit, (host, seen, price) in enumerate(units)]
+    links = [tuple(link[:2]) for link in run_on("relisted_property_matching", listings).collect()]
+    possible = {
+        (old, new)
+        for old, (old_host, left, old_price) in enumerate(units)
+        for new, (new_host, came, new_price) in enumerate(units)
+        if old_host == new_host and 1 <= came - left <= 3 and abs(math.log(new_price / old_price)) <= 0.3
+    }
+    olds, news = map(set, zip(*links))
+    assert set(links) <= possible and len(olds) == len(news) == len(links)
+    assert all(old in olds or new in news for old, new in possible)
+
+
+def test_relistings_at_changed_prices_are_found_also_for_an_agency(run_on):
+    chance, listings, returned = random.Random(5), [], set()
+    for unit in range(1, 900):
+        host, price, gone = 0 if unit % 3 == 0 else unit, math.exp(chance.uniform(3.5, 6.5)), chance.randrange(1, 30)
+        traits = {"listing_neighbourhood": chance.choice("ABCDEF"), "accommodates": chance.randrange(1, 6)}
+        listings += life(unit, host, range(min(gone, 18)), price, **traits)
+        if gone < 15 and chance.random() < 0.7:
+            returned.add((unit, host))
+            price *= chance.uniform(0.9, 1.1)
+            listings += life(-unit, host, range(gone + chance.randrange(3), 18), price, **traits)
+
+    links = run_on("relisted_property_matching", listings).collect()
+    for of_agency in (True, False):
+        found = [link.new_listing_id == -link.old_listing_id for link in links if (link.host_id == 0) == of_agency]
+        assert sum(found) > 0.9 * max(len(found), sum((host == 0) == of_agency for _, host in returned))
 
+
+def test_regional_relistings_far_outnumber_coincidences(spark, run_on, sample):
+    """With capacities swapped at random between listings, whatever is still linked is a coincidence."""
+    rows = pq.read_table(f"{sample}/listings_regional.parquet").to_pylist()
+    capacities = {row["listing_id"]: row["accommodates"] for row in rows}
+    swapped = dict(zip(capacities, random.Random(6).sample(list(capacities.values()), len(capacities))))
+    scrambled = [row | {"accommodates": swapped[row["listing_id"]]} for row in rows]
+    by_chance = run_on("relisted_property_matching", scrambled)
+    assert QUERIES["regional_relistings"](spark, sample).count() > 3 * by_chance.count()
+
+
+def test_relistings_need_the_same_host_and_place_soon_after_at_a_like_price(run_on):
     back_twice = life(1, 1, [0, 1]) + life(2, 1, [3, 4], 105) + life(3, 1, [5], 105)
     twins = life(4, 2, [0]) + life(5, 2, [0]) + life(6, 2, [1]) + life(7, 2, [1])
     one_of_two = life(8, 3, [0]) + life(9, 3, [1], 110) + life(10, 3, [2], 99)
