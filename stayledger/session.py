@@ -17,11 +17,16 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The state of a stream grows with the market, so a cluster keeps it on disk and uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,6 +42,7 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
 }
 
 MAX_CONCURRENT_JOBS = 8

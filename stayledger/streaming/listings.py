@@ -1,15 +1,14 @@
 """Tables kept current from a stream of raw listing rows.
 
-No row is ever too late, so there are no watermarks. State that grows with the market lives in the output
-tables and not in the stream. Each function starts a query; see ``runner.start_batches`` for ``interval``.
+No row is ever too late, so there are no watermarks. A batch writes only its own rows or keys,
+never the whole market. Each function starts a query; see ``runner.start_batches`` for ``interval``.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from stayledger.functions.columns import named
 from stayledger.functions.measures import if_active, is_active
@@ -18,18 +17,15 @@ from stayledger.models import silver, star
 from stayledger.operators.latest import greatest_row
 from stayledger.session import materialize, run_concurrently, small_frame
 from stayledger.settings import AS_OF
-from stayledger.sources.table import Table
 from stayledger.sources.warehouse import Warehouse
 from stayledger.streaming.runner import start_batches
+from stayledger.streaming.upserts import read_upserted, start_upserts
 
 GOLD_FACT = "gold.streamed_fact"
 AREA_TOTALS = "gold.area_month_totals"
 CURRENT_LISTINGS = "silver.current_listings"
 SUPERHOST_HISTORY = "history.superhost_history"
 
-# A table that is updated by key is created with this many partitions. A batch rewrites those that it has keys for.
-KEY_BUCKETS = 8
-
 # Of a listing's rows, the greatest by these columns is its current state.
 _STATE_ORDER = (
     "last_seen",
@@ -82,70 +78,43 @@ def keep_area_totals(
     return start_batches(totals, table, lambda batch, _: table.overwrite(batch), interval, "complete")
 
 
-def keep_current_listings(
-    warehouse: Warehouse, arrivals: DataFrame, buckets: int = KEY_BUCKETS, interval: str | None = None
-) -> StreamingQuery:
+def keep_current_listings(warehouse: Warehouse, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Upsert each listing's latest state into ``CURRENT_LISTINGS``. An older scrape only lowers ``first_seen``."""
-    dated = arrivals.dropna(subset=["listing_id", "scraped_date"])
-    states = dated.select("listing_id", *named(first_seen="scraped_date", last_seen="scraped_date"), *_STATE_ORDER[1:])
-
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        newest = greatest_row(stored.unionByName(batch), ["listing_id"], _STATE_ORDER, first_seen=F.min("first_seen"))
-        return newest.select(*states.columns)
-
-    table = _bucketed_table(warehouse, CURRENT_LISTINGS, states.schema, "listing_id", buckets)
-    return start_batches(states, table, lambda batch, _: table.merge(batch, combine), interval)
+    dated = arrivals.dropna(subset=["listing_id", "scraped_date"]).withColumnRenamed("scraped_date", "last_seen")
+    newest = greatest_row(dated, ["listing_id"], _STATE_ORDER, first_seen=F.min("last_seen"))
+    states = newest.select("listing_id", "first_seen", *_STATE_ORDER)
+    return start_upserts(warehouse, CURRENT_LISTINGS, states, "listing_id", interval)
 
 
 def current_listings(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(CURRENT_LISTINGS).drop("loaded_at")
+    return read_upserted(warehouse, CURRENT_LISTINGS, "listing_id").drop("loaded_at")
 
 
-def keep_superhost_history(
-    warehouse: Warehouse, arrivals: DataFrame, buckets: int = KEY_BUCKETS, interval: str | None = None
-) -> StreamingQuery:
-    """Keep each host's runs of equal superhost status in ``SUPERHOST_HISTORY``.
+def keep_superhost_history(warehouse: Warehouse, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Upsert each host's ``runs`` of equal superhost status into ``SUPERHOST_HISTORY``.
 
-    A run stores the ``days`` on which it was seen, so a late row can split or join runs without the old rows.
+    The stream remembers on which days a host was seen, and on which as a superhost, so a late row can split or join
+    runs. The calendar bounds both sets.
     """
-    sightings = arrivals.select("host_id", F.col("scraped_date").alias("day"), "host_is_superhost").dropna()
-
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        hosts = batch.select("host_id").distinct()
-        affected = stored.join(hosts, "host_id", "left_semi")
-        known = affected.select("host_id", F.explode("days").alias("day"), "host_is_superhost")
-        return stored.join(hosts, "host_id", "left_anti").unionByName(_status_runs(known.unionByName(batch)))
-
-    schema = _status_runs(small_frame(warehouse.spark, [], sightings.schema)).schema
-    table = _bucketed_table(warehouse, SUPERHOST_HISTORY, schema, "host_id", buckets)
-    return start_batches(sightings, table, lambda batch, _: table.merge(batch, combine), interval)
+    day, status = F.col("scraped_date"), F.col("host_is_superhost")
+    days = named(days=F.sort_array(F.collect_set(day)), super_days=F.collect_set(F.when(status, day)))
+    hosts = arrivals.select("host_id", day, status).dropna().groupBy("host_id").agg(*days)
+    return start_upserts(warehouse, SUPERHOST_HISTORY, _status_runs(hosts), "host_id", interval)
 
 
 def superhost_history(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(SUPERHOST_HISTORY).drop("days")
-
-
-def _status_runs(sightings: DataFrame) -> DataFrame:
-    """Sightings are first reduced to one per host and day, so the calendar bounds the windows and lists."""
-    status = F.col("host_is_superhost")
-    by_day = Window.partitionBy("host_id").orderBy("day")
-    return (
-        sightings.groupBy("host_id", "day")
-        .agg(F.bool_or(status).alias("host_is_superhost"))
-        .withColumn("changes", ~status.eqNullSafe(F.lag(status).over(by_day)))
-        .withColumn("valid_from", F.max(F.when(F.col("changes"), F.col("day"))).over(by_day))
-        .groupBy("host_id", "valid_from", status)
-        .agg(*named(last_seen=F.max("day"), days=F.sort_array(F.collect_list("day"))))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("host_id").orderBy("valid_from")))
-        .select("host_id", "valid_from", "valid_to", "last_seen", status, "days")
-    )
+    return read_upserted(warehouse, SUPERHOST_HISTORY, "host_id").select("host_id", F.inline("runs"))
 
 
-def _bucketed_table(warehouse: Warehouse, name: str, schema: StructType, key: str, buckets: int) -> Table:
-    """A table keeps the number of buckets that it was created with.
+def _status_runs(hosts: DataFrame) -> DataFrame:
+    def status(index: Column) -> Column:
+        return F.array_contains("super_days", F.get("days", index))
 
-    The hash is the one that shuffles use, so a task's rows fall into few buckets and make few files.
-    """
-    table = warehouse.table(name)
-    table.create_if_absent(schema, buckets=buckets)
-    return warehouse.table(name, F.pmod(F.hash(key), table.version().progress["buckets"]))
+    def run(first: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("turns", number + 1), F.size("days"))
+        dates = named(valid_from=F.get("days", first), valid_to=F.get("days", end), last_seen=F.get("days", end - 1))
+        return F.struct(*dates, status(first).alias("host_is_superhost"))
+
+    indices = F.sequence(F.lit(0), F.size("days") - 1)
+    turns = F.filter(indices, lambda index: ~status(index).eqNullSafe(status(index - 1)))
+    return hosts.withColumn("turns", turns).select("host_id", F.transform("turns", run).alias("runs"))

@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from stayledger.settings import AS_OF
 from stayledger.sources.table import Table
 from stayledger.sources.warehouse import Warehouse
-from stayledger.streaming import listings
+from stayledger.streaming import listings, upserts
 from stayledger.streaming.runner import listing_arrivals
 from tests.comparison import assert_defined, assert_same_rows
-from tests.support import Stopped
+from tests.markets import month, sighting, write_tables
+from tests.support import Stopped, column
 
 
 @pytest.fixture
@@ -95,3 +96,24 @@ def test_late_rows_split_and_join_superhost_runs(stream, rows):
         for days, following in zip(runs, [*runs[1:], [None]]):
             expected.append((host, days[0], following[0], days[-1], status[days[0]]))
     assert_same_rows(listings.superhost_history(stream(listings.keep_superhost_history)).collect(), expected)
+
+
+@pytest.mark.parametrize(
+    ("start", "name", "read"),
+    [
+        (listings.keep_current_listings, listings.CURRENT_LISTINGS, listings.current_listings),
+        (listings.keep_superhost_history, listings.SUPERHOST_HISTORY, listings.superhost_history),
+    ],
+)
+def test_a_small_batch_writes_only_its_own_keys(spark, warehouse, tmp_path, monkeypatch, start, name, read):
+    monkeypatch.setattr(upserts, "BATCHES_PER_TIER", 3)
+    table, feed, written = warehouse.table(name), tmp_path / "feed", []
+    for number, size in enumerate([1000, 50, 20, 10]):
+        rows = [sighting(listing, month(number), host_is_superhost=True) for listing in range(size)]
+        write_tables(feed / str(number), listings_raw=rows)
+        before = table.current_folders()
+        start(warehouse, listing_arrivals(spark, str(feed))).awaitTermination()
+        written.append(table.read_folders(list(set(table.current_folders()) - set(before)), table.schema()).count())
+
+    assert written == [1000, 50, 1000, 10] and len(table.current_folders()) == 2
+    assert Counter(seen.month for seen in column(read(warehouse), "last_seen")) == {1: 950, 2: 30, 3: 10, 4: 10}
