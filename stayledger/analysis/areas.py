@@ -82,7 +82,8 @@ def rollup(latest: DataFrame) -> DataFrame:
     prices = by_price.groupingSets([[*keys, "price"] for keys in prefixes], *_ROLLUP_KEYS, "price").agg(
         level, *named(listing_months=F.sum("listing_months"), revenue=F.sum("revenue"))
     )
-    hosts = latest.rollup(*_ROLLUP_KEYS).agg(level, F.count_distinct("host_id").alias("hosts"))
+    by_host = latest.select(*_ROLLUP_KEYS, "host_id").distinct()
+    hosts = by_host.rollup(*_ROLLUP_KEYS).agg(level, F.count_distinct("host_id").alias("hosts"))
     # A listing has one row per month, so only the grand total has to look for distinct ones.
     all_listings = latest.agg(*named(level_name=F.lit("total"), listings=F.count_distinct("listing_id")))
 

@@ -11,6 +11,7 @@ from stayledger.functions.numbers import money_total, percentage, rounded_ratio,
 from stayledger.models import census
 from stayledger.operators.joins import lookup_join
 from stayledger.operators.series import fill_months
+from stayledger.session import materialize, small_frame
 from stayledger.settings import Period
 
 
@@ -59,12 +60,18 @@ def coverage(fact: DataFrame, codes: DataFrame, g02: DataFrame, period: Period)
 
 def rolling_coverage(latest: DataFrame, codes: DataFrame, g02: DataFrame) -> DataFrame:
     """The coverage of hosts with one listing in all areas together, for every full twelve-month window."""
-    months = latest.select("month_start").distinct()
-    window_ends = months.where(F.col("month_start") >= F.add_months(first_month_of(latest), MONTHS_PER_YEAR - 1))
+    host_months = latest.groupBy("host_id", "month_start").agg(
+        *named(lowest_id=F.min("listing_id"), highest_id=F.max("listing_id")),
+        *named(lga_name=F.max("listing_neighbourhood"), revenue=money_total("est_revenue")),
+    )
+    host_months = materialize(host_months, "host-months")
+    # The calendar bounds the months and the windows.
+    months = host_months.select("month_start").distinct()
+    months = small_frame(latest.sparkSession, months.collect(), months.schema)
+    window_ends = months.where(F.col("month_start") >= F.add_months(first_month_of(months), MONTHS_PER_YEAR - 1))
     mortgages = census.area_figures(codes, g02, monthly=census.MONTHLY_MORTGAGE).dropna()
     annual, covering = _annual("monthly"), F.count_if(F.col("revenue") >= _annual("monthly"))
-    # The calendar bounds the number of windows.
-    hosts = _single_listing_years(latest).join(F.broadcast(window_ends), "month_start")
+    hosts = _single_listing_years(host_months, last_month_of(months)).join(F.broadcast(window_ends), "month_start")
     return (
         lookup_join(hosts, mortgages, ["lga_name"], "inner")
         .groupBy(*named(last_month="month_start", lga_name="lga_name", annual_mortgage=annual.cast("double")))
@@ -75,18 +82,10 @@ def rolling_coverage(latest: DataFrame, codes: DataFrame, g02: DataFrame) -> Dat
     )
 
 
-def _single_listing_years(latest: DataFrame) -> DataFrame:
+def _single_listing_years(host_months: DataFrame, last_month: Column) -> DataFrame:
     """Area and revenue for each host and ``month_start`` that ends twelve months with just one listing."""
-    host_months = (
-        latest.where(F.col("host_id").isNotNull())
-        .groupBy("host_id", "month_start")
-        .agg(
-            *named(lowest_id=F.min("listing_id"), highest_id=F.max("listing_id")),
-            *named(lga_name=F.max("listing_neighbourhood"), revenue=money_total("est_revenue")),
-        )
-    )
-    last_window = F.least(F.add_months("month_start", MONTHS_PER_YEAR - 1), last_month_of(latest))
-    filled = fill_months(host_months, ["host_id"], until=last_window)
+    last_window = F.least(F.add_months("month_start", MONTHS_PER_YEAR - 1), last_month)
+    filled = fill_months(host_months.where(F.col("host_id").isNotNull()), ["host_id"], until=last_window)
 
     def in_year(aggregate: Callable[[Column], Column], column: str) -> Column:
         return aggregate(F.when(F.col("was_seen"), F.col(column))).over(trailing_year("host_id"))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.analysis import areas, demographics, hosts, lifecycle, mortgages, prices, sketches
+from stayledger.analysis import areas, comparables, demographics, hosts, lifecycle, mortgages, prices, sketches
 from stayledger.models import marts
 from stayledger.models.derived import derive
 from stayledger.settings import AS_OF, REPORT_PERIOD, Period
@@ -111,7 +111,7 @@ def host_revenue_flows(
 ) -> DataFrame:
     """Each area's revenue by the LGA in which the hosts live, which shows how much of it stays in the area."""
     models = derive(spark, source_dir, as_of)
-    return hosts.revenue_flows(models.fact(), models.suburbs(), period)
+    return hosts.revenue_flows(models.fact(period), models.suburbs(), period)
 
 
 def host_handover_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,6 +158,11 @@ def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return prices.outliers(derive(spark, source_dir).latest(up_to="room_type"))
 
 
+def comparable_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each active listing's monthly price, stays and revenue beside those of its five closest competitors."""
+    return comparables.benchmark(derive(spark, source_dir).latest(up_to="accommodates"))
+
+
 def like_for_like_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly price change per area, measured on the same listings."""
     return prices.like_for_like_change(derive(spark, source_dir).latest(up_to=_AREA))

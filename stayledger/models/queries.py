@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.functions.dates import loaded_before
-from stayledger.models import bronze, exact_marts, histories, marts, silver, star
+from stayledger.models import bronze, changes, exact_marts, histories, marts, silver, star
 from stayledger.models.derived import derive
 from stayledger.operators.snapshot import DuplicateKeys, compact_history
 from stayledger.operators.timeline import Fallback
@@ -54,6 +54,12 @@ def listing_month_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored("silver.listing_month_latest", derive(spark, source_dir).latest())
 
 
+def listing_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The listings that each monthly scrape inserts, updates and deletes, compared with the one before."""
+    feed = changes.change_feed(derive(spark, source_dir).latest(up_to="accommodates"))
+    return _stored("silver.listing_change_feed", star.gathered_by_month(feed))
+
+
 def dim_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct host profile with the last day on which it was seen."""
     return _stored("silver.dim_hosts", silver.dim_hosts(derive(spark, source_dir).clean()))

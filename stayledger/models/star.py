@@ -84,7 +84,12 @@ def versioned_fact(fact: DataFrame, timelines: Mapping[str, DataFrame]) -> DataF
     for key, timeline in timelines.items():
         linked = join_timeline(linked, timeline, NATURAL_KEYS[key], "month_start")
     row_key = surrogate_key("listing_id", "month_start").alias("listing_month_sk")
-    return linked.select(row_key, "month_start", *timelines, *_FACT_VALUES)
+    return gathered_by_month(linked).select(row_key, "month_start", *timelines, *_FACT_VALUES)
+
+
+def gathered_by_month(rows: DataFrame) -> DataFrame:
+    """Rows that were shuffled by another key, ready to be written by month: few files each, and large months split."""
+    return rows.hint("rebalance", "month_start")
 
 
 def surrogate_key_of(dim: DataFrame) -> str:

@@ -27,7 +27,9 @@ Folders = dict[str, list[str]]
 # A column of the table, an expression that readers don't see, or none. Its values are never null.
 Partitioning = Column | str | None
 
-_WHOLE_TABLE = ""
+# The name of the only partition of a table that isn't partitioned.
+WHOLE_TABLE = ""
+
 _DERIVED_PARTITION = "part"
 
 
@@ -67,6 +69,17 @@ class Table:
         with self._files.lines(self._version_file(number)) as lines:
             return Version(**json.loads(next(lines)))
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.version().schema)
+
+    def current_folders(self) -> list[str]:
+        return [folder for folders in self.version().folders.values() for folder in folders]
+
+    @staticmethod
+    def folder_of_row() -> Column:
+        """For rows that were just read, which of the ``current_folders`` each lies in."""
+        return F.regexp_extract("_metadata.file_path", r".*/data/(write=.*)/", 1)
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, which later changes to the table don't disturb."""
         state = self.version()
@@ -106,7 +119,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions into which ``rows`` fall."""
         if self.partition_by is None:
-            return [_WHOLE_TABLE]
+            return [WHOLE_TABLE]
         value = F.col(self.partition_by) if isinstance(self.partition_by, str) else self.partition_by
         return [name for (name,) in rows.select(value.cast("string")).distinct().collect()]
 
@@ -117,7 +130,7 @@ class Table:
         partition = self.partition_by
         if partition is None:
             rows.write.parquet(target)
-            return {_WHOLE_TABLE: [batch]}
+            return {WHOLE_TABLE: [batch]}
         if isinstance(partition, Column):
             rows, partition = rows.withColumn(_DERIVED_PARTITION, partition), _DERIVED_PARTITION
         rows.write.partitionBy(partition).parquet(target)
@@ -140,7 +153,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The paths of what was superseded or never committed, for a retention job to remove while nothing runs."""
         data = f"{self.path}/data"
-        used = {folder for folders in self.version().folders.values() for folder in folders}
+        used = set(self.current_folders())
         partly_used = {folder.partition("/")[0] for folder in used} - used
         stored = {entry.name for entry in self._files.entries(data)} - partly_used
         for batch in partly_used:

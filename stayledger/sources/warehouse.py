@@ -9,10 +9,15 @@ from stayledger.session import run_concurrently, scratch_folder, small_frame
 from stayledger.sources.files import Files
 from stayledger.sources.table import Partitioning, Table
 
-LAYERS = ("bronze", "silver", "history", "gold", "quality", "quarantine", "report")
+LAYERS = ("bronze", "silver", "history", "snapshots", "gold", "quality", "quarantine", "report")
 
 # The tables that are read a few months at a time.
-_PARTITIONED_BY_MONTH = ("silver.fact_listings_monthly", "gold.fact_listings_monthly_scd")
+_PARTITIONED_BY_MONTH = (
+    "silver.fact_listings_monthly",
+    "silver.latest_by_month",
+    "silver.listing_change_feed",
+    "gold.fact_listings_monthly_scd",
+)
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,10 @@ class Warehouse:
             partition_by = "month_start"
         return Table(self.spark, f"{self.root}/{name.replace('.', '/')}", partition_by)
 
+    def uri(self, name: str) -> str:
+        """Where a layer or a table lies, in the form that a catalog needs."""
+        return Files(self.spark, self.root).qualified(self.table(name).path)
+
     def table_names(self) -> list[str]:
         files = Files(self.spark, self.root)
         names = [f"{layer}.{entry.name}" for layer in LAYERS for entry in files.entries(f"{self.root}/{layer}")]
@@ -74,7 +83,7 @@ class Warehouse:
         return dict(zip(tables, run_concurrently(self.spark, lambda item: self.write(*item), tables.items())))
 
     def source(self, name: str) -> DataFrame:
-        return self._required_source(name).read()
+        return self.stored_source(name).read()
 
     def sources(self, *names: str) -> list[DataFrame]:
         return [self.source(name) for name in names]
@@ -85,7 +94,7 @@ class Warehouse:
 
     def source_edition(self, name: str) -> int:
         """A number that changes whenever the source table does."""
-        return self._required_source(name).edition()
+        return self.stored_source(name).edition()
 
     def source_table(self, name: str, partition_by: Partitioning = None) -> Table:
         """Where this warehouse writes a source table."""
@@ -99,7 +108,8 @@ class Warehouse:
         table.create_if_absent(table_schema(name))
         return table
 
-    def _required_source(self, name: str) -> Table | Extract:
+    def stored_source(self, name: str) -> Table | Extract:
+        """Where a source table is read from."""
         found = self._find_source(name)
         if not found:
             raise FileNotFoundError(f"there is no table {name} in {(self.base or self).root}")

@@ -1,6 +1,7 @@
 """What the SQL definitions don't state: the order of the report, parameters, and degenerate cases."""
 
 import math
+import random
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -13,7 +14,8 @@ from stayledger.plans.report import write_report
 from stayledger.session import small_frame
 from stayledger.settings import AS_OF, REPORT_PERIOD, Period
 from stayledger.sources.warehouse import Warehouse
-from tests.markets import sighting, write_tables
+from tests.comparison import assert_defined
+from tests.markets import month, sighting, write_tables
 from tests.support import column, configured, day, physical_plan
 
 REPORT_ORDER = {
@@ -78,3 +80,52 @@ def test_the_effects_of_the_revenue_bridge_add_up(spark, odd_market):
     for row in queries.area_revenue_bridge(spark, odd_market).collect():
         effects = row.exited + row.entered + row.price_effect + row.stays_effect
         assert row.previous_revenue + effects == pytest.approx(row.revenue, abs=1e-4)
+
+
+def test_revenue_flows_split_a_suburb_between_its_lgas(spark, tmp_path):
+    homes = {1: " quay", 2: "Pine", 3: "Far Away"}
+    listings = [sighting(listing, "2020-06-10", 10 * listing, host_neighbourhood=homes[listing]) for listing in homes]
+    suburbs = [("QUAY", "Alder"), ("PINE", "Alder"), ("PINE", "Elm"), ("Pine", "Elm")]
+    suburbs = [{"suburb_name": suburb, "lga_name": lga} for suburb, lga in suburbs]
+    market = write_tables(tmp_path, listings_raw=[*listings, sighting(1, "2021-06-10")], lga_suburb_raw=suburbs)
+    assert queries.host_revenue_flows(spark, market).orderBy("host_lga").collect() == [
+        ("ALDER", None, 600, 1 / 2, None),
+        ("ALDER", "ALDER", 400, 1 / 3, True),
+        ("ALDER", "ELM", 200, 1 / 6, False),
+    ]
+
+
+def test_a_cohort_is_followed_through_gaps_to_the_last_month(spark, tmp_path):
+    listings = [sighting(1, month(0)), sighting(2, month(0)), sighting(3, month(1))]
+    market = write_tables(tmp_path, listings_raw=[*listings, sighting(1, month(2), has_availability=False)])
+    cohorts = queries.listing_cohort_retention(spark, market).orderBy("cohort_month", "months_since").collect()
+    assert [(row.cohort_month.month, *row[1:]) for row in cohorts] == [
+        (1, 0, 2, 2, 2, 1, 1),
+        (1, 1, 2, 0, 0, 0, 0),
+        (1, 2, 2, 1, 0, 0.5, 0),
+        (2, 0, 1, 1, 1, 1, 1),
+        (2, 1, 1, 0, 0, 0, 0),
+    ]
+
+
+def test_comparables_are_found_past_any_number_of_the_hosts_own_listings(spark, tmp_path):
+    chance = random.Random(1)
+    agency = [sighting(listing, month(5), 100 + listing % 200, host_id=0) for listing in range(0, 1_600, 2)]
+    others = [
+        sighting(listing, month(5), chance.choice([90, 150, 150, chance.randrange(400)]), host_id=chance.randrange(9))
+        for listing in range(1, 160, 2)
+    ]
+    traits = {"room_type": "Room", "accommodates": 2}
+    market = write_tables(tmp_path, listings_raw=[listing | traits for listing in agency + others])
+    assert_defined(queries.comparable_listings(spark, market), "comparable_listings", market)
+
+
+def test_comparables_tie_by_id_and_may_be_fewer_than_five(spark, tmp_path):
+    offers = {1: (1, 100), 2: (1, 100), 3: (2, 110), 4: (3, 90), 5: (None, 100)}
+    listings = [
+        sighting(listing, month(5), price, host_id=host, room_type="Room", accommodates=2)
+        for listing, (host, price) in offers.items()
+    ]
+    rows = queries.comparable_listings(spark, write_tables(tmp_path, listings_raw=listings)).orderBy("listing_id")
+    first, *_, hostless = rows.collect()
+    assert (first[5:], hostless[5:]) == ((2, 3, 100, 20, 2000), (0, None, None, None, None))

@@ -117,3 +117,17 @@ def test_a_host_with_only_an_undated_version_is_a_fallback_and_not_unknown(spark
     models = derive(spark, write_tables(tmp_path, listings_raw=listings, host_history=[{"host_id": 1}]))
     (may,) = version_matches(models.fact(), [models.dim_host()]).collect()
     assert (may.in_force_rows, may.fallback_rows, may.unknown_key_rows) == (0, 1, 1)
+
+
+def test_the_change_feed_compares_each_scrape_with_the_one_before(spark, tmp_path):
+    listings = [sighting(1, "2020-01-10"), sighting(1, "2020-02-10"), sighting(1, "2020-05-10", None, host_id=7)]
+    listings += [sighting(2, "2020-01-10", 80), sighting(2, "2020-05-10", 90)]
+    feed = queries.listing_change_feed(spark, write_tables(tmp_path, listings_raw=listings))
+    changes = feed.selectExpr("listing_id", "month(month_start)", "change_type", "price", "changed_columns").collect()
+    assert sorted(changes) == [
+        (1, 1, "insert", 100, None),
+        (1, 5, "update", None, "host_id,price"),
+        (2, 1, "insert", 80, None),
+        (2, 2, "delete", 80, None),
+        (2, 5, "insert", 90, None),
+    ]
