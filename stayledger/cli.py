@@ -14,7 +14,7 @@ from stayledger.catalog import QUERIES
 from stayledger.ingest.listings import MONTHLY_LOAD, load_listings
 from stayledger.models.histories import backfill_host_history
 from stayledger.operators.snapshot import DuplicateKeys
-from stayledger.plans import build, incremental, initial_load, monthly, report, snapshots
+from stayledger.plans import build, incremental, initial_load, monthly, publish, report, snapshots
 from stayledger.quality.checks import RESULTS_TABLE, run_checks
 from stayledger.session import build_session, local_session
 from stayledger.settings import REPORT_PERIOD, Period
@@ -71,7 +71,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Run the monthly cycle: load, clean, test, snapshot and rebuild the star schema."""
+    """Run the monthly cycle: load, clean, test, snapshot, update the star schema and publish it."""
     monthly.refresh_warehouse(warehouse, args.drop_root, args.as_of)
     return warehouse.read(RESULTS_TABLE)
 
@@ -87,7 +87,7 @@ def _backfill_hosts(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _build(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Build all bronze, silver and gold models."""
+    """Bring all bronze, silver and gold models up to date, and publish them in Spark's catalog."""
     return build.build_warehouse(warehouse, args.as_of)
 
 
@@ -113,12 +113,13 @@ def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Run Spark SQL over the tables and marts, under names such as silver_dim_hosts."""
+    """Run Spark SQL over the tables and marts, under names such as silver.dim_hosts or quality_results."""
     names = warehouse.table_names()
     for name in names:
         publish_view(name, warehouse.read(name))
     if build.GOLD_FACT in names:
         build.publish_marts(warehouse)
+        publish.publish_warehouse(warehouse)
     return warehouse.spark.sql(args.statement)
 
 

@@ -10,11 +10,14 @@ from stayledger.models import silver, star
 from stayledger.settings import AS_OF, Period
 from stayledger.sources.warehouse import Warehouse
 
+LATEST = "silver.latest_by_month"
+
 
 class Derived:
     """Lazy DataFrames over a warehouse. Each source table is seen in the state in which it was first read."""
 
     def __init__(self, warehouse: Warehouse, as_of: date):
+        self._warehouse = warehouse
         self.source = cache(warehouse.source)
         self.as_of = as_of
 
@@ -44,7 +47,11 @@ class Derived:
         return silver.monthly_fact(self.clean(period))
 
     def latest(self, period: Period | None = None, up_to: str | None = None) -> DataFrame:
-        return silver.listing_month_latest(self.raw(period), up_to)
+        """One row per listing and month: the table that a build has stored, unless listings were loaded since."""
+        stored = self._warehouse.table(LATEST)
+        if stored.version().progress.get("raw") != self._warehouse.source_edition("listings_raw"):
+            return silver.listing_month_latest(self.raw(period), up_to)
+        return stored.read().where(period.contains("month_start")) if period else stored.read()
 
     def dim_host(self) -> DataFrame:
         return star.dim_host(self.source("host_history"))

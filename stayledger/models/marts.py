@@ -30,19 +30,21 @@ def weigh_by_host(fact: DataFrame, dim_host: DataFrame) -> DataFrame:
 
     A gold fact names its version in ``host_sk``. For a silver fact the version is chosen in the same join.
     """
-    counts = named(copies=F.count("*"), superhost_copies=F.count_if("host_is_superhost"))
-    # Most versions are a single row of an ordinary host. Leaving those out keeps the join's lookup small.
-    is_notable = (F.col("copies") > 1) | (F.col("superhost_copies") > 0)
     if "host_sk" in fact.columns:
-        weights = dim_host.groupBy("host_sk").agg(*counts).where(is_notable)
+        weights = dim_host.groupBy("host_sk").agg(*_copy_counts()).where(_is_notable())
         weighed = lookup_join(fact, weights, ["host_sk"], spread_by=["month_start"])
     else:
-        versions = dim_host.groupBy("host_id", "valid_from").agg(*counts, F.max("valid_to").alias("valid_to"))
-        timeline = oldest_first_timeline(versions, "host_id", ["copies", "superhost_copies"]).where(is_notable)
-        weighed = join_timeline(fact, measured(on_month_starts(timeline)), "host_id", "month_start")
+        weighed = join_timeline(fact, measured(host_weights(dim_host)), "host_id", "month_start")
     return weighed.fillna({"copies": 1, "superhost_copies": 0})
 
 
+def host_weights(dim_host: DataFrame) -> DataFrame:
+    """The spans of months in which a host's version has several ``copies`` or any ``superhost_copies``."""
+    versions = dim_host.groupBy("host_id", "valid_from").agg(*_copy_counts(), F.max("valid_to").alias("valid_to"))
+    timeline = oldest_first_timeline(versions, "host_id", ["copies", "superhost_copies"])
+    return on_month_starts(timeline.where(_is_notable()))
+
+
 def lgas_by_place(dim_location: DataFrame) -> DataFrame:
     """Each lower-cased host neighbourhood with its LGAs, and in ``copies`` the number of versions that name each."""
     located = dim_location.where(F.col("lga_name").isNotNull())
@@ -157,6 +159,15 @@ def _measures(
     )
 
 
+def _copy_counts() -> list[Column]:
+    return named(copies=F.count("*"), superhost_copies=F.count_if("host_is_superhost"))
+
+
+def _is_notable() -> Column:
+    """Most versions are a single row of an ordinary host. Leaving those out keeps a join's lookup small."""
+    return (F.col("copies") > 1) | (F.col("superhost_copies") > 0)
+
+
 def _active_copies() -> Column:
     return F.sum(F.when(is_active(), F.col("copies")).otherwise(0))
 

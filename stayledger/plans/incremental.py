@@ -1,7 +1,7 @@
 """A stored area mart that follows the raw table without being rebuilt.
 
-The fact records how far loading has been applied, and the mart records which of the fact's folders it has seen.
-Each does so in the commit that changes its rows, so a refresh that is repeated or restarted counts nothing twice.
+The fact and the mart each record what their months were made from, in the commit that changes their rows. So a refresh
+reads only new deliveries and the months that they touch, and one that is repeated or restarted counts nothing twice.
 """
 
 from datetime import date, datetime
@@ -9,25 +9,32 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.functions.dates import instant, loaded_before
+from stayledger.functions.dates import loaded_before
 from stayledger.models import marts, silver, star
 from stayledger.operators.joins import group_join, union_all
+from stayledger.plans import staleness
 from stayledger.sources.table import Table
 from stayledger.sources.warehouse import Warehouse
 
 FACT = "silver.incremental_fact"
+HOSTS = "gold.incremental_hosts"
 MART = "gold.incremental_area_mart"
 
 _MONTH = "month_start"
 
 
-def refresh_area_mart(warehouse: Warehouse, as_of: date, until: datetime | None = None) -> None:
-    """Apply the loads, or those before ``until``, that the stored fact and mart have not seen."""
-    raw = warehouse.source("listings_raw")
-    clean = silver.listings_clean(raw.where(loaded_before(until)) if until else raw, as_of, keep=["loaded_at"])
-    fact = warehouse.table(FACT, _MONTH)
-    _update_fact(fact, silver.monthly_fact(clean, keep=["loaded_at"]))
-    _update_mart(warehouse, fact)
+def refresh_area_mart(warehouse: Warehouse, as_of: date) -> None:
+    """Apply the loads, host snapshots and as-of month that the stored fact and mart have not seen."""
+    raw, fact, hosts = staleness.RawInventory(warehouse), warehouse.table(FACT, _MONTH), warehouse.table(HOSTS)
+
+    def fact_rows(months: list[str]) -> DataFrame:
+        clean = silver.listings_clean(raw.read(raw.sources_in(months, as_of)), as_of, keep=["loaded_at"])
+        return silver.monthly_fact(clean, keep=["loaded_at"]).where(staleness.in_months(months))
+
+    staleness.update_partitions(fact, raw.by_month(as_of), fact_rows)
+    versions = star.dim_host(warehouse.source("host_history")).drop("host_sk", "host_name", "host_since")
+    staleness.update_whole(hosts, warehouse.source_edition("host_history"), versions)
+    _update_mart(warehouse.table(MART, _MONTH), fact, hosts)
 
 
 def read_area_mart(warehouse: Warehouse, new_since: datetime) -> DataFrame:
@@ -37,39 +44,23 @@ def read_area_mart(warehouse: Warehouse, new_since: datetime) -> DataFrame:
     return group_join(warehouse.read(MART), new, keys, "left").fillna({"new_rows": 0})
 
 
-def _update_fact(table: Table, rows: DataFrame) -> None:
-    """Append the rows of new loads. Rebuild the months from which a redelivered file has taken rows away."""
-    progress = table.version().progress
-    is_old = F.col("loaded_at") <= instant(progress["loaded_through"]) if progress.get("row_count") else F.lit(False)
-    old_count, count, last_load = rows.agg(F.count_if(is_old), F.count("*"), F.max("loaded_at").cast("string")).first()
-    if old_count == count == progress.get("row_count"):
+def _update_mart(mart: Table, fact: Table, hosts: Table) -> None:
+    """Measure the months whose rows or weights changed. Later months are rewritten only if a percent change moves."""
+    inputs, before = fact.version().progress["inputs"], mart.version().progress
+    seen, progress = before.get("inputs", {}), {"inputs": inputs, "hosts": hosts.current_folders()}
+    if progress == before:
         return
-    rebuilt = []
-    if old_count != progress.get("row_count", 0):
-        sides = [side.withColumn("sign", F.lit(sign)) for side, sign in ((table.read(), -1), (rows.where(is_old), 1))]
-        balances = union_all(sides).groupBy(_MONTH).agg(F.sum("sign").alias("balance"))
-        rebuilt = table.partitions_of(balances.where(F.col("balance") != 0))
-    missing = ~is_old | F.col(_MONTH).isin([date.fromisoformat(month) for month in rebuilt])
-    table.append(rows.where(missing), replacing=rebuilt, loaded_through=last_load, row_count=count)
-
-
-def _update_mart(warehouse: Warehouse, fact: Table) -> None:
-    """Measure the months whose fact rows changed. Later months are rewritten only if a percent change moves."""
-    mart = warehouse.table(MART, _MONTH)
-    # A new host history can change the weight of any row, so it makes every month stale.
-    host_edition = warehouse.source_edition("host_history")
-    inputs = {month: [host_edition, *folders] for month, folders in fact.version().folders.items()}
-    seen = mart.version().progress.get("inputs", {})
     stale = [month for month in inputs | seen if inputs.get(month) != seen.get(month)]
-    if mart.exists() and not stale:
-        return
+    if same_rows := seen.keys() - stale:
+        rows = fact.read(same_rows)
+        stale += staleness.months_with_other_versions(rows, "host_id", hosts, before["hosts"], marts.host_weights)
 
-    measured = marts.area_measures(fact.read(stale), star.dim_host(warehouse.source("host_history")))
+    measured = marts.area_measures(fact.read(stale), hosts.read())
     if not mart.exists():
-        mart.overwrite(marts.with_changes(measured, marts.AREA), inputs=inputs)
+        mart.overwrite(marts.with_changes(measured, marts.AREA), **progress)
         return
     changes = F.struct("pct_change_active", "pct_change_inactive")
     untouched = mart.read(seen.keys() - stale).withColumn("stored_changes", changes)
     differs = F.bool_or(~changes.eqNullSafe(F.col("stored_changes"))).over(Window.partitionBy(_MONTH))
     rows = marts.with_changes(union_all([measured, untouched]), marts.AREA).withColumn("differs", differs)
-    mart.overwrite_partitions(rows.where("differs").drop("differs", "stored_changes"), dropping=stale, inputs=inputs)
+    mart.overwrite_partitions(rows.where("differs").drop("differs", "stored_changes"), dropping=stale, **progress)

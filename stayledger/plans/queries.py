@@ -1,10 +1,14 @@
 """Each job run once on the source tables in ``source_dir``, writing to a new warehouse in scratch space."""
 
+from collections.abc import Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayledger.plans import build, incremental, report, snapshots
+from stayledger.functions.dates import loaded_before
+from stayledger.plans import build, incremental, publish, report, snapshots
+from stayledger.session import small_frame
 from stayledger.settings import AS_OF, REPORT_PERIOD, Period
 from stayledger.sources.warehouse import Warehouse
 
@@ -31,6 +35,29 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """The area mart as stored from the loads before ``split_at``, and then brought up to date with the later ones."""
     warehouse = Warehouse.sandbox(spark, source_dir)
-    incremental.refresh_area_mart(warehouse, as_of, until=split_at)
-    incremental.refresh_area_mart(warehouse, as_of)
+    for _ in _replay_loads(warehouse, split_at):
+        incremental.refresh_area_mart(warehouse, as_of)
     return incremental.read_area_mart(warehouse, new_since=split_at)
+
+
+def warehouse_catalog(
+    spark: SparkSession, source_dir: str, split_at: datetime = datetime(2021, 6, 1), as_of: date = AS_OF
+) -> DataFrame:
+    """What a new session finds under each published name, before and after the loads since ``split_at``."""
+    warehouse, counts = Warehouse.sandbox(spark, source_dir), []
+    for _ in _replay_loads(warehouse, split_at):
+        build.build_tables(warehouse, as_of)
+        with publish.PUBLISHING:
+            publish.publish_warehouse(warehouse)
+            counts.append(publish.published_counts(spark.newSession()))
+    first, current = counts
+    schema = "schema_name string, table_name string, table_type string, first_rows bigint, current_rows bigint"
+    return small_frame(spark, [(*name, first[name], rows) for name, rows in current.items()], schema)
+
+
+def _replay_loads(sandbox: Warehouse, split_at: datetime) -> Iterator[None]:
+    """Take the raw table back to the loads before ``split_at`` and pause; then add the later ones and pause again."""
+    raw, table = sandbox.source("listings_raw"), sandbox.source_table("listings_raw", F.md5("source_file"))
+    for batch in (loaded_before(split_at), ~loaded_before(split_at)):
+        table.append(raw.where(batch))
+        yield

@@ -60,12 +60,12 @@ class TestIncrementalMart:
         incremental.refresh_area_mart(warehouse, AS_OF)
         return load
 
-    def refreshed_months(self, warehouse):
+    def refreshed_months(self, warehouse, as_of=AS_OF):
         """Refresh, check the mart against a full build, and name the months that were rewritten."""
         mart = warehouse.table(incremental.MART)
         before = mart.version().folders
-        incremental.refresh_area_mart(warehouse, AS_OF)
-        rebuilt = queries.mart_listing_neighbourhood(warehouse.spark, warehouse.root)
+        incremental.refresh_area_mart(warehouse, as_of)
+        rebuilt = queries.mart_listing_neighbourhood(warehouse.spark, warehouse.root, as_of)
         assert_same_rows(mart.read().collect(), rebuilt.collect())
         after = mart.version().folders
         return sorted(day(name).month for name in after if after[name] != before.get(name))
@@ -83,6 +83,22 @@ class TestIncrementalMart:
         load([*self.FIRST[:4], self.FIRST[6], sighting(3, month(4), loaded_at=self.LATER)])
         assert self.refreshed_months(warehouse) == [4, 5]
 
+    def test_undated_rows_follow_the_as_of_date(self, warehouse, load):
+        load([*self.FIRST, sighting(3, None)])
+        assert self.refreshed_months(warehouse, day("2021-09-30")) == [9]
+        assert self.refreshed_months(warehouse, day("2021-10-01")) == [10]
+
+    def test_a_snapshot_rewrites_only_the_months_whose_weights_it_changes(self, spark, warehouse, load, tmp_path):
+        march = day(month(2, 1))
+        versions = [
+            {"host_id": 1, "host_is_superhost": False, "valid_from": day(month(0, 1)), "valid_to": march},
+            {"host_id": 1, "host_is_superhost": True, "valid_from": march},
+            {"host_id": 9, "host_is_superhost": True, "valid_from": march},
+        ]
+        history = Warehouse(spark, write_tables(tmp_path / "snapshot", host_history=versions)).source("host_history")
+        warehouse.source_table("host_history").overwrite(history)
+        assert self.refreshed_months(warehouse) == [3, 4]
+
 
 def test_from_dropped_files_to_answers_on_the_command_line(spark, tmp_path, capsys):
     root, warehouse = tmp_path / "drop", str(tmp_path / "warehouse")
