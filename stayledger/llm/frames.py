@@ -52,6 +52,11 @@ def broadcast(model: object) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(WithCode())
 
 
+def document_identity() -> dict[str, Column]:
+    """What results are joined back on. Rows that share an id but not their text differ in their variant."""
+    return {"doc_id": F.col("doc_id").cast("bigint"), "variant": F.hash("text")}
+
+
 def valid_text(text: Column | str) -> Column:
     """The text as valid UTF-8; empty if it is null."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

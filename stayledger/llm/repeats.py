@@ -2,14 +2,14 @@
 
 A method of comparison (``RepeatFinder``) marks *anchors* in the texts, such that equal windows share an anchor.
 
-1. The anchors of the whole corpus are tallied. Only those that several documents hold go on.
+1. The anchors of the whole corpus are tallied. Only those that several different texts hold go on.
 2. Each gives an *excerpt*: the text that its windows span. Excerpts are shuffled by anchor, so equal windows meet
-   in one task, where the method compares the text itself. Hashes route; they never decide a match.
+   in one task, where the method compares the text itself.
 3. The spans that were found are joined to their documents.
 
-Two things keep frequent text from piling up in a task. Of equal excerpts in a batch only the earliest document's
-travels, as the others are repeats from end to end. And an anchor that very many documents hold, each with other text
-around it, gives an excerpt for each of its windows, which goes by a hash of that window.
+Frequent text never piles up in a task. Of equal texts (by a 128-bit digest), and of equal excerpts in a batch, only the
+earliest document's goes on, as the others are repeats from end to end. And an anchor that very many documents hold,
+each with other text around it, gives an excerpt for each of its windows, which goes by a hash of that window.
 """
 
 from abc import ABC, abstractmethod
@@ -19,17 +19,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stayledger.functions.columns import named
 from stayledger.llm import arrays, shared_keys
-from stayledger.llm.frames import BATCH_BYTES, stored, with_matches
+from stayledger.llm.frames import BATCH_BYTES, document_identity, stored, with_matches
 from stayledger.llm.words import hash_slices
+from stayledger.operators.joins import lookup_join
 
-# Rows that share an id but not their text are told apart by a hash of the text, their variant.
 _DOCUMENT = {"doc_id": pa.int64(), "variant": pa.int32()}
-_HITS = pa.schema(_DOCUMENT | {"hits": pa.list_(pa.int32()), "hot": pa.list_(pa.bool_())})
+_HITS = pa.schema(_DOCUMENT | {"digest": pa.binary(), "hits": pa.list_(pa.int32()), "holders": pa.list_(pa.int32())})
 _EXCERPTS = pa.schema(
     _DOCUMENT | {"starts": pa.list_(pa.int32()), "length": pa.int32(), "anchor": pa.int32(), "excerpt": pa.binary()}
 )
@@ -41,6 +43,8 @@ _TEXT_PER_HOLDER, _FEWEST_HOT_HOLDERS = 512, 100
 # Excerpts overlap, and may take some tens of times the room of the text that they are cut from.
 _TEXT_PER_CUT = BATCH_BYTES // 4
 
+_BEYOND_ANY_TEXT = 2**31 - 1
+
 
 class Excerpts(NamedTuple):
     """Pieces of a batch's texts. Starts and lengths count words or bytes, whichever the windows are made of."""
@@ -60,7 +64,10 @@ class RepeatFinder(ABC):
 
     @abstractmethod
     def anchors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bounds and hashes of the anchors, and which only probe: those count where an anchor that doesn't is equal."""
+        """The bounds and hashes of the anchors of the texts that have a window, and which of them are mere probes.
+
+        Equal anchors are hits only if one of them is more than a probe.
+        """
 
     @abstractmethod
     def excerpts(self, texts: pa.Array, rows: np.ndarray, hits: np.ndarray) -> Excerpts:
@@ -82,21 +89,24 @@ def with_repeats(
 
     ``hot_holders`` is the number of holders beyond which an anchor is hot. No result depends on it.
     """
-    identity = {"doc_id": F.col("doc_id").cast("bigint"), "variant": F.hash("text")}
-    texts = documents.select(*(value.alias(name) for name, value in identity.items()), "text").dropna()
+    identity = document_identity()
+    texts = documents.select(*named(**identity), "text").dropna()
     size = shared_keys.text_bytes(texts)
     buckets = shared_keys.bucket_count(texts, size)
     hot_holders = hot_holders or max(size // buckets // _TEXT_PER_HOLDER, _FEWEST_HOT_HOLDERS)
 
-    hits = shared_keys.tally_keys(texts, partial(_anchors, finder), partial(_hits, hot_holders), _HITS, buckets)
-    with_hits = texts.join(stored(hits, "hits"), list(identity))
-    excerpts = stored(with_hits.mapInArrow(partial(_cut, finder), from_arrow_schema(_EXCERPTS)), "excerpts")
+    hits = stored(shared_keys.tally_keys(texts, partial(_anchors, finder), _hits, _HITS, buckets), "hits")
+    copies = stored(_copies(hits), "copies")
+    originals = hits.repartition(*identity).dropDuplicates(list(identity)).join(copies.where("is_first"), list(identity))
+    cut = partial(_cut, finder, hot_holders)
+    excerpts = stored(texts.join(originals, list(identity)).mapInArrow(cut, from_arrow_schema(_EXCERPTS)), "excerpts")
 
     settled = excerpts.where(F.col("excerpt").isNull()).withColumn("start", F.explode("starts"))
     settled = settled.select(*identity, "start", (F.col("start") + F.col("length")).alias("end"))
-    by_anchor = excerpts.where(F.col("excerpt").isNotNull()).repartition("anchor")
+    by_anchor = excerpts.where(F.col("excerpt").isNotNull()).repartition(shared_keys.task_count(2 * buckets), "anchor")
     found = by_anchor.sortWithinPartitions("anchor", "doc_id").mapInArrow(finder.compare, from_arrow_schema(_SPANS))
-    spans = found.union(settled).repartition(*identity).groupBy(*identity)
+    whole = copies.where(~F.col("is_first")).select(*identity, F.lit(0), F.lit(_BEYOND_ANY_TEXT))
+    spans = found.union(settled).union(whole).repartition(*identity).groupBy(*identity)
     spans = stored(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     return with_matches(documents, spans, identity, lambda match: fields(match["spans"]))
 
@@ -109,30 +119,40 @@ def found_spans(excerpts: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray,
     return pa.record_batch([*documents.columns, places + starts[span], places + ends[span]], schema=_SPANS)
 
 
-def read_spans(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bounds, starts and ends of each document's maximal repeats."""
+def read_spans(spans: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bounds, starts and ends of each document's maximal repeats, given the documents' ``sizes``."""
     starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
     rows, starts, ends = arrays.merge_spans(arrays.rows_of(arrays.list_bounds(spans)), starts, ends)
-    return np.searchsorted(rows, np.arange(len(spans) + 1)), starts, ends
+    return np.searchsorted(rows, np.arange(len(spans) + 1)), starts, np.minimum(ends, sizes[rows])
 
 
 def _anchors(finder: RepeatFinder, batch: pa.RecordBatch) -> shared_keys.Keys:
-    return shared_keys.Keys(batch.select(list(_DOCUMENT)), *finder.anchors(batch["text"]))
+    digests = [xxhash.xxh3_128_digest(text.as_buffer()) for text in batch["text"]]
+    return shared_keys.Keys(batch.drop_columns("text").append_column("digest", digests), *finder.anchors(batch["text"]))
 
 
-def _hits(hot_holders: int, tally: shared_keys.Tally) -> pa.RecordBatch:
+def _hits(tally: shared_keys.Tally) -> pa.RecordBatch:
     slots = np.flatnonzero((tally.holders > 1) & (tally.lowest == 0))
     bounds = np.searchsorted(slots, tally.bounds)
     hits = arrays.to_lists(slots - np.repeat(tally.bounds[:-1], np.diff(bounds)), bounds)
-    hot = arrays.to_lists(tally.holders[slots] > hot_holders, bounds)
-    return pa.record_batch([*tally.documents.columns, hits, hot], _HITS.names).filter(np.diff(bounds) > 0)
+    holders = arrays.to_lists(tally.holders[slots], bounds)
+    return pa.record_batch([*tally.documents.columns, hits, holders], _HITS.names).filter(np.diff(bounds) > 0)
+
+
+def _copies(hits: DataFrame) -> DataFrame:
+    """For each document with hits, how many ``copies`` there are of its text, and whether it ``is_first`` among them."""
+    groups = hits.groupBy("digest").agg(*named(first=F.min("doc_id"), copies=F.count("*")))
+    members = lookup_join(hits.select(*_DOCUMENT, "digest").distinct(), groups, ["digest"], spread_by=["doc_id"])
+    return members.select(*_DOCUMENT, "copies", (F.col("doc_id") == F.col("first")).alias("is_first"))
 
 
-def _cut(finder: RepeatFinder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(finder: RepeatFinder, hot_holders: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (batch[part] for batch in batches for part in arrays.portions(batch["text"], _TEXT_PER_CUT)):
         batch = batch.sort_by("doc_id")
         hits, bounds = arrays.flat_values(batch["hits"])
-        rows, (hot, _) = arrays.rows_of(bounds), arrays.flat_values(batch["hot"])
+        rows, (holders, _) = arrays.rows_of(bounds), arrays.flat_values(batch["holders"])
+        in_other_texts = holders > np.minimum(batch["copies"], shared_keys.MOST_HOLDERS - 1)[rows]
+        rows, hits, hot = rows[in_other_texts], hits[in_other_texts], holders[in_other_texts] > hot_holders
         doc_ids = batch["doc_id"].to_numpy()
 
         earliest, later = _by_age(finder.excerpts(batch["text"], rows[~hot], hits[~hot]), doc_ids)

@@ -36,7 +36,8 @@ _PACKED = {"keys": np.uint32, "slots": np.uint32, "holders": np.uint32, "lowest"
 # A batch also sends itself a receipt, with what it needs to read the answers.
 _MESSAGE = pa.schema({"bucket": pa.int32(), "batch": pa.int64(), "receipt": pa.binary()} | dict.fromkeys(_PACKED, "binary"))
 
-_MOST_HOLDERS = np.iinfo(np.int32).max
+# Counts stop here.
+MOST_HOLDERS = np.iinfo(np.int32).max
 
 
 class Keys(NamedTuple):
@@ -66,6 +67,10 @@ def bucket_count(documents: DataFrame, size: int) -> int:
     return max(shuffle_partitions(documents), math.ceil(size / _TEXT_PER_BUCKET))
 
 
+def task_count(buckets: int) -> int:
+    return min(buckets, _MOST_TASKS)
+
+
 def tally_keys(
     documents: DataFrame,
     keys_of: Callable[[pa.RecordBatch], Keys],
@@ -87,7 +92,7 @@ def tally_keys(
     message = from_arrow_schema(_MESSAGE)
     # In a fixed order a retried task forms the same batches, so its receipts fit the answers to its first attempt.
     questions = documents.sortWithinPartitions("doc_id", "text").mapInArrow(ask, message)
-    by_bucket = questions.repartitionById(min(buckets, _MOST_TASKS), "bucket").groupBy("bucket")
+    by_bucket = questions.repartitionById(task_count(buckets), "bucket").groupBy("bucket")
     answers = by_bucket.applyInArrow(_answers, message)
     return answers.groupBy("batch").applyInArrow(conclude, from_arrow_schema(schema))
 
@@ -127,7 +132,7 @@ def _answers(questions: pa.Table) -> pa.Table:
     met = ~(is_first & np.roll(is_first, -1))
     order, firsts = order[met], np.flatnonzero(is_first[met])
     sizes = np.diff(np.append(firsts, len(order)))
-    holders[order] = np.repeat(np.minimum(np.add.reduceat(holders[order], firsts), _MOST_HOLDERS), sizes)
+    holders[order] = np.repeat(np.minimum(np.add.reduceat(holders[order], firsts), MOST_HOLDERS), sizes)
     lowest[order] = np.repeat(np.minimum.reduceat(lowest[order], firsts), sizes)
 
     shared = np.flatnonzero(holders > 1)

@@ -50,13 +50,14 @@ class BlockAnchors(RepeatFinder):
         self.width = window + self.reach
 
     def anchors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes, bounds = Words(texts).shingles(self.block)
-        return bounds, hashes, arrays.ranges(0, np.diff(bounds)) % self.block != 0
+        words = Words(texts)
+        hashes, bounds = words.shingles(self.block)
+        counts = np.diff(bounds) * (words.counts >= self.window)
+        is_probe = arrays.ranges(0, counts) % self.block != 0
+        return arrays.bounds_of(counts), hashes[arrays.ranges(bounds[:-1], counts)], is_probe
 
     def excerpts(self, texts: pa.Array, rows: np.ndarray, hits: np.ndarray) -> Excerpts:
         words = Words(texts)
-        long_enough = words.counts[rows] >= self.window
-        rows, hits = rows[long_enough], hits[long_enough]
         places = hits[:, None] + np.arange(-self.reach, self.window)
         present = (places >= 0) & (places < words.counts[rows, None])
         fields = words.take(np.where(present, places + words.bounds[rows, None], -1).ravel())
@@ -121,7 +122,7 @@ def _agreeing(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     words = Words(texts)
-    bounds, starts, ends = read_spans(spans)
+    bounds, starts, ends = read_spans(spans, words.counts)
     rows = arrays.rows_of(bounds)
     word_starts = np.append(words.starts, len(words.data))
     cut_from = word_starts[words.bounds[rows] + starts]

@@ -42,7 +42,7 @@ def remove_repeated_bytes(
     A null text counts as empty. Rows with one doc_id aren't earlier than each other, so repeated rows get the same
     result. A row without doc_id neither loses bytes nor makes others lose any.
 
-    There is a shard for each shuffle partition. Its queues and arrays spill beyond ``memory_items`` items each.
+    A shard may be of any size: its queues and arrays go to disk beyond ``memory_items`` items each.
     """
     if length < 1:
         raise ValueError("a string has at least one byte")
@@ -176,7 +176,7 @@ def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     data, text_bounds = arrays.flat_bytes(texts)
-    bounds, starts, ends = read_spans(spans)
+    bounds, starts, ends = read_spans(spans, np.diff(text_bounds))
     offsets = text_bounds[arrays.rows_of(bounds)]
     kept = data[~arrays.covered(len(data), offsets + starts, offsets + ends)]
     return arrays.to_structs(
