@@ -101,12 +101,8 @@ def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
 
 def task_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     """``vocabulary.encode`` for use in tasks, to which the vocabulary is broadcast."""
-    shared = broadcast(vocabulary)
-
-    def encoded(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
-
-    return WordCache(encoded) if vocabulary.pattern == SPLIT_PATTERN else encoded
+    shared = broadcast(WordCache(vocabulary.encode) if vocabulary.pattern == SPLIT_PATTERN else vocabulary.encode)
+    return lambda texts: shared.value(texts)
 
 
 def spell(tokens: pa.Array, lists: pa.Array) -> pa.Array:

@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Encoding, Tokenizer, pre_tokenizers
 
 from stayledger.llm import arrays
-from stayledger.llm.frames import BATCH_BYTES, bound_batches, shuffle_partitions, stored, valid_text, with_rank
-from stayledger.llm.word_cache import WordCache
+from stayledger.llm.frames import BATCH_BYTES, bound_batches, broadcast, shuffle_partitions, stored, valid_text, with_rank
+from stayledger.llm.word_cache import CUT_BEFORE, WordCache
 from stayledger.session import small_frame
 
 # The pieces of one length are numbered in lanes of about this many, or fewer if that leaves tasks idle.
@@ -56,12 +56,11 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
-    shared = documents.sparkSession.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_file)))
+    encoder = broadcast(_encoder(Tokenizer.from_file(str(tokenizer_file)), read_special_tokens))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(shared.value, read_special_tokens)
         for batch in (batch[part] for batch in batches for part in arrays.portions(batch["text"], 2 * BATCH_BYTES)):
-            ids, bounds = arrays.flat_values(encode(batch["text"]))
+            ids, bounds = arrays.flat_values(encoder.value(batch["text"]))
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // capacity)
             rows, piece = arrays.rows_of(arrays.bounds_of(counts)), arrays.ranges(0, counts)
@@ -148,17 +147,20 @@ def _encoder(tokenizer: Tokenizer, read_special_tokens: bool):
     """A function from texts to lists of ids. A plain byte-level tokenizer is asked for each distinct word only once."""
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    tokenizer.encode_special_tokens = not read_special_tokens
+
+    def encode(text: str | list[str]) -> Encoding:
+        # This setting doesn't travel with the tokenizer.
+        tokenizer.encode_special_tokens = not read_special_tokens
+        return tokenizer.encode(text, is_pretokenized=isinstance(text, list), add_special_tokens=False)
 
     def by_text(texts: pa.Array) -> pa.Array:
-        encodings = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-        return pa.array(encodings, pa.list_(pa.int32()), size=len(texts))
+        return pa.array((encode(text).ids for text in texts.to_pylist()), pa.list_(pa.int32()), size=len(texts))
 
     def by_word(words: pa.Array) -> pa.Array:
         ids, counts = [], []
         for start in range(0, len(words), _WORDS_AT_ONCE):
             some = words[start : start + _WORDS_AT_ONCE].to_pylist()
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = encode(some)
             ids += encoding.ids
             counts += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
         return arrays.to_lists(np.array(ids, np.int32), arrays.bounds_of(counts))
@@ -173,5 +175,5 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or set(CUT_BEFORE) & set(token.content) for token in added)
     )

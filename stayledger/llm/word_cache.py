@@ -4,41 +4,63 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stayledger.llm.arrays import distinct, flat_bytes, list_bounds, to_binaries, to_lists
+from stayledger.llm.words import hash_slices
+
+# A text is cut before these: before the white space wherever it follows something visible, else only after a letter.
+CUT_BEFORE = " \n.,"
+
+_SLOT_BITS = 22
 
 
 class WordCache:
     """Stands in for ``encode``, a byte-level tokenizer whose pre-tokens take the space before a word with them.
 
-    No pre-token of such a tokenizer runs from a visible character into a space. Texts are cut only at such places,
-    so the ids are just those of the whole text. The first ``capacity`` words that turn up, and with them the
-    frequent ones, are remembered from batch to batch, as far as they fit in ``capacity_bytes``.
+    No pre-token of such a tokenizer runs from a visible character into white space, or from a letter into punctuation.
+    Texts are cut only at such places, so the ids are just those of the whole text. The words that turn up first, and
+    with them the frequent ones, are remembered until they take ``capacity`` bytes. A cache that is broadcast lasts
+    from task to task.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 400_000, capacity_bytes: int = 8 << 20):
-        self._encode = encode
-        self._capacity, self._capacity_bytes = capacity, capacity_bytes
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 40 << 20):
+        self._encode, self._capacity = encode, capacity
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._entry_of_slot = None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
         cuts = _cuts(data, bounds)
-        known = len(self._words)
-        words, places = distinct(pa.concat_arrays([self._words, to_binaries(data, cuts)]))
-        ids = pa.concat_arrays([self._ids, self._encode(words[known:].cast(pa.string()))])
-        kept = min(self._capacity, np.searchsorted(flat_bytes(words)[1], self._capacity_bytes, "right") - 1)
-        self._words, self._ids = words[:kept], ids[:kept]
-        by_word = ids.take(places[known:])
+        words, places = distinct(to_binaries(data, cuts))
+        by_word = self._ids_of(words).take(places)
         return to_lists(by_word.flatten(), list_bounds(by_word)[np.searchsorted(cuts, bounds)])
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if self._entry_of_slot is None:
+            self._entry_of_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        data, bounds = flat_bytes(words)
+        slots = hash_slices(data, bounds[:-1], np.diff(bounds)) >> 64 - _SLOT_BITS
+        entries = self._entry_of_slot[slots]
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+        new_words, new_slots = words.filter(is_new), slots[is_new]
+        new_ids = self._encode(new_words.cast(pa.string()))
+        ids = pa.concat_arrays([self._ids.take(entries), new_ids])
+
+        if self._words.nbytes + self._ids.nbytes + new_words.nbytes + new_ids.nbytes <= self._capacity:
+            free = np.flatnonzero(self._entry_of_slot[new_slots] == 0)
+            self._entry_of_slot[new_slots[free]] = len(self._words) + free
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+        return ids.take(np.where(is_new, len(words) + np.cumsum(is_new) - 1, np.arange(len(words))))
+
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    lead, last, this = data[:-2], data[1:-1], data[2:]
+    # The two bytes of the characters from U+00C0 to U+07FF start with 0xC3 to 0xDF. None of them is white space.
+    after_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    space, line_feed, stop, comma = (this == ord(character) for character in CUT_BEFORE)
     cut = np.zeros(len(data) + 1, bool)
+    cut[2:-1] = after_visible & (space | line_feed) | after_letter & (stop | comma)
     cut[bounds] = True
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    # No character from U+00C0 to U+07FF, whose two bytes start with 0xC3 to 0xDF, is white space.
-    cut[spaces[(last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)]] = True
     return np.flatnonzero(cut)
