@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.functions.columns import named
 from stayledger.llm import arrays, shared_keys
-from stayledger.llm.frames import stored, with_matches
+from stayledger.llm.frames import document_identity, stored, with_matches
 from stayledger.llm.partenum import PartEnum
 from stayledger.llm.words import Words, sorted_sets
 from stayledger.operators.components import connected_components
@@ -53,12 +54,12 @@ class JaccardJoin:
     def __init__(self, documents: DataFrame, words: int = 5, threshold: float = 0.8, chunk_shingles: int = 250_000):
         self._documents, self._words, self._chunk_shingles = documents, words, chunk_shingles
         self._scheme = PartEnum(Fraction(threshold).limit_denominator(10_000))
-        self._identity = {"doc_id": F.col("doc_id").cast("bigint"), "variant": F.hash("text")}
-        self._texts = documents.select(*(value.alias(name) for name, value in self._identity.items()), "text")
+        identity = named(**document_identity())
+        texts, self._row = documents.select(*identity, "text"), F.struct(*identity)
 
-        buckets = shared_keys.bucket_count(self._texts, shared_keys.text_bytes(self._texts))
+        buckets = shared_keys.bucket_count(texts, shared_keys.text_bytes(texts))
         sign, enrol = partial(_signatures, self._scheme, words), partial(_families, self._scheme)
-        self._signed = stored(shared_keys.tally_keys(self._texts, sign, enrol, _SIGNED, buckets), "signed")
+        self._signed = stored(shared_keys.tally_keys(texts, sign, enrol, _SIGNED, buckets), "signed")
 
         sociable = self._signed.where((F.size("families") > 0) & F.col("doc_id").isNotNull())
         earliest = sociable.groupBy("digest").agg(F.min("doc_id").alias("representative"))
@@ -68,6 +69,7 @@ class JaccardJoin:
         )
         sizes = members.groupBy("family").agg(F.count("*").alias("size"), self._chunks(F.col("weight")).alias("chunks"))
         self._members = stored(lookup_join(members, sizes.where("size > 1"), ["family"], "inner"), "members")
+        self._texts = stored(texts.drop("variant").join(self._members, "doc_id", "semi"), "candidates")
 
     def classes(self) -> DataFrame:
         """Every row of the documents, with ``n_shingles`` and ``component_id``, the smallest doc_id that links lead to.
@@ -88,10 +90,9 @@ class JaccardJoin:
 
         sizes = self._signed.select("doc_id", "variant", "n_shingles").dropDuplicates(["doc_id", "variant"])
         classes = sizes.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-            F.struct(*self._identity).alias("row"), "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
+            F.struct("doc_id", "variant").alias("row"), "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
         )
-        row = F.struct(*(value.alias(name) for name, value in self._identity.items()))
-        return with_matches(self._documents, classes, {"row": row}, lambda match: match.dropFields("row"))
+        return with_matches(self._documents, classes, {"row": self._row}, lambda match: match.dropFields("row"))
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives: ``doc_id``, a greater ``other_id``, and their ``similarity``."""
@@ -125,7 +126,7 @@ class JaccardJoin:
         return connected_components(links.union(known), "node", "root")
 
     def _compared(self, tiles: DataFrame, report: Callable, schema: str) -> DataFrame:
-        texts = tiles.select("doc_id", *_TILE).join(self._texts.drop("variant"), "doc_id")
+        texts = tiles.select("doc_id", *_TILE).join(self._texts, "doc_id")
         compare = partial(_compare_tiles, self._words, self._scheme.threshold, report)
         return texts.repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id").mapInArrow(compare, schema)
 
