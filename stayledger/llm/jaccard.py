@@ -18,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import named
 from stayledger.llm import arrays, shared_keys
-from stayledger.llm.frames import document_identity, stored, with_matches
+from stayledger.llm.frames import document_identity, stored, unused_name, with_matches
 from stayledger.llm.partenum import PartEnum
 from stayledger.llm.words import Words, sorted_sets
 from stayledger.operators.components import connected_components
@@ -94,6 +94,12 @@ class JaccardJoin:
         )
         return with_matches(self._documents, classes, {"row": self._row}, lambda match: match.dropFields("row"))
 
+    def deduplicated(self) -> DataFrame:
+        """The ``classes`` of the documents that are the first of their class, or have no id. Repeated rows come once."""
+        firsts, place = self.classes().where(F.col("doc_id").eqNullSafe(F.col("component_id"))), unused_name()
+        numbered = firsts.withColumn(place, F.row_number().over(Window.partitionBy(self._row).orderBy("doc_id")))
+        return numbered.where(F.col(place) == 1).drop(place)
+
     def pairs(self) -> DataFrame:
         """Every link between two representatives: ``doc_id``, a greater ``other_id``, and their ``similarity``."""
         tiles = _tiles(self._members, _chunk(F.col("chunks")), F.col("chunks"))
