@@ -114,6 +114,11 @@ def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut into ``portions`` of their ``text``."""
+    return (batch[portion] for batch in batches for portion in portions(batch["text"], size))
+
+
 def linked_roots(linked: np.ndarray) -> np.ndarray:
     """For each node of a symmetric adjacency matrix, the first node that it can reach."""
     roots = np.arange(len(linked))
@@ -128,7 +133,7 @@ def linked_roots(linked: np.ndarray) -> np.ndarray:
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batches that are sorted by some integer ``keys``, cut anew so that no group is split; and their groups' bounds."""
+    """Batches sorted by some integer ``keys``, cut anew so that no group is split; and their groups' bounds."""
     unfinished = []
     for batch in batches:
         batch = pa.concat_batches([*unfinished, batch])

@@ -22,6 +22,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # What follows the ``<`` of a marker's name that is escaped any number of times.
 _REST_OF_MARKER = r"(?=\\*\|im_(?:start|end)\|>)"
 
+_FORMATTED = "conv_id long, part long, n_turns long, ids array<int>, loss_mask array<boolean>"
+
 
 def escape(text: Column) -> Column:
     """Only the names of markers change, and those escaped already, which gain another backslash."""
@@ -83,13 +85,13 @@ class ChatTemplate:
                 trained = np.flatnonzero(batch["trained"])
                 mask = arrays.covered(len(ids), content_starts[trained], content_ends[trained] + train_on_end)
 
-                keys = batch.select(["conv_id", "part"]).take(parts[:-1])
-                lists = [arrays.to_lists(values, bounds[parts]) for values in (ids, mask)]
-                yield pa.record_batch([*keys.columns, np.diff(parts), *lists], [*keys.schema.names, "n_turns", "ids", "loss_mask"])
+                keys = {name: batch[name].take(parts[:-1]) for name in ("conv_id", "part")}
+                lists = {"ids": arrays.to_lists(ids, bounds[parts]), "loss_mask": arrays.to_lists(mask, bounds[parts])}
+                yield pa.record_batch(keys | {"n_turns": np.diff(parts)} | lists)
 
         bound_batches(turns.sparkSession)
         by_part = segments.repartition("conv_id", "part").sortWithinPartitions("conv_id", "rank")
-        return by_part.mapInArrow(assemble, "conv_id long, part long, n_turns long, ids array<int>, loss_mask array<boolean>")
+        return by_part.mapInArrow(assemble, _FORMATTED)
 
     def decode(self, ids: Column | str = "ids", loss_mask: Column | str = "loss_mask") -> Column:
         """A struct of the ``formatted`` string that ids stand for and the ``masked`` stretches of it, still escaped."""
@@ -100,8 +102,8 @@ class ChatTemplate:
         def decoded(lists: pa.Array, masks: pa.Array) -> pa.Array:
             mask, bounds = arrays.flat_values(masks)
             starts, ends = arrays.true_runs(mask, bounds)
-            stretches = bpe.spell(tokens, arrays.to_lists(lists.flatten().filter(mask), arrays.bounds_of(ends - starts)))
-            masked = arrays.to_lists(stretches.cast(pa.string()), np.searchsorted(starts, bounds))
+            stretches = arrays.to_lists(lists.flatten().filter(mask), arrays.bounds_of(ends - starts))
+            masked = arrays.to_lists(bpe.spell(tokens, stretches).cast(pa.string()), np.searchsorted(starts, bounds))
             return arrays.to_structs(formatted=bpe.spell(tokens, lists).cast(pa.string()), masked=masked)
 
         return decoded(ids, loss_mask)

@@ -100,8 +100,8 @@ def link_near_duplicates(embeddings: DataFrame, index: CollisionIndex = Collisio
     points = stored(points.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "points")
 
     tiles = _tiles(points, index).groupBy("label", "dimensions", "dealing", "cell", "low", "high")
-    found = tiles.applyInArrow(lambda tile: _compare(index, tile), "point array<long>, vec_id long, root long, links long")
-    found = stored(found, "links")
+    schema = "point array<long>, vec_id long, root long, links long"
+    found = stored(tiles.applyInArrow(lambda tile: _compare(index, tile), schema), "links")
     own = points.select("point", "vec_id", F.col("vec_id").alias("root"), (F.col("copies") - 1).alias("links"))
     totals = found.union(own).groupBy("point").agg(F.min("vec_id").alias("root"), F.sum("links").alias("n_links"))
     members = stored(lookup_join(rows.select("vec_id", "point").distinct(), totals, ["point"]), "members")
@@ -119,7 +119,7 @@ def link_near_duplicates(embeddings: DataFrame, index: CollisionIndex = Collisio
 
 
 def _tiles(points: DataFrame, index: CollisionIndex) -> DataFrame:
-    """Each point in each of its cells, once for every chunk of that cell, as the pair of chunks ``low`` and ``high``."""
+    """Each point in each of its cells, once per chunk of that cell, in the tile of chunks ``low`` and ``high``."""
 
     @F.arrow_udf("array<bigint>")
     def cells_of(vectors: pa.Array, bits: pa.Array) -> pa.Array:
@@ -135,8 +135,8 @@ def _tiles(points: DataFrame, index: CollisionIndex) -> DataFrame:
     # Cells are made for a quarter of a chunk, so that few are larger than one.
     chunks = F.count("*") / index.chunk_size
     bits = points.groupBy("label").agg(F.when(chunks > 1, F.ceil(F.log2(4 * chunks))).otherwise(0).alias("bits"))
-    dealt = lookup_join(points, measured(bits), ["label"], spread_by=["vec_id"]).withColumn("cells", cells_of("vector", "bits"))
-    dealt = stored(dealt.withColumn("dimensions", F.size("vector")), "cells")
+    dealt = lookup_join(points, measured(bits), ["label"], spread_by=["vec_id"])
+    dealt = stored(dealt.withColumns({"cells": cells_of("vector", "bits"), "dimensions": F.size("vector")}), "cells")
     dealt = dealt.select("*", F.posexplode("cells").alias("dealing", "cell"))
 
     cell = ["label", "dimensions", "dealing", "cell"]

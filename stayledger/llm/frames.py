@@ -1,4 +1,4 @@
-"""What the operators share on the Spark side: bounded batches, stored steps, and adding results to the caller's rows."""
+"""What the operators share on the Spark side: bounded batches, stored steps, and adding results to rows."""
 
 import pickle
 import uuid
@@ -107,7 +107,8 @@ def with_rank(rows: DataFrame, key: str, lane: str, *order: Column | str) -> Dat
     sizes = rows.groupBy(key, lane).count()
     before = F.sum("count").over(Window.partitionBy(key).orderBy(lane)) - F.col("count")
     within = F.row_number().over(Window.partitionBy(key, lane).orderBy(*order)) - 1
-    return rows.join(sizes.select(key, lane, before.alias("rank")), [key, lane]).withColumn("rank", F.col("rank") + within)
+    offsets = sizes.select(key, lane, before.alias("rank"))
+    return rows.join(offsets, [key, lane]).withColumn("rank", F.col("rank") + within)
 
 
 def unused_name() -> str:

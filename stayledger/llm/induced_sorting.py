@@ -204,7 +204,7 @@ class _Scan:
         return keys[order], np.concatenate([tuples[:taken], inner << _SHARED_BITS | _UNKNOWN])[order], limit
 
     def _completed(self, keys: np.ndarray, tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and common prefixes. What the tuples don't know, as at the start of a key, is read from the text."""
+        """Positions and common prefixes. What tuples don't know, as at the start of a key, is read from the text."""
         positions, shared = tuples >> _SHARED_BITS, (tuples & _UNKNOWN).astype(np.int16)
         unknown = np.flatnonzero((shared == _UNKNOWN) | (keys != np.append(self._last_key, keys[:-1])))
         origins = np.append(self._last_origin, self._level.origin(positions))
@@ -213,7 +213,7 @@ class _Scan:
         return positions, shared
 
     def _induce(self, positions: np.ndarray, shared: np.ndarray, limit: int) -> None:
-        """Two suffixes that follow each other in a key share its symbol, and the least that those between them share."""
+        """Neighbours in a key share its symbol, and the least that is shared between those that induce them."""
         keys = self._induced_key(positions)
         parents = np.flatnonzero((keys >= limit) & (keys != _NEVER))
         parents = parents[stable_order(keys[parents])]

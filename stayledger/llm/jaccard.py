@@ -64,8 +64,8 @@ class JaccardJoin:
         sociable = self._signed.where((F.size("families") > 0) & F.col("doc_id").isNotNull())
         earliest = sociable.groupBy("digest").agg(F.min("doc_id").alias("representative"))
         self._copies = stored(lookup_join(sociable, earliest, ["digest"]), "copies")
-        members = self._copies.where(F.col("doc_id") == F.col("representative")).select(
-            "doc_id", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"), F.explode("families").alias("family")
+        members = self._copies.where("doc_id = representative").select(
+            "doc_id", *named(weight=F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), family=F.explode("families"))
         )
         sizes = members.groupBy("family").agg(F.count("*").alias("size"), self._chunks(F.col("weight")).alias("chunks"))
         self._members = stored(lookup_join(members, sizes.where("size > 1"), ["family"], "inner"), "members")
@@ -85,7 +85,7 @@ class JaccardJoin:
         large = self._members.where(F.col("chunks") > 1)
         if not large.isEmpty():
             large = large.join(roots, F.col("doc_id") == F.col("node"), "left")
-            large = stored(large.select("doc_id", "family", "weight", F.coalesce("root", "doc_id").alias("class")), "large")
+            large = stored(large.selectExpr("doc_id", "family", "weight", "coalesce(root, doc_id) AS class"), "large")
             roots = self._roots(self._tiles_across_classes(large), roots)
 
         sizes = self._signed.select("doc_id", "variant", "n_shingles").dropDuplicates(["doc_id", "variant"])
@@ -95,7 +95,7 @@ class JaccardJoin:
         return with_matches(self._documents, classes, {"row": self._row}, lambda match: match.dropFields("row"))
 
     def deduplicated(self) -> DataFrame:
-        """The ``classes`` of the documents that are the first of their class, or have no id. Repeated rows come once."""
+        """The ``classes`` of the documents that are first of their class, or have no id. Repeated rows come once."""
         firsts, place = self.classes().where(F.col("doc_id").eqNullSafe(F.col("component_id"))), unused_name()
         numbered = firsts.withColumn(place, F.row_number().over(Window.partitionBy(self._row).orderBy("doc_id")))
         return numbered.where(F.col(place) == 1).drop(place)
@@ -108,7 +108,7 @@ class JaccardJoin:
 
     def copies(self) -> DataFrame:
         """The ``doc_id`` and ``representative`` of every document whose set an earlier document has."""
-        return self._copies.where(F.col("doc_id") != F.col("representative")).select("doc_id", "representative").distinct()
+        return self._copies.where("doc_id <> representative").select("doc_id", "representative").distinct()
 
     def _chunks(self, weight: Column) -> Column:
         return F.ceil(F.sum(weight) / self._chunk_shingles).cast("int")
@@ -143,7 +143,7 @@ def _chunk(chunks: Column) -> Column:
 
 def _tiles(members: DataFrame, own: Column, met: Column) -> DataFrame:
     """Each member in the tiles where its ``own`` chunk meets the first ``met`` chunks."""
-    meetings = members.select("doc_id", "family", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("met"))
+    meetings = members.select("doc_id", "family", *named(own=own, met=F.explode(F.sequence(F.lit(0), met - 1))))
     return meetings.withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met")})
 
 

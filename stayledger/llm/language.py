@@ -64,14 +64,14 @@ class LanguageModel:
         )
 
     def _likelihoods(self, letters: Letters) -> np.ndarray:
-        """Of each term under each component, relative to its best. Each order reads the term once, so they are averaged."""
+        """Of each term under each component, relative to its best. The orders of n-grams are averaged."""
         slots, terms = _slots(letters)
         logs = np.array([np.bincount(terms, row[slots]) for row in self.log_probabilities]) / len(_NGRAM_ORDERS)
         return np.exp(np.maximum(logs - logs.max(axis=0), -20), dtype=np.float32)
 
 
 def train(documents: DataFrame) -> LanguageModel:
-    """Counts the n-grams of all ``documents`` (text, lang) by language. Rows without letters or language are ignored."""
+    """Counts the n-grams of all ``documents`` (text, lang) by language. Rows without either are ignored."""
     labelled = documents.where(F.col("lang") != UNDETERMINED).select(valid_text("text").alias("text"), "lang")
     if labelled.select("lang").distinct().count() > MOST_LANGUAGES:
         raise ValueError(f"a model can tell at most {MOST_LANGUAGES} languages apart")
@@ -100,7 +100,8 @@ def identify(documents: DataFrame, model: LanguageModel, penalty: float = 2.0) -
     shared = broadcast(model)
     result = "language string, language_share double, mixture array<struct<language string, share double>>"
     at_once = _TEXT_AT_ONCE // (1 + len(model.languages) // 64)
-    return with_fields(documents, map_texts(lambda texts: shared.value.identify(texts, penalty), result, "text", at_once))
+    found = map_texts(lambda texts: shared.value.identify(texts, penalty), result, "text", at_once)
+    return with_fields(documents, found)
 
 
 def _slots(letters: Letters) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +122,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 totals[language] += np.bincount(slots, np.bincount(letters.terms)[terms], _SLOTS)
     for language, counts in totals.items():
         slots = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(language, len(slots)), "slot": slots, "count": counts[slots].astype(int)})
+        seen = counts[slots].astype(np.int64)
+        yield pa.record_batch({"lang": pa.repeat(language, len(slots)), "slot": slots, "count": seen})
 
 
 def _select(likelihoods: np.ndarray, counts: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +143,9 @@ def _select(likelihoods: np.ndarray, counts: np.ndarray, penalty: float) -> tupl
     return unselected, selected
 
 
-def _estimate(likelihoods: np.ndarray, counts: np.ndarray, allowed: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+def _estimate(
+    likelihoods: np.ndarray, counts: np.ndarray, allowed: np.ndarray, rounds: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation for all texts at once: the proportions, and the log-likelihood before the last round."""
     starts = arrays.bounds_of(counts)[:-1]
     proportions = (allowed / allowed.sum(axis=0)).astype(np.float32)

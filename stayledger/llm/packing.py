@@ -17,8 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer, pre_tokenizers
 
+from stayledger.functions.columns import named
 from stayledger.llm import arrays
-from stayledger.llm.frames import BATCH_BYTES, bound_batches, broadcast, shuffle_partitions, stored, valid_text, with_rank
+from stayledger.llm.frames import (
+    BATCH_BYTES,
+    bound_batches,
+    broadcast,
+    shuffle_partitions,
+    stored,
+    valid_text,
+    with_rank,
+)
 from stayledger.llm.word_cache import CUT_BEFORE, WordCache
 from stayledger.session import small_frame
 
@@ -59,7 +68,7 @@ def cut_pieces(
     encoder = broadcast(_encoder(Tokenizer.from_file(str(tokenizer_file)), read_special_tokens))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch[part] for batch in batches for part in arrays.portions(batch["text"], 2 * BATCH_BYTES)):
+        for batch in arrays.small_batches(batches, 2 * BATCH_BYTES):
             ids, bounds = arrays.flat_values(encoder.value(batch["text"]))
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // capacity)
@@ -83,8 +92,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in carried))
-    numbered = pieces.select(row.alias("row"), F.col("length").cast("bigint"), F.monotonically_increasing_id().alias("serial"))
-    numbered = stored(numbered, "pieces")
+    columns = named(row=row, length=F.col("length").cast("bigint"), serial=F.monotonically_increasing_id())
+    numbered = stored(pieces.select(*columns), "pieces")
 
     histogram = dict(numbered.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
@@ -93,7 +102,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     slots, sequences = plan_best_fit(histogram, capacity)
 
     full = numbered.where(F.col("length") == capacity)
-    full = full.select("row.*", (F.col("serial") + sequences).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+    full = full.select("row.*", *named(sequence_id=F.col("serial") + sequences, offset=F.lit(0).cast("bigint")))
     return full.union(_take_slots(numbered.where(F.col("length") < capacity), histogram, slots))
 
 
@@ -131,8 +140,9 @@ def _take_slots(pieces: DataFrame, histogram: dict[int, int], slots: list[Slots]
     """Both broadcasts are bounded by the capacity: a length adds at most two runs, and uses each run at most twice."""
     spark = pieces.sparkSession
     in_lane = min(max(sum(histogram.values()) // shuffle_partitions(pieces) // 2, _FEWEST_IN_LANE), _MOST_IN_LANE)
-    lanes = small_frame(spark, [(length, count // in_lane + 1) for length, count in histogram.items()], "length long, lanes long")
-    pieces = pieces.join(F.broadcast(lanes), "length").withColumn("lane", F.pmod(F.xxhash64("serial"), "lanes"))
+    lanes = [(length, count // in_lane + 1) for length, count in histogram.items()]
+    pieces = pieces.join(F.broadcast(small_frame(spark, lanes, "length long, lanes long")), "length")
+    pieces = pieces.withColumn("lane", F.pmod(F.xxhash64("serial"), "lanes"))
 
     plan = small_frame(spark, slots, ", ".join(f"{field} long" for field in Slots._fields))
     placed = with_rank(pieces, "length", "lane", "serial").join(F.broadcast(plan), "length")

@@ -31,6 +31,11 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    pieces = packing.cut_pieces(documents, vocabulary_file(TOKENIZER_FILE), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that those decode to."""
     vocabulary = bpe.Vocabulary.read(vocabulary_file(RANK_FILE))
@@ -46,30 +51,29 @@ def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words each document loses to 13-word passages of earlier ones, and a digest of the words it keeps."""
     cut = remove_repeated_passages(read_table(spark, source_dir, "documents"), window=13)
-    kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(kept_words, F.lit("")), 256).alias("kept_sha256"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's toxicity and offending sentences, by a model that never sees the labels of a third of them."""
     documents, held_out = read_table(spark, source_dir, "documents"), _fold(3) == 1
     model = toxicity.train(documents, read_table(spark, source_dir, "labels").where(~held_out))
-    verdict = named(held_out=held_out, score="toxicity", predicted=(F.col("toxicity") >= TOXIC_FROM).cast("int"))
-    return toxicity.score(documents, model).select("doc_id", *verdict, "offending")
+    findings = named(held_out=held_out, score="toxicity", predicted=(F.col("toxicity") >= TOXIC_FROM).cast("int"))
+    return toxicity.score(documents, model).select("doc_id", *findings, "offending")
 
 
 def language_mixtures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's main language, its share and the whole mixture, by a model that never sees a quarter of them."""
     documents, held_out = read_table(spark, source_dir, "documents"), _fold(4) == 2
     identified = language.identify(documents, language.train(documents.where(~held_out)))
-    return identified.select("doc_id", *named(held_out=held_out, lang_pred="language", score="language_share"), "mixture")
+    findings = named(held_out=held_out, lang_pred="language", score="language_share")
+    return identified.select("doc_id", *findings, "mixture")
 
 
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 1024 tokens, with a checksum of its ids."""
-    documents = read_table(spark, source_dir, "documents")
-    pieces = packing.cut_pieces(documents, vocabulary_file(TOKENIZER_FILE), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(checksummed_pieces(read_table(spark, source_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:

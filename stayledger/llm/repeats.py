@@ -97,7 +97,8 @@ def with_repeats(
 
     hits = stored(shared_keys.tally_keys(texts, partial(_anchors, finder), _hits, _HITS, buckets), "hits")
     copies = stored(_copies(hits), "copies")
-    originals = hits.repartition(*identity).dropDuplicates(list(identity)).join(copies.where("is_first"), list(identity))
+    hits = hits.repartition(*identity).dropDuplicates(list(identity))
+    originals = hits.join(copies.where("is_first"), list(identity))
     cut = partial(_cut, finder, hot_holders)
     excerpts = stored(texts.join(originals, list(identity)).mapInArrow(cut, from_arrow_schema(_EXCERPTS)), "excerpts")
 
@@ -140,14 +141,14 @@ def _hits(tally: shared_keys.Tally) -> pa.RecordBatch:
 
 
 def _copies(hits: DataFrame) -> DataFrame:
-    """For each document with hits, how many ``copies`` there are of its text, and whether it ``is_first`` among them."""
+    """For each document with hits, the number of ``copies`` of its text, and whether it ``is_first`` among them."""
     groups = hits.groupBy("digest").agg(*named(first=F.min("doc_id"), copies=F.count("*")))
     members = lookup_join(hits.select(*_DOCUMENT, "digest").distinct(), groups, ["digest"], spread_by=["doc_id"])
     return members.select(*_DOCUMENT, "copies", (F.col("doc_id") == F.col("first")).alias("is_first"))
 
 
 def _cut(finder: RepeatFinder, hot_holders: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (batch[part] for batch in batches for part in arrays.portions(batch["text"], _TEXT_PER_CUT)):
+    for batch in arrays.small_batches(batches, _TEXT_PER_CUT):
         batch = batch.sort_by("doc_id")
         hits, bounds = arrays.flat_values(batch["hits"])
         rows, (holders, _) = arrays.rows_of(bounds), arrays.flat_values(batch["holders"])

@@ -34,14 +34,14 @@ _MOST_TASKS = 200_000
 _PACKED = {"keys": np.uint32, "slots": np.uint32, "holders": np.uint32, "lowest": np.int64}
 
 # A batch also sends itself a receipt, with what it needs to read the answers.
-_MESSAGE = pa.schema({"bucket": pa.int32(), "batch": pa.int64(), "receipt": pa.binary()} | dict.fromkeys(_PACKED, "binary"))
+_MESSAGE = pa.schema({"bucket": "int32", "batch": "int64", "receipt": "binary"} | dict.fromkeys(_PACKED, "binary"))
 
 # Counts stop here.
 MOST_HOLDERS = np.iinfo(np.int32).max
 
 
 class Keys(NamedTuple):
-    """The keys of a batch of documents, each with a value. ``documents`` has whatever should come back with the tally."""
+    """The keys of a batch of documents, each with a value. ``documents`` has what should come back with the tally."""
 
     documents: pa.RecordBatch
     bounds: np.ndarray
@@ -81,8 +81,8 @@ def tally_keys(
     """The rows of ``schema`` that ``report`` makes of the tally of each batch of ``documents`` (doc_id, text, ...)."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounded = (batch[part] for batch in batches for part in arrays.portions(batch["text"], 2 * BATCH_BYTES))
-        for number, batch in enumerate(bounded, TaskContext.get().partitionId() << 32):
+        first_number = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(arrays.small_batches(batches, 2 * BATCH_BYTES), first_number):
             yield from _questions(keys_of(batch), number, buckets)
 
     def conclude(answers: pa.Table) -> pa.Table:

@@ -20,6 +20,8 @@ from stayledger.llm import arrays
 from stayledger.llm.repeats import Excerpts, RepeatFinder, found_spans, read_spans, with_repeats
 from stayledger.llm.words import Words
 
+_RESULT = "n_words long, n_removed long, removed array<struct<start long, end long>>, kept_text string"
+
 
 def remove_repeated_passages(documents: DataFrame, window: int = 13, hot_holders: int | None = None) -> DataFrame:
     """Removes each word that lies in ``window`` consecutive words which a document with a smaller doc_id has too.
@@ -36,7 +38,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, hot_holders
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    cut = F.arrow_udf(_cut, "n_words long, n_removed long, removed array<struct<start long, end long>>, kept_text string")
+    cut = F.arrow_udf(_cut, _RESULT)
     return with_repeats(documents, BlockAnchors(window), lambda spans: cut("text", spans), hot_holders)
 
 

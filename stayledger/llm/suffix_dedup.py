@@ -21,6 +21,7 @@ from stayledger.llm.induced_sorting import descending_suffixes
 from stayledger.llm.repeats import Excerpts, RepeatFinder, found_spans, read_spans, with_repeats
 from stayledger.llm.words import GOLDEN, eight_bytes, mix
 
+_RESULT = "n_bytes long, n_removed long, removed array<struct<start long, end long>>, kept_bytes binary"
 _NOBODY = np.iinfo(np.int64).max
 
 # So many strings are hashed at once that the hashes stay in the processor's cache.
@@ -46,7 +47,7 @@ def remove_repeated_bytes(
     """
     if length < 1:
         raise ValueError("a string has at least one byte")
-    cut = F.arrow_udf(_cut, "n_bytes long, n_removed long, removed array<struct<start long, end long>>, kept_bytes binary")
+    cut = F.arrow_udf(_cut, _RESULT)
     finder = SuffixArrays(length, Workspace(memory_items))
     return with_repeats(documents, finder, lambda spans: cut("text", spans), hot_holders)
 
@@ -75,9 +76,9 @@ class SuffixArrays(RepeatFinder):
         data, bounds = arrays.flat_bytes(excerpts.texts)
         strings = excerpts.lengths - self.length + 1
         parents, shifts = arrays.rows_of(arrays.bounds_of(strings)), arrays.ranges(0, strings)
-        lengths = np.full(len(parents), self.length)
+        starts, lengths = excerpts.starts[parents] + shifts, np.full(len(parents), self.length)
         texts = _slices(data, bounds[parents] + shifts, lengths)
-        return Excerpts(excerpts.rows[parents], excerpts.starts[parents] + shifts, lengths, excerpts.anchors[parents], texts)
+        return Excerpts(excerpts.rows[parents], starts, lengths, excerpts.anchors[parents], texts)
 
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with self.workspace.file() as shard, self.workspace.file() as contents:
@@ -156,7 +157,7 @@ class SuffixArrays(RepeatFinder):
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], shard: BinaryIO, contents: BinaryIO) -> None:
-    """Writes the distinct excerpts of each batch to ``shard``, and whose they are and where they lie to ``contents``."""
+    """Writes the distinct excerpts of each batch to ``shard``, and their holders and places to ``contents``."""
     for batch in batches:
         texts, kinds = arrays.distinct(batch["excerpt"])
         data, bounds = arrays.flat_bytes(texts)

@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm import arrays
-from stayledger.llm.frames import bound_batches, broadcast, map_texts, shuffle_partitions, stored, valid_text, with_fields
+from stayledger.llm.frames import (
+    bound_batches,
+    broadcast,
+    map_texts,
+    shuffle_partitions,
+    stored,
+    valid_text,
+    with_fields,
+)
 from stayledger.llm.letters import Letters
 from stayledger.llm.words import sorted_sets
 
@@ -64,10 +72,11 @@ class ToxicityModel:
         rows = np.searchsorted(letters.text_bounds, starts, "right") - 1
         hazards = _hazards(np.bincount(sentences, self.weights[cues], len(starts)), np.diff(letters.bounds)[rows])
 
-        found = np.flatnonzero(-np.expm1(-hazards) >= offending_from)
+        scores = -np.expm1(-hazards)
+        found = np.flatnonzero(scores >= offending_from)
         offsets, lengths = letters.text_bounds[rows[found]], np.diff(letters.text_bounds)[rows[found]] - 1
         offending = arrays.to_structs(
-            start=starts[found] - offsets, end=np.minimum(ends[found] - offsets, lengths), score=-np.expm1(-hazards[found])
+            start=starts[found] - offsets, end=np.minimum(ends[found] - offsets, lengths), score=scores[found]
         )
         return arrays.to_structs(
             toxicity=-np.expm1(-np.bincount(rows, hazards, len(texts))) + 0.0,
@@ -100,14 +109,15 @@ def train(documents: DataFrame, labels: DataFrame, rows_per_label: int = 3_000)
         sightings = arrays.to_lists(arrays.to_structs(opens_sentence=arrays.changes(sentences), cue=seen), bounds)
         return arrays.to_structs(words=np.diff(letters.bounds), sightings=sightings)
 
-    bag = map_texts(sighted, "words long, sightings array<struct<opens_sentence boolean, cue int>>", "text", _TEXT_AT_ONCE)
+    result = "words long, sightings array<struct<opens_sentence boolean, cue int>>"
+    bag = map_texts(sighted, result, "text", _TEXT_AT_ONCE)
     bags = with_fields(examples, bag).withColumn("order", F.xxhash64("text")).drop("text").toArrow()
     weights = _fit(bags.sort_by("order"), len(cues))
     return ToxicityModel(cues[weights > 0], weights[weights > 0])
 
 
 def score(documents: DataFrame, model: ToxicityModel, offending_from: float = 0.5) -> DataFrame:
-    """Every row of ``documents``, with the ``toxicity`` of its whole text, from 0 to 1, and its ``offending`` sentences.
+    """Every row of ``documents``, with the ``toxicity`` of its text, from 0 to 1, and its ``offending`` sentences.
 
     Those are the ones that score ``offending_from`` or more, as (start, end, score) in code points from 0, the end not
     included. A text that is null or has no words scores 0.
@@ -167,7 +177,7 @@ def _find_cues(examples: DataFrame) -> np.ndarray:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many documents of either kind have each feature."""
-    for batch in (batch[part] for batch in batches for part in arrays.portions(batch["text"], _TEXT_AT_ONCE)):
+    for batch in arrays.small_batches(batches, _TEXT_AT_ONCE):
         letters = Letters(batch["text"])
         hashes, terms = _features(letters)
         words, hashes = _by_word(letters, terms, hashes)

@@ -82,10 +82,10 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
     return {node: root(node) for node in parents}
 
 
-def vector_links(ids: list[int], vectors: np.ndarray, labels: list, threshold: float = 0.98) -> dict[int, tuple[int, int]]:
+def vector_links(ids: list[int], vectors: np.ndarray, labels: list) -> dict[int, tuple[int, int]]:
     """The number of links and the component of each vector."""
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= threshold) & np.equal.outer(labels, labels) & ~np.eye(len(ids), dtype=bool)
+    linked = (units @ units.T >= 0.98) & np.equal.outer(labels, labels) & ~np.eye(len(ids), dtype=bool)
     roots = components(ids, ((ids[a], ids[b]) for a, b in zip(*np.nonzero(linked))))
     return {vec_id: (int(links), roots[vec_id]) for vec_id, links in zip(ids, linked.sum(axis=1))}
 
