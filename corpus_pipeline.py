@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from stayledger.llm import language, packing, toxicity
 from stayledger.llm.frames import stored
 from stayledger.llm.jaccard import JaccardJoin
-from stayledger.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER_FILE, TOXIC_FROM, read_table, vocabulary_file
+from stayledger.llm.queries import SEQUENCE_TOKENS, TOXIC_FROM, checksummed_pieces, read_table
 from stayledger.llm.substring_dedup import remove_repeated_passages
 
-# A document is rejected if more than this share of its words fits no learned language.
-MOST_UNKNOWN_SHARE = 0.5
+# A document is rejected if less than this share of its words fits the learned languages.
+LEAST_KNOWN_SHARE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,15 +28,15 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that mix learned languages stay, whatever their own ``lang`` says. If no row has one, nothing stays.
     """
-    unknown = F.exists("mixture", lambda part: (part["language"] == language.UNDETERMINED) & (part["share"] > MOST_UNKNOWN_SHARE))
+    known = F.filter("mixture", lambda part: part["language"] != language.UNDETERMINED)
+    known_share = F.aggregate(known, F.lit(0.0), lambda total, part: total + part["share"])
     identified = language.identify(_wrapped(docs), language.train(docs))
-    return identified.where((F.col("language") != language.UNDETERMINED) & ~unknown).select("row.*")
+    return identified.where(known_share >= LEAST_KNOWN_SHARE).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the smallest doc_id of each class of near duplicates, once. Rows without doc_id belong to no class and stay."""
-    classes = JaccardJoin(_wrapped(docs), words=5, threshold=0.8).classes()
-    return classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row.*")
+    """Keeps the smallest doc_id of each class of near duplicates, once. Rows without doc_id are in none and stay."""
+    return JaccardJoin(_wrapped(docs), words=5, threshold=0.8).deduplicated().select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their token ids and places; ``packing.join_sequences`` strings them together."""
-    pieces = packing.cut_pieces(docs, vocabulary_file(TOKENIZER_FILE), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    return packing.pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
