@@ -27,11 +27,12 @@ def match_relistings(latest: DataFrame, max_months: int = 3, max_price_change: f
 
     The logarithm of price may change by ``max_price_change``; smaller changes and then shorter waits go first.
     A listing that never had a price above 0, or has no host, is not linked. ``lookalikes`` counts the host's other
-    comings and goings with the same traits: the more there are, the likelier the link is a coincidence.
+    listings with the same traits that came in the same month or had lately gone: the more there are, the likelier
+    the link is a coincidence.
     """
-    events, rounds = materialize(_comings_and_goings(latest), "listing-events"), []
+    events, rounds = materialize(_comings_and_goings(latest, max_months), "listing-events"), []
     while True:
-        rounds.append(materialize(_best_offers(_offers(events, max_months, max_price_change)), "relistings"))
+        rounds.append(materialize(_best_offers(_offers(events, max_price_change)), "relistings"))
         if rounds[-1].isEmpty():
             return union_all(rounds)
         linked = rounds[-1].selectExpr("stack(2, old_listing_id, false, new_listing_id, true) AS (listing_id, is_new)")
@@ -46,19 +47,13 @@ def property_counts(latest: DataFrame, relistings: DataFrame) -> DataFrame:
     return counted.withColumn("properties", F.col("listing_ids") - F.col("relistings"))
 
 
-def _offers(events: DataFrame, max_months: int, max_price_change: float) -> DataFrame:
+def _offers(events: DataFrame, max_price_change: float) -> DataFrame:
     """Each new listing beside the ``old`` ones next to it in price, among those at its depth of brackets.
 
-    A vanished listing stands in every month in which it might come back. Sorts are split into overlapping bands of
-    price, so wide that any two listings which could be linked share one.
+    Sorts are split into overlapping bands of price, so wide that any two listings which could be linked share one.
     """
-    waits = F.when(F.col("is_new"), F.lit([0])).otherwise(F.lit(list(range(1, max_months + 1))))
     band = F.floor(F.log("price") / max_price_change)
-    placed = (
-        events.withColumn("wait", F.explode(waits))
-        .withColumn("return_month", F.add_months("month_start", "wait"))
-        .withColumn("band", F.explode(F.array(band - 1, band)))
-    )
+    placed = events.withColumn("band", F.explode(F.array(band - 1, band)))
     step = F.when(F.col("is_new"), -1).otherwise(1)
     block = [*_TRAITS, "return_month", "band"]
     by_price = ["price", "is_new", "month_start", -step * F.col("listing_id")]
@@ -103,13 +98,19 @@ def _price_change() -> Column:
     return F.abs(F.log("price") - F.log("old.price"))
 
 
-def _comings_and_goings(latest: DataFrame) -> DataFrame:
-    """The listings that appeared after the first month or vanished before the last, where the host has both kinds."""
+def _comings_and_goings(latest: DataFrame, max_months: int) -> DataFrame:
+    """Each listing that appeared, and each that vanished once for every ``return_month`` in which it might come back.
+
+    Months in which a host has only one of the two kinds are left out.
+    """
     ends = materialize(_beginnings_and_ends(latest), "listing-ends")
     edge_of_data = F.when(F.col("is_new"), first_month_of(ends)).otherwise(last_month_of(ends))
     events = ends.where(F.col("month_start") != edge_of_data).dropna(subset=["host_id", "price"])
-    alike = events.groupBy(*_TRAITS).agg(*named(lookalikes=F.count("*") - 2, mixed=F.min("is_new") < F.max("is_new")))
-    return group_join(events, alike.where("mixed").drop("mixed"), _TRAITS)
+    waits = F.when(F.col("is_new"), F.lit([0])).otherwise(F.lit(list(range(1, max_months + 1))))
+    return_months = F.transform(waits, lambda wait: F.add_months("month_start", wait))
+    events, keys = events.withColumn("return_month", F.explode(return_months)), [*_TRAITS, "return_month"]
+    alike = events.groupBy(*keys).agg(*named(lookalikes=F.count("*") - 2, mixed=F.min("is_new") < F.max("is_new")))
+    return group_join(events, alike.where("mixed").drop("mixed"), keys)
 
 
 def _beginnings_and_ends(latest: DataFrame) -> DataFrame:

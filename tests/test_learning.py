@@ -227,6 +227,7 @@ def test_a_listing_that_loses_its_first_choice_takes_its_second(run_on):
         for place, price in enumerate(prices[host])
     ]
     assert column(run_on("host_property_counts", listings), "properties") == [2, 2, 2]
+    assert column(run_on("relisted_property_matching", listings), "lookalikes") == [2] * 6
 
 
 def test_no_two_listings_are_left_that_could_be_linked(run_on):

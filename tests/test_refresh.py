@@ -7,7 +7,7 @@ from stayledger.models.derived import derive
 from stayledger.plans import build, publish
 from stayledger.plans.monthly import refresh_warehouse
 from stayledger.plans.queries import warehouse_catalog
-from stayledger.schemas import HISTORY_KEYS
+from stayledger.schemas import HISTORY_KEYS, TABLE_COLUMNS
 from stayledger.session import run_concurrently
 from stayledger.settings import AS_OF
 from stayledger.sources.warehouse import Warehouse
@@ -88,6 +88,12 @@ def test_other_sessions_find_just_the_published_rows_by_name(spark, odd_market):
         assert_defined(spark.newSession().table(f"gold.{name}"), name, odd_market)
 
 
+def test_a_warehouse_without_rows_is_published_empty(spark, tmp_path):
+    sources = write_tables(tmp_path, **dict.fromkeys(TABLE_COLUMNS, []))
+    build.build_warehouse(Warehouse.sandbox(spark, sources), AS_OF)
+    assert list(publish.published_counts(spark.newSession()).values()) == [0] * 23
+
+
 def test_publishing_leaves_a_table_of_someone_else_alone(spark, odd_market, tmp_path):
     warehouse = Warehouse.sandbox(spark, odd_market)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS snapshots LOCATION '{tmp_path}'")
