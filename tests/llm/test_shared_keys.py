@@ -23,8 +23,8 @@ def test_tallies_are_exact_and_batches_the_same_in_whatever_order_a_retry_gets_i
     numbers = pa.list_(pa.int64())
     schema = pa.schema({"doc_id": "int64", "first_in_batch": "int64", "holders": numbers, "lowest": numbers})
     texts = [f"everywhere some{number % 7} own{number} everywhere" for number in range(200)]
+    attempts = [numbered(spark, texts).select("doc_id", "text").sortWithinPartitions(F.rand(seed)) for seed in (1, 2)]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
-        attempts = [numbered(spark, texts).sortWithinPartitions(F.rand(seed)) for seed in (1, 2)]
         first, second = (sorted(shared_keys.tally_keys(rows, words, report, schema, 5).collect()) for rows in attempts)
     assert first == second
 
