@@ -5,6 +5,11 @@ times the room of the text. So a batch of documents counts its own keys, and sen
 bucket. Each bucket adds up what it gets and answers only for keys with several holders. However frequent a key is,
 its bucket gets one entry per batch.
 
+A very large corpus has so many buckets that a batch would have hardly a key for each. The buckets then form *ranges*,
+and a batch sends one row per range, to one of that range's *relays*. A relay adds up the keys of its batches, asks
+the buckets of its range as if it were a batch itself, and hands the answers back. The tallies are the same, but no
+task has more partners than about the square root of the number of buckets, so the rows stay packed.
+
 Within its bucket a key is known by 32 bits, so a few in ten thousand are counted together with another key. That
 only ever adds holders, and all holders of a key get the same answer. Callers verify what the answers suggest.
 """
@@ -16,8 +21,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,8 +36,12 @@ _TEXT_PER_BUCKET = 8 << 20
 # Each bucket has a task to itself, which reads all its input before it writes, up to so many. More take turns.
 _MOST_TASKS = 200_000
 
-# The packed columns of a question or an answer. A slot is the place of a key among those of its batch.
-_PACKED = {"keys": np.uint32, "slots": np.uint32, "holders": np.uint32, "lowest": np.int64}
+# Up to so many buckets, a batch has some tens of keys for each, and asks them without relays.
+_MOST_ASKED_DIRECTLY = 1 << 15
+
+# The packed columns of a question or an answer. A slot is the place of a key among those of its batch, and a target
+# that of its bucket in the range.
+_PACKED = {"keys": np.uint32, "targets": np.uint16, "slots": np.uint32, "holders": np.uint32, "lowest": np.int64}
 
 # A batch also sends itself a receipt, with what it needs to read the answers.
 _MESSAGE = pa.schema({"bucket": "int32", "batch": "int64", "receipt": "binary"} | dict.fromkeys(_PACKED, "binary"))
@@ -79,25 +89,36 @@ def tally_keys(
     buckets: int,
 ) -> DataFrame:
     """The rows of ``schema`` that ``report`` makes of the tally of each batch of ``documents`` (doc_id, text, ...)."""
+    per_range = 1 if buckets <= _MOST_ASKED_DIRECTLY else math.isqrt(buckets)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_number = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(arrays.small_batches(batches, 2 * BATCH_BYTES), first_number):
-            yield from _questions(keys_of(batch), number, buckets)
+            yield from _questions(keys_of(batch), number, buckets, per_range)
 
     def conclude(answers: pa.Table) -> pa.Table:
         return pa.table(report(_tally(answers))).cast(schema)
 
+    def gathered(messages: DataFrame, by: str) -> GroupedData:
+        return messages.repartitionById(task_count(buckets), by).groupBy(by)
+
     bound_batches(documents.sparkSession)
     message = from_arrow_schema(_MESSAGE)
     # In a fixed order a retried task forms the same batches, so its receipts fit the answers to its first attempt.
     questions = documents.sortWithinPartitions("doc_id", "text").mapInArrow(ask, message)
-    by_bucket = questions.repartitionById(task_count(buckets), "bucket").groupBy("bucket")
-    answers = by_bucket.applyInArrow(_answers, message)
+    if per_range == 1:
+        answers = gathered(questions, "bucket").applyInArrow(_answers, message)
+    else:
+        # A relay keeps no receipt: it reads its questions a second time when the answers are in.
+        relays = gathered(questions, "bucket")
+        relayed = relays.applyInArrow(lambda asked: _relayed_questions(asked, per_range), message)
+        replies = gathered(relayed, "bucket").applyInArrow(_answers, message)
+        replies = gathered(replies.withColumn("relay", F.col("batch").cast("int")), "relay")
+        answers = relays.cogroup(replies).applyInArrow(_relayed_answers, message)
     return answers.groupBy("batch").applyInArrow(conclude, from_arrow_schema(schema))
 
 
-def _questions(held: Keys, batch: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _questions(held: Keys, batch: int, buckets: int, per_range: int) -> Iterator[pa.RecordBatch]:
     bucket = ((held.keys >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
     short_keys = held.keys.astype(np.uint32)
     names = bucket << 32 | short_keys
@@ -114,17 +135,22 @@ def _questions(held: Keys, batch: int, buckets: int) -> Iterator[pa.RecordBatch]
 
     slots = np.delete(np.arange(len(order)), others)
     slots = slots[arrays.stable_order(bucket[slots])]
-    firsts = np.flatnonzero(arrays.changes(bucket[slots]))
+    ranges, targets = np.divmod(bucket[slots], per_range)
+    firsts = np.flatnonzero(arrays.changes(ranges))
     packed = {"keys": short_keys[slots], "slots": slots, "holders": holders[slots], "lowest": lowest[slots]}
-    yield _messages(bucket[slots[firsts]], np.full(len(firsts), batch), np.append(firsts, len(slots)), packed)
+    if per_range > 1:
+        packed["targets"] = targets
+    # A range has as many relays as buckets, under the same numbers.
+    route = xxhash.xxh3_64_intdigest(batch.to_bytes(8, "little")) % buckets
+    receivers = ranges[firsts] * per_range + route % per_range
+    yield _messages(receivers, np.full(len(firsts), batch), np.append(firsts, len(slots)), packed)
 
     receipt = pickle.dumps((held.documents, held.bounds, others.astype(np.uint32), speakers.astype(np.uint32)))
-    route = sum(divmod(batch, 1 << 32)) % buckets
     yield pa.RecordBatch.from_pylist([{"bucket": route, "batch": batch, "receipt": receipt}], _MESSAGE)
 
 
 def _answers(questions: pa.Table) -> pa.Table:
-    keys, bounds = _unpacked(questions, "keys")
+    keys, _ = _unpacked(questions, "keys")
     holders, lowest = _unpacked(questions, "holders")[0].copy(), _unpacked(questions, "lowest")[0].copy()
 
     order = arrays.stable_order(keys)
@@ -134,9 +160,37 @@ def _answers(questions: pa.Table) -> pa.Table:
     sizes = np.diff(np.append(firsts, len(order)))
     holders[order] = np.repeat(np.minimum(np.add.reduceat(holders[order], firsts), MOST_HOLDERS), sizes)
     lowest[order] = np.repeat(np.minimum.reduceat(lowest[order], firsts), sizes)
+    return _replies(questions, holders, lowest)
+
+
+def _relayed_questions(questions: pa.Table, per_range: int) -> pa.Table:
+    names, slots = _relay_slots(questions)
+    holders = np.minimum(np.bincount(slots, _unpacked(questions, "holders")[0]), MOST_HOLDERS)
+    lowest = np.full(len(names), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, slots, _unpacked(questions, "lowest")[0])
+
+    relay, firsts = questions["bucket"][0].as_py(), np.flatnonzero(arrays.changes(names >> 32))
+    buckets = relay - relay % per_range + (names[firsts] >> 32)
+    packed = {"keys": names, "slots": np.arange(len(names)), "holders": holders, "lowest": lowest}
+    return pa.table(_messages(buckets, np.full(len(firsts), relay), np.append(firsts, len(names)), packed))
+
+
+def _relayed_answers(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    names, slots = _relay_slots(questions)
+    holders, lowest = _by_slot(answers, len(names))
+    return _replies(questions, holders[slots], lowest[slots])
 
-    shared = np.flatnonzero(holders > 1)
-    packed = {"slots": _unpacked(questions, "slots")[0][shared], "holders": holders[shared], "lowest": lowest[shared]}
+
+def _relay_slots(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A relay's distinct targets and keys, and the slot of each entry. Sorting makes them the same at every reading."""
+    targets, keys = (_unpacked(questions, name)[0].astype(np.int64) for name in ("targets", "keys"))
+    return np.unique(targets << 32 | keys, return_inverse=True)
+
+
+def _replies(questions: pa.Table, holders: np.ndarray, lowest: np.ndarray) -> pa.Table:
+    """The totals of those entries of the questions that have several holders, and the receipts."""
+    shared, (slots, bounds) = np.flatnonzero(holders > 1), _unpacked(questions, "slots")
+    packed = {"slots": slots[shared], "holders": holders[shared], "lowest": lowest[shared]}
     bounds = np.searchsorted(shared, bounds)
     answers = _messages(questions["bucket"].to_numpy(), questions["batch"].to_numpy(), bounds, packed)
     receipts = questions.filter(questions["receipt"].is_valid()).cast(_MESSAGE)
@@ -145,14 +199,19 @@ def _answers(questions: pa.Table) -> pa.Table:
 
 def _tally(answers: pa.Table) -> Tally:
     documents, bounds, others, speakers = pickle.loads(answers["receipt"].drop_null()[0].as_py())
-    holders, lowest = np.ones(bounds[-1], np.int64), np.zeros(bounds[-1], np.int64)
-    slots, _ = _unpacked(answers, "slots")
-    for name, values in (("holders", holders), ("lowest", lowest)):
-        values[slots] = _unpacked(answers, name)[0]
-        values[others] = values[speakers]
+    holders, lowest = _by_slot(answers, bounds[-1])
+    holders[others], lowest[others] = holders[speakers], lowest[speakers]
     return Tally(documents, bounds, holders, lowest)
 
 
+def _by_slot(answers: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The holders and the lowest value of each slot. One without an answer has a single holder."""
+    holders, lowest = np.ones(size, np.int64), np.zeros(size, np.int64)
+    slots, _ = _unpacked(answers, "slots")
+    holders[slots], lowest[slots] = _unpacked(answers, "holders")[0], _unpacked(answers, "lowest")[0]
+    return holders, lowest
+
+
 def _messages(bucket: np.ndarray, batch: np.ndarray, bounds: np.ndarray, packed: dict) -> pa.RecordBatch:
     columns = {field.name: pa.nulls(len(bucket), field.type) for field in _MESSAGE} | {"bucket": bucket, "batch": batch}
     columns |= {name: arrays.to_binaries(values.astype(_PACKED[name]), bounds) for name, values in packed.items()}

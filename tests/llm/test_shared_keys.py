@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from stayledger.llm import arrays, shared_keys
@@ -10,7 +11,12 @@ from tests.llm.corpora import numbered
 from tests.support import configured
 
 
-def test_tallies_are_exact_and_batches_the_same_in_whatever_order_a_retry_gets_its_rows(spark):
+@pytest.mark.parametrize("buckets", [5, 11, 400])
+def test_tallies_are_exact_and_batches_the_same_in_whatever_order_a_retry_gets_its_rows(spark, monkeypatch, buckets):
+    """Five buckets are asked directly, eleven leave the last range short, and many give some relays only a receipt."""
+    monkeypatch.setattr(shared_keys, "_MOST_ASKED_DIRECTLY", 5)
+    monkeypatch.setattr(shared_keys, "_MOST_TASKS", 6)
+
     def words(batch):
         hashes, bounds = Words(batch["text"]).shingles(1)
         return shared_keys.Keys(batch, bounds, hashes, np.repeat(batch["doc_id"], np.diff(bounds)))
@@ -25,7 +31,8 @@ def test_tallies_are_exact_and_batches_the_same_in_whatever_order_a_retry_gets_i
     texts = [f"everywhere some{number % 7} own{number} everywhere" for number in range(200)]
     attempts = [numbered(spark, texts).select("doc_id", "text").sortWithinPartitions(F.rand(seed)) for seed in (1, 2)]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
-        first, second = (sorted(shared_keys.tally_keys(rows, words, report, schema, 5).collect()) for rows in attempts)
+        tallies = [shared_keys.tally_keys(rows, words, report, schema, buckets) for rows in attempts]
+        first, second = (sorted(rows.collect()) for rows in tallies)
     assert first == second
 
     holders = defaultdict(set)
