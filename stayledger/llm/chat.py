@@ -15,14 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.llm import arrays, bpe
-from stayledger.llm.frames import bound_batches, valid_text, with_rank
+from stayledger.llm.frames import bound_batches, stored, valid_text, with_rank
+from stayledger.operators.joins import lookup_join
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 # What follows the ``<`` of a marker's name that is escaped any number of times.
 _REST_OF_MARKER = r"(?=\\*\|im_(?:start|end)\|>)"
 
-_FORMATTED = "conv_id long, part long, n_turns long, ids array<int>, loss_mask array<boolean>"
+_FORMATTED = "conv_id long, part long, n_turns long, n_parts long, ids array<int>, loss_mask array<boolean>"
+
+# A lane is a range of turn numbers, so this is the order of the turns.
+_TURN_ORDER = ("lane", "turn", "role", "text")
 
 
 def escape(text: Column) -> Column:
@@ -46,10 +50,10 @@ class ChatTemplate:
     train_on_end: bool = False
 
     def format(self, turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
-        """Assembles ``turns`` (conv_id, turn, role, text) into rows of conv_id, part, n_turns, ids and loss_mask.
+        """Assembles ``turns`` (conv_id, turn, role, text) into conv_id, part, n_turns, n_parts, ids and loss_mask.
 
-        A conversation is one row, unless it has more than ``turns_per_part`` turns: then it is several, numbered by
-        ``part`` from 0, so that none has to fit in a task. Turns go by number, those without one last, and then by
+        A conversation is one row, unless it has more than ``turns_per_part`` turns: then it is ``n_parts``, numbered
+        by ``part`` from 0, so that none has to fit in a task. Turns go by number, those without one last, and then by
         role and text. A null role or text is empty, and repeated rows are repeated turns. Rows without conv_id belong
         to no conversation and are left out.
         """
@@ -60,10 +64,11 @@ class ChatTemplate:
             valid_text("role").alias("role"),
             valid_text("text").alias("text"),
         )
-        segments = with_rank(ordered, "conv_id", "lane", "turn", "role", "text").select(
+        by_part = _with_parts(ordered, turns_per_part).repartition("conv_id", "part")
+        segments = by_part.sortWithinPartitions("conv_id", "part", *_TURN_ORDER).select(
             "conv_id",
-            F.expr(f"rank DIV {turns_per_part}").alias("part"),
-            "rank",
+            "part",
+            "n_parts",
             F.concat(escape(_on_one_line(F.col("role"))), F.lit("\n")).alias("heading"),
             escape(F.col("text")).alias("content"),
             F.col("role").isin(*self.trained_roles).alias("trained"),
@@ -86,12 +91,12 @@ class ChatTemplate:
                 mask = arrays.covered(len(ids), content_starts[trained], content_ends[trained] + train_on_end)
 
                 keys = {name: batch[name].take(parts[:-1]) for name in ("conv_id", "part")}
+                counts = {"n_turns": np.diff(parts), "n_parts": batch["n_parts"].take(parts[:-1])}
                 lists = {"ids": arrays.to_lists(ids, bounds[parts]), "loss_mask": arrays.to_lists(mask, bounds[parts])}
-                yield pa.record_batch(keys | {"n_turns": np.diff(parts)} | lists)
+                yield pa.record_batch(keys | counts | lists)
 
         bound_batches(turns.sparkSession)
-        by_part = segments.repartition("conv_id", "part").sortWithinPartitions("conv_id", "rank")
-        return by_part.mapInArrow(assemble, _FORMATTED)
+        return segments.mapInArrow(assemble, _FORMATTED)
 
     def decode(self, ids: Column | str = "ids", loss_mask: Column | str = "loss_mask") -> Column:
         """A struct of the ``formatted`` string that ids stand for and the ``masked`` stretches of it, still escaped."""
@@ -119,6 +124,15 @@ def read_turns(formatted: Column | str) -> Column:
     return F.transform(F.array_remove(F.split(formatted, rf"\Q{TURN_START}\E"), ""), read)
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Adds ``part`` and ``n_parts``. Only the turns of long conversations have to be shuffled and ranked for that."""
+    sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
+    turns = lookup_join(turns, stored(sizes.where("n_parts > 1"), "long"), ["conv_id"], spread_by=["lane"])
+    short = turns.where("n_parts IS NULL").withColumns({"n_parts": F.lit(1), "part": F.lit(0)})
+    long = with_rank(turns.where("n_parts IS NOT NULL"), "conv_id", *_TURN_ORDER)
+    return short.unionByName(long.withColumn("part", F.expr(f"rank DIV {turns_per_part}")).drop("rank"))
+
+
 def _on_one_line(role: Column) -> Column:
     return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
 

@@ -3,9 +3,13 @@
 import random
 from itertools import groupby
 
+import pytest
+
 from stayledger.llm import chat
 from stayledger.llm.frames import with_fields
+from stayledger.operators.joins import ROWS_PER_LANE_SETTING
 from tests.llm.corpora import ODD_TEXTS, documents
+from tests.support import configured
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -48,10 +52,21 @@ def test_a_long_conversation_comes_in_parts_and_ties_in_a_fixed_order(spark, voc
     rows = [(1, number, "user", f"{place:02}") for place, number in enumerate(numbers)]
     turns = documents(spark, [*reversed(rows), rows[-1], (2, None, None, None), (None, 0, "user", "x")], schema=SCHEMA)
     parts = read_back(chat.ChatTemplate(vocabulary), turns, turns_per_part=4)
-    assert [row[:3] for row in parts] == [(1, 0, 4), (1, 1, 4), (1, 2, 4), (1, 3, 2), (2, 0, 1)]
+    assert [row[:4] for row in parts] == [(1, 0, 4, 4), (1, 1, 4, 4), (1, 2, 4, 4), (1, 3, 2, 4), (2, 0, 1, 1)]
     texts = [[turn.text for row in group for turn in row.turns] for _, group in groupby(parts, lambda row: row.conv_id)]
     assert texts == [[*(text for *_, text in rows), "12"], [""]]
 
 
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_LANE_SETTING: "5"}])
+def test_a_conversation_is_split_only_beyond_a_full_part(spark, vocabulary, settings):
+    lengths = (3, 4, 5, 8, 41)
+    rows = [(length, turn, "user", str(turn)) for length in lengths for turn in range(length)]
+    with configured(spark, settings):
+        parts = read_back(chat.ChatTemplate(vocabulary), documents(spark, rows, schema=SCHEMA), turns_per_part=4)
+    assert {row.conv_id: row.n_parts for row in parts} == {3: 1, 4: 1, 5: 2, 8: 2, 41: 11}
+    placed = [(row.conv_id, row.part, turn.text) for row in parts for turn in row.turns]
+    assert placed == [(conv_id, turn // 4, text) for conv_id, turn, _, text in rows]
+
+
 def test_no_turns_give_no_conversations(spark, vocabulary):
     assert read_back(chat.ChatTemplate(vocabulary), documents(spark, [], schema=SCHEMA)) == []
