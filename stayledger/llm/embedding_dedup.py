@@ -6,10 +6,12 @@ count passes a binomial bound are verified by their exact cosine.
 
 Counting takes time for every pair that it sees. So a large label is first dealt into cells, by the signs of further
 projections, as many times over as the recall asks. A cell that is still too large is compared chunk against chunk.
-Equal vectors go through all this once, with their number as a weight.
+The dealings run one after the other, so only one copy of the vectors is being shuffled at any time. Equal vectors go
+through all this once, with their number as a weight.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,11 +22,14 @@ from pyspark.sql import functions as F
 from stayledger.llm import arrays
 from stayledger.llm.frames import bound_batches, stored, with_matches
 from stayledger.operators.components import connected_components
-from stayledger.operators.joins import lookup_join, measured
+from stayledger.operators.joins import lookup_join, measured, union_all
 
 # Half the width of a window, in standard deviations of the gap between the projections of a pair at the threshold.
 _WINDOW_DEVIATIONS = 2.0
 
+_CELL = ["label", "dimensions", "dealing", "cell"]
+_LINKS = "point array<long>, vec_id long, root long, links long"
+
 
 @dataclass(frozen=True)
 class CollisionIndex:
@@ -90,7 +95,9 @@ def link_near_duplicates(embeddings: DataFrame, index: CollisionIndex = Collisio
     id, label or vector is null, or the vector is empty, zero or has a null or non-finite component. Repeated rows
     are linked with each other, and rows with one vec_id are in one component.
     """
-    vec_id, vector = F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")
+    # Single-precision vectors travel as they are, and are widened in the tasks.
+    precision = "float" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    vec_id, vector = F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{precision}>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
     # A point is a distinct vector of a label, known by a 128-bit hash.
@@ -99,9 +106,7 @@ def link_near_duplicates(embeddings: DataFrame, index: CollisionIndex = Collisio
     points = rows.where(F.size("point") > 0).groupBy("point", "label", "vector")
     points = stored(points.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "points")
 
-    tiles = _tiles(points, index).groupBy("label", "dimensions", "dealing", "cell", "low", "high")
-    schema = "point array<long>, vec_id long, root long, links long"
-    found = stored(tiles.applyInArrow(lambda tile: _compare(index, tile), schema), "links")
+    found = union_all(_links_by_dealing(_with_cells(points, index), index))
     own = points.select("point", "vec_id", F.col("vec_id").alias("root"), (F.col("copies") - 1).alias("links"))
     totals = found.union(own).groupBy("point").agg(F.min("vec_id").alias("root"), F.sum("links").alias("n_links"))
     members = stored(lookup_join(rows.select("vec_id", "point").distinct(), totals, ["point"]), "members")
@@ -118,8 +123,8 @@ def link_near_duplicates(embeddings: DataFrame, index: CollisionIndex = Collisio
     return with_matches(embeddings, results, {"vec_id": vec_id, "point": point}, fields)
 
 
-def _tiles(points: DataFrame, index: CollisionIndex) -> DataFrame:
-    """Each point in each of its cells, once per chunk of that cell, in the tile of chunks ``low`` and ``high``."""
+def _with_cells(points: DataFrame, index: CollisionIndex) -> DataFrame:
+    """The points with their ``dimensions`` and their ``cells``, one for each dealing that their label needs."""
 
     @F.arrow_udf("array<bigint>")
     def cells_of(vectors: pa.Array, bits: pa.Array) -> pa.Array:
@@ -136,15 +141,28 @@ def _tiles(points: DataFrame, index: CollisionIndex) -> DataFrame:
     chunks = F.count("*") / index.chunk_size
     bits = points.groupBy("label").agg(F.when(chunks > 1, F.ceil(F.log2(4 * chunks))).otherwise(0).alias("bits"))
     dealt = lookup_join(points, measured(bits), ["label"], spread_by=["vec_id"])
-    dealt = stored(dealt.withColumns({"cells": cells_of("vector", "bits"), "dimensions": F.size("vector")}), "cells")
-    dealt = dealt.select("*", F.posexplode("cells").alias("dealing", "cell"))
+    return stored(dealt.withColumns({"cells": cells_of("vector", "bits"), "dimensions": F.size("vector")}), "cells")
+
+
+def _links_by_dealing(points: DataFrame, index: CollisionIndex) -> Iterator[DataFrame]:
+    """The stored links of each dealing. Its shuffle files are released before the next one starts."""
+    cells = points.select("*", F.posexplode("cells").alias("dealing", "cell")).groupBy(*_CELL)
+    crowded = stored(cells.agg(F.ceil(F.count("*") / index.chunk_size).alias("chunks")).where("chunks > 1"), "crowded")
+    for dealing in range(index.dealings(points.agg(F.max("bits")).first()[0] or 0)):
+        dealt = points.where(F.size("cells") > dealing).withColumns(
+            {"dealing": F.lit(dealing), "cell": F.get("cells", dealing), "cells": F.slice("cells", 1, dealing)}
+        )
+        tiles = _tiles(dealt, crowded).groupBy(*_CELL, "low", "high")
+        yield stored(tiles.applyInArrow(lambda tile: _compare(index, tile), _LINKS), "links")
+
 
-    cell = ["label", "dimensions", "dealing", "cell"]
-    crowded = dealt.groupBy(*cell).agg(F.ceil(chunks).alias("chunks")).where(F.col("chunks") > 1)
-    dealt = lookup_join(dealt, measured(crowded), cell, spread_by=["vec_id"]).fillna({"chunks": 1})
+def _tiles(dealt: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each point once per chunk of its cell, in the tile of chunks ``low`` and ``high``."""
+    dealt = lookup_join(dealt, crowded, _CELL, spread_by=["vec_id"]).fillna({"chunks": 1})
     own, met = F.pmod(F.xxhash64("point"), "chunks"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     meetings = dealt.select("*", own.alias("own"), met.alias("met"))
-    return meetings.withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met")})
+    tiles = meetings.withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met")})
+    return tiles.drop("bits", "chunks", "met")
 
 
 def _compare(index: CollisionIndex, tile: pa.Table) -> pa.Table:
@@ -157,7 +175,7 @@ def _compare(index: CollisionIndex, tile: pa.Table) -> pa.Table:
 
     # A pair counts in the first dealing that brings it together.
     cells, _ = arrays.flat_values(tile["cells"].combine_chunks())
-    for earlier in cells.reshape(len(tile), -1).T[: tile["dealing"][0].as_py()]:
+    for earlier in cells.reshape(len(tile), tile["dealing"][0].as_py()).T:
         passed &= earlier[queries, None] != earlier[others]
 
     asking, asked = passed.any(axis=1), passed.any(axis=0)
@@ -172,6 +190,6 @@ def _compare(index: CollisionIndex, tile: pa.Table) -> pa.Table:
 
 def _unit_vectors(lists: pa.Array) -> np.ndarray:
     """Dividing by the largest component first keeps the squares from overflowing or vanishing."""
-    vectors = lists.flatten().to_numpy().reshape(len(lists), -1)
+    vectors = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

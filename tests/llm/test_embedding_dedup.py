@@ -6,8 +6,10 @@ import pytest
 
 from stayledger.llm import queries
 from stayledger.llm.embedding_dedup import CollisionIndex, link_near_duplicates
+from stayledger.operators.joins import ROWS_PER_LANE_SETTING
 from tests.llm import plain
 from tests.llm.corpora import assert_carried, documents
+from tests.support import configured
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -52,6 +54,23 @@ def test_odd_vectors_link_with_nothing_and_extreme_ones_by_direction(spark):
     assert linked.orderBy("vec_id").collect() == expected
 
 
+def test_a_pair_counts_once_however_many_dealings_and_lanes_it_meets_in(spark):
+    vectors = 1 + 0.01 * np.random.default_rng(3).standard_normal((45, 8))
+    rows = [(vec_id, vector, int(vec_id >= 40)) for vec_id, vector in enumerate(vectors.tolist())]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_LANE_SETTING: "10"}):
+        linked = link_near_duplicates(documents(spark, rows, schema=SCHEMA), CollisionIndex(chunk_size=20))
+        assert linked.orderBy("vec_id").select("n_links", "component_id").collect() == [(39, 0)] * 40 + [(4, 40)] * 5
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    """Two neighbouring single-precision numbers, whose cosines lie a few billionths either side of the threshold."""
+    near, far = 0.125, float(np.nextafter(np.float32(0.125), np.float32(1)))
+    index = CollisionIndex(threshold=1 / math.hypot(1, (near + far) / 2))
+    rows = [(0, [1.0, 0.0], 0), (1, [1.0, near], 0), (2, [1.0, 0.0], 1), (3, [1.0, far], 1)]
+    linked = link_near_duplicates(documents(spark, rows, schema=SCHEMA.replace("double", "float")), index)
+    assert [row.n_links for row in linked.orderBy("vec_id").collect()] == [1, 1, 0, 0]
+
+
 def test_an_empty_table_has_no_links(spark):
     assert link_near_duplicates(documents(spark, [], schema=SCHEMA)).collect() == []
 
