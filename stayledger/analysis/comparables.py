@@ -1,7 +1,7 @@
 """Each listing beside its closest competitors: like places of other hosts at the nearest prices.
 
 No pairs are formed. Each price of a market is first cut down to the few listings that can be anybody's comparables, so
-a market's size doesn't matter, only its number of prices. Those few are sorted, and look a fixed way up and down.
+a market's size doesn't matter, only its number of prices. The prices are sorted, and look a fixed way up and down.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,43 +31,48 @@ def benchmark(latest: DataFrame, count: int = 5) -> DataFrame:
     level, by_id = [*_MARKET, "price"], [F.col("listing_id")]
     few = top_ranked(offers.dropna(subset=[*_MARKET, "host_id"]), [*level, "host_id"], by_id, count)
     few = top_ranked(few.drop("rank"), level, by_id, 2 * count)
-    few = few.withColumn("listing", F.struct("listing_id", "host_id", *_MEANS.values()))
-    few = _with_next_rivals(few, "dearer", F.asc("price"), count)
-    few = _with_next_rivals(few, "cheaper", F.desc("price"), count)
-    few = few.withColumn("level", F.collect_list("listing").over(Window.partitionBy(*level)))
-
-    nearby = F.array_distinct(F.concat(_of_other_hosts("level"), "dearer", "cheaper"))
-    by_host = few.withColumn("closest", _closest(nearby, count)).dropDuplicates([*level, "host_id"])
-    levels = by_host.groupBy(*level).agg(
-        *named(by_host=F.map_from_entries(F.collect_list(F.struct("host_id", "closest"))), level=F.first("level"))
-    )
+    listing = F.struct("listing_id", "host_id", *_MEANS.values())
+    levels = _with_neighbours(few.groupBy(*level).agg(F.sort_array(F.collect_list(listing)).alias("level")), count)
+
+    def closest_for(host: Column) -> Column:
+        sides = [F.slice(_of_other_hosts(side, host), 1, count) for side in ("level", "dearer", "cheaper")]
+        return _closest(F.concat(*sides), count)
+
+    hosts = F.array_distinct("level.host_id")
+    by_host = F.map_from_arrays(hosts, F.transform(hosts, closest_for))
     # A host with no listing among the few finds all its comparables at its own price.
-    levels = levels.select(*level, "by_host", _closest(F.col("level"), count).alias("for_others"))
+    levels = levels.select(*level, *named(by_host=by_host, for_others=_closest(F.col("level"), count)))
     closest = F.coalesce(F.try_element_at("by_host", F.col("host_id")), "for_others")
     matched = lookup_join(offers, levels, level, where=F.col("host_id").isNotNull(), spread_by=["listing_id"])
     return matched.withColumn("closest", closest).select(*own, "closest.*").fillna({"comparable_count": 0})
 
 
-def _with_next_rivals(listings: DataFrame, name: str, by_price: Column, count: int) -> DataFrame:
-    """Add a list that holds the next ``count`` listings of other hosts, however many of the host's own lie between.
+def _with_neighbours(levels: DataFrame, count: int) -> DataFrame:
+    """Add the ``dearer`` and the ``cheaper`` listings, nearest first, with ``count`` rivals for each host of a price.
 
-    Each of those follows closely on the end of one of the host's next ``count`` unbroken runs.
+    Consecutive prices that one host has to itself form a block, and any other price is a block of its own. Of two
+    blocks in a row, one thus holds a rival of any host. The lists are made after the last sort, so no task holds many.
     """
-    market = Window.partitionBy(*_MARKET).orderBy(by_price, "listing_id")
-    host = Window.partitionBy(*_MARKET, "host_id")
-    after_runs = F.collect_list(F.when(F.col("ends_run"), _of_other_hosts("following")))
-    runs_before = F.count_if("ends_run").over(host.orderBy(by_price, "listing_id")) - F.col("ends_run").cast("int")
-    return (
-        listings.withColumn("following", F.collect_list("listing").over(market.rowsBetween(1, count)))
-        .withColumn("ends_run", ~F.lead("host_id").over(market).eqNullSafe(F.col("host_id")))
-        .withColumn("run", runs_before)
-        .withColumn(name, F.flatten(after_runs.over(host.orderBy("run").rangeBetween(0, count - 1))))
-        .drop("following", "ends_run", "run")
+    market = Window.partitionBy(*_MARKET)
+    by_price, by_block, reach = market.orderBy("price"), market.orderBy("block"), 2 * count
+    hosts = F.col("level.host_id")
+    owner = F.when(F.array_min(hosts) == F.array_max(hosts), F.array_min(hosts))
+    blocks = (
+        levels.withColumn("starts_block", F.coalesce(owner != F.lag(owner).over(by_price), F.lit(True)))
+        .withColumn("block", F.count_if("starts_block").over(by_price))
+        .groupBy(*_MARKET, "block")
+        .agg(F.sort_array(F.collect_list(F.struct("price", "level"))).alias("levels"))
+    )
+    lowest, highest = (F.slice(F.flatten(end), 1, reach) for end in (F.col("levels.level"), F.reverse("levels.level")))
+    sides = named(
+        dearer=F.flatten(F.collect_list(lowest).over(by_block.rowsBetween(1, reach))),
+        cheaper=F.flatten(F.reverse(F.collect_list(highest).over(by_block.rowsBetween(-reach, -1)))),
     )
+    return blocks.select(*_MARKET, "levels", *sides).select(*_MARKET, F.inline("levels"), "dearer", "cheaper")
 
 
-def _of_other_hosts(listings: str) -> Column:
-    return F.filter(listings, lambda other: other["host_id"] != F.col("host_id"))
+def _of_other_hosts(listings: str, host: Column) -> Column:
+    return F.filter(listings, lambda other: other["host_id"] != host)
 
 
 def _closest(rivals: Column, count: int) -> Column:
