@@ -162,8 +162,8 @@ class Table:
         return sorted(f"{data}/{folder}" for folder in stored - used)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A task reads whole row groups, so none is larger than a task."""
-        return rows.write.option("parquet.block.size", task_bytes(self.spark))
+        """A task reads whole row groups, so none is larger than a task. Zstandard halves hashed keys; Snappy can't."""
+        return rows.write.option("parquet.block.size", task_bytes(self.spark)).option("compression", "zstd")
 
     def _lacks_version(self, number: int) -> bool:
         return not self._files.exists(self._version_file(number))

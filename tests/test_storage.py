@@ -53,6 +53,11 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     assert table.unused_folders() == [f"{table.path}/data/{folder}" for folder in before["1"]]
 
 
+def test_hashed_keys_are_stored_in_little_more_than_half_their_length(spark, warehouse):
+    warehouse.write("gold.keys", spark.range(20_000).selectExpr("md5(string(id)) AS key"))
+    assert sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")) < 20_000 * 20
+
+
 def test_a_sandbox_leaves_its_sources_alone(spark, tmp_path):
     sandbox = Warehouse.sandbox(spark, write_tables(tmp_path, listings_raw=[sighting(1, "2020-05-10")]))
     sandbox.own_source("listings_raw").append(sandbox.source("listings_raw"))
