@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.dates import closed_end
 from stayledger.functions.keys import lower_name, surrogate_key
+from stayledger.operators.joins import fits_one_task
 from stayledger.operators.timeline import Fallback, join_timeline, oldest_first_timeline, on_month_starts
 from stayledger.schemas import HOST_PROFILE
 from stayledger.sources.warehouse import Warehouse
@@ -88,8 +89,11 @@ def versioned_fact(fact: DataFrame, timelines: Mapping[str, DataFrame]) -> DataF
 
 
 def gathered_by_month(rows: DataFrame) -> DataFrame:
-    """Rows that were shuffled by another key, ready to be written by month: few files each, and large months split."""
-    return rows.hint("rebalance", "month_start")
+    """Rows that were shuffled by another key, ready to be written by month without a heap of tiny files.
+
+    Only a small table is shuffled again for that. The tasks of a large one are full, and each writes its own months.
+    """
+    return rows.hint("rebalance", "month_start") if fits_one_task(rows) else rows
 
 
 def surrogate_key_of(dim: DataFrame) -> str:

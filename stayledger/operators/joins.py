@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.session import byte_count, materialize, small_frame
+from stayledger.session import byte_count, materialize, small_frame, task_bytes
 from stayledger.sources.files import Files
 
 # Rows take several times more room in memory than in Parquet, which a broadcast has to allow for.
@@ -83,12 +83,20 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return _is_small(lookup, _EXPANSION)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from files that add up to no more than one task reads."""
+    return _files_fit(rows, task_bytes(rows.sparkSession))
+
+
 def _is_small(rows: DataFrame, expansion: int = 1) -> bool:
     """Whether ``rows`` come from files that add up to no more than the session's broadcast threshold."""
+    return _files_fit(rows, byte_count(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")) // expansion)
+
+
+def _files_fit(rows: DataFrame, room: int) -> bool:
     paths = [unquote(uri) for uri in rows.inputFiles()]
-    room = byte_count(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     for path in paths:
-        room -= Files(rows.sparkSession, path).size(path) * expansion
+        room -= Files(rows.sparkSession, path).size(path)
         if room < 0:
             return False
     return bool(paths)

@@ -7,10 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stayledger.models import star
+from stayledger.models.derived import derive
 from stayledger.plans import build
 from stayledger.plans.staleness import RawInventory
 from stayledger.sources.warehouse import Warehouse
 from tests.markets import month, sighting, write_odd_market, write_tables
+from tests.support import physical_plan
 
 ROWS = 12_000
 
@@ -60,3 +63,8 @@ def test_a_session_keeps_its_own_smaller_tasks(one_core, large_market):
     one_core.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     Warehouse(one_core, large_market).source("listings_raw")
     assert one_core.conf.get("spark.sql.files.maxPartitionBytes") == "8k"
+
+
+def test_a_large_table_is_not_shuffled_again_to_be_written_by_month(one_core, large_market, capsys):
+    plan = physical_plan(star.gathered_by_month(derive(one_core, large_market).latest()), capsys)
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
