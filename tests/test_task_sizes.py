@@ -7,11 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stayledger.catalog import QUERIES
 from stayledger.models import star
 from stayledger.models.derived import derive
 from stayledger.plans import build
 from stayledger.plans.staleness import RawInventory
 from stayledger.sources.warehouse import Warehouse
+from tests.comparison import assert_defined
 from tests.markets import month, sighting, write_odd_market, write_tables
 from tests.support import physical_plan
 
@@ -68,3 +70,9 @@ def test_a_session_keeps_its_own_smaller_tasks(one_core, large_market):
 def test_a_large_table_is_not_shuffled_again_to_be_written_by_month(one_core, large_market, capsys):
     plan = physical_plan(star.gathered_by_month(derive(one_core, large_market).latest()), capsys)
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+
+
+def test_an_upsert_picks_its_winners_in_shares(one_core, large_market):
+    unique = QUERIES["bronze_listing_upsert"](one_core, large_market)
+    assert_written_in_shares(unique.inputFiles())
+    assert_defined(unique, "bronze_listing_upsert", large_market)
