@@ -1,6 +1,6 @@
 """Which areas earn most, and with which kinds of listing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import named
@@ -82,14 +82,12 @@ def rollup(latest: DataFrame) -> DataFrame:
     prices = by_price.groupingSets([[*keys, "price"] for keys in prefixes], *_ROLLUP_KEYS, "price").agg(
         level, *named(listing_months=F.sum("listing_months"), revenue=F.sum("revenue"))
     )
-    by_host = latest.select(*_ROLLUP_KEYS, "host_id").distinct()
-    hosts = by_host.rollup(*_ROLLUP_KEYS).agg(level, F.count_distinct("host_id").alias("hosts"))
     # A listing has one row per month, so only the grand total has to look for distinct ones.
     all_listings = latest.agg(*named(level_name=F.lit("total"), listings=F.count_distinct("listing_id")))
 
     keys = ["level_name", *_ROLLUP_KEYS]
     return (
-        with_positions(union_all([prices, hosts, all_listings]), keys, "price", "listing_months")
+        with_positions(union_all([prices, _hosts_by_level(latest), all_listings]), keys, "price", "listing_months")
         .groupBy(*keys)
         .agg(
             *named(
@@ -101,3 +99,23 @@ def rollup(latest: DataFrame) -> DataFrame:
         )
         .where(F.col("listings") > 0)
     )
+
+
+def _hosts_by_level(latest: DataFrame) -> DataFrame:
+    """The distinct ``hosts`` of every group of the roll-up.
+
+    A host's finest groups are gathered once, and the coarser ones follow from those. So hosts aren't held and shuffled
+    once per level, and the number of groups bounds a host's list, however many listings it has.
+    """
+
+    def groups_at(length: int, level: str) -> Column:
+        def group_of(finest: Column) -> Column:
+            keys = {key: F.when(F.lit(index < length), finest[key]) for index, key in enumerate(_ROLLUP_KEYS)}
+            return F.struct(*named(level_name=F.lit(level), **keys))
+
+        return F.array_distinct(F.transform("groups", group_of))
+
+    by_host = latest.groupBy("host_id").agg(F.collect_set(F.struct(*_ROLLUP_KEYS)).alias("groups"))
+    groups = F.concat(*(groups_at(length, level) for length, level in enumerate(_ROLLUP_LEVELS)))
+    members = by_host.select("host_id", F.inline(groups))
+    return members.groupBy("level_name", *_ROLLUP_KEYS).agg(F.count("host_id").alias("hosts"))

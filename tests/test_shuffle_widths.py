@@ -27,3 +27,10 @@ def test_comparables_are_found_past_long_runs_without_sorting_lists_of_rivals(sp
     found = QUERIES["comparable_listings"](spark, sources)
     assert not any(re.search("dearer|cheaper", columns) for columns in inputs_of("Sort", physical_plan(found, capsys)))
     assert_defined(found, "comparable_listings", sources)
+
+
+def test_the_rollup_does_not_shuffle_hosts_once_per_level(spark, odd_market, capsys):
+    rollup = QUERIES["market_rollup"](spark, odd_market)
+    with_hosts = [columns for columns in inputs_of("Exchange", physical_plan(rollup, capsys)) if "host_id" in columns]
+    assert not any(re.search("grouping_id|level_name", columns) for columns in with_hosts)
+    assert_defined(rollup, "market_rollup", odd_market)
