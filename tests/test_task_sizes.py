@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stayledger.catalog import QUERIES
+from stayledger.ingest.listings import MONTHLY_LOAD, load_listings
 from stayledger.models import star
 from stayledger.models.derived import derive
 from stayledger.plans import build
@@ -76,3 +77,8 @@ def test_an_upsert_picks_its_winners_in_shares(one_core, large_market):
     unique = QUERIES["bronze_listing_upsert"](one_core, large_market)
     assert_written_in_shares(unique.inputFiles())
     assert_defined(unique, "bronze_listing_upsert", large_market)
+
+
+def test_a_monthly_load_copies_the_stored_rows_in_shares(one_core, large_market, tmp_path):
+    raw = load_listings(Warehouse.sandbox(one_core, large_market), str(tmp_path), MONTHLY_LOAD)
+    assert_written_in_shares(raw.inputFiles())
