@@ -13,8 +13,12 @@ LGA_CODE_LETTERS = "LGA"
 
 def surrogate_key(*columns: str) -> Column:
     """The hexadecimal MD5 of the columns' text. It is never null."""
-    parts = [F.coalesce(F.col(column).cast("string"), F.lit(NULL_KEY_PART)) for column in columns]
-    return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+    return F.md5(F.concat_ws(KEY_SEPARATOR, *map(key_part, columns)))
+
+
+def key_part(column: str) -> Column:
+    """The text under which a column enters a surrogate key. It is never null."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_KEY_PART))
 
 
 def lower_name(name: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.dates import closed_end
-from stayledger.functions.keys import lower_name, surrogate_key
+from stayledger.functions.keys import key_part, lower_name, surrogate_key
 from stayledger.operators.joins import fits_one_task
 from stayledger.operators.timeline import Fallback, join_timeline, oldest_first_timeline, on_month_starts
 from stayledger.schemas import HOST_PROFILE
@@ -23,6 +23,8 @@ NATURAL_KEYS = {
 # The natural keys that are compared without case and outer spaces.
 _NAMES = ("host_neighbourhood", "property_type", "room_type")
 
+_HOST_START = "host_start"
+
 _FACT_VALUES = (
     "host_id",
     "listing_neighbourhood",
@@ -71,11 +73,16 @@ def key_timelines(*dims: DataFrame, fallback: Fallback = "earliest") -> dict[str
     """For each dimension, by its surrogate key: the version that counts for every natural key and month.
 
     That is the oldest version in force on the month's first day. If none is, ``fallback`` chooses.
+    A version is named by its surrogate key, but a host's by ``host_start``, from which that key is hashed: hosts are
+    many, and hashes don't compress in a shuffle.
     """
     timelines = {}
     for dim in dims:
         key = surrogate_key_of(dim)
-        timelines[key] = on_month_starts(oldest_first_timeline(fold_names(dim), NATURAL_KEYS[key], [key], fallback))
+        versions, name = fold_names(dim), key
+        if key == "host_sk":
+            versions, name = versions.withColumn(_HOST_START, key_part("valid_from")), _HOST_START
+        timelines[key] = on_month_starts(oldest_first_timeline(versions, NATURAL_KEYS[key], [name], fallback))
     return timelines
 
 
@@ -85,7 +92,12 @@ def versioned_fact(fact: DataFrame, timelines: Mapping[str, DataFrame]) -> DataF
     for key, timeline in timelines.items():
         linked = join_timeline(linked, timeline, NATURAL_KEYS[key], "month_start")
     row_key = surrogate_key("listing_id", "month_start").alias("listing_month_sk")
-    return gathered_by_month(linked).select(row_key, "month_start", *timelines, *_FACT_VALUES)
+    host_key = F.when(F.col(_HOST_START).isNotNull(), surrogate_key("host_id", _HOST_START))
+    keys = [host_key.alias(key) if key == "host_sk" else key for key in timelines]
+    # A stream's batch names no files, and small timelines say nothing of its size.
+    if fact.inputFiles():
+        linked = gathered_by_month(linked)
+    return linked.select(row_key, "month_start", *keys, *_FACT_VALUES)
 
 
 def gathered_by_month(rows: DataFrame) -> DataFrame:

@@ -3,10 +3,15 @@
 import random
 import re
 
+import pytest
+
 from stayledger.catalog import QUERIES
+from stayledger.models import star
+from stayledger.models.derived import derive
+from stayledger.sources.warehouse import Warehouse
 from tests.comparison import assert_defined
 from tests.markets import month, sighting, write_tables
-from tests.support import physical_plan
+from tests.support import configured, physical_plan
 
 
 def inputs_of(operator: str, plan: str) -> list[str]:
@@ -34,3 +39,15 @@ def test_the_rollup_does_not_shuffle_hosts_once_per_level(spark, odd_market, cap
     with_hosts = [columns for columns in inputs_of("Exchange", physical_plan(rollup, capsys)) if "host_id" in columns]
     assert not any(re.search("grouping_id|level_name", columns) for columns in with_hosts)
     assert_defined(rollup, "market_rollup", odd_market)
+
+
+@pytest.fixture
+def gold_shuffles(spark, odd_market, capsys) -> list[str]:
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        timelines = star.key_timelines(*star.dimensions(Warehouse(spark, odd_market)).values())
+        fact = star.versioned_fact(derive(spark, odd_market).fact(), timelines)
+        return inputs_of("Exchange", physical_plan(fact, capsys))
+
+
+def test_host_keys_are_hashed_after_the_last_shuffle(gold_shuffles):
+    assert not any("host_sk" in columns for columns in gold_shuffles)
