@@ -11,8 +11,9 @@ from stayledger.catalog import QUERIES
 from stayledger.ingest.listings import MONTHLY_LOAD, load_listings
 from stayledger.models import star
 from stayledger.models.derived import derive
-from stayledger.plans import build
+from stayledger.plans import build, incremental
 from stayledger.plans.staleness import RawInventory
+from stayledger.settings import AS_OF
 from stayledger.sources.warehouse import Warehouse
 from tests.comparison import assert_defined
 from tests.markets import month, sighting, write_odd_market, write_tables
@@ -82,3 +83,9 @@ def test_an_upsert_picks_its_winners_in_shares(one_core, large_market):
 def test_a_monthly_load_copies_the_stored_rows_in_shares(one_core, large_market, tmp_path):
     raw = load_listings(Warehouse.sandbox(one_core, large_market), str(tmp_path), MONTHLY_LOAD)
     assert_written_in_shares(raw.inputFiles())
+
+
+def test_a_mart_refresh_stores_its_fact_in_shares(one_core, large_market):
+    warehouse = Warehouse.sandbox(one_core, large_market)
+    incremental.refresh_area_mart(warehouse, AS_OF)
+    assert_written_in_shares(warehouse.read(incremental.FACT).inputFiles())
