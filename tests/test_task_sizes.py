@@ -89,3 +89,9 @@ def test_a_mart_refresh_stores_its_fact_in_shares(one_core, large_market):
     warehouse = Warehouse.sandbox(one_core, large_market)
     incremental.refresh_area_mart(warehouse, AS_OF)
     assert_written_in_shares(warehouse.read(incremental.FACT).inputFiles())
+
+
+def test_the_monthly_fact_is_written_in_shares(one_core, large_market):
+    fact = QUERIES["fact_listings_monthly"](one_core, large_market)
+    assert_written_in_shares(fact.inputFiles())
+    assert_defined(fact, "fact_listings_monthly", large_market)
