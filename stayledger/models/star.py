@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.dates import closed_end
 from stayledger.functions.keys import key_part, lower_name, surrogate_key
+from stayledger.functions.measures import stay_measures
 from stayledger.operators.joins import fits_one_task
 from stayledger.operators.timeline import Fallback, join_timeline, oldest_first_timeline, on_month_starts
 from stayledger.schemas import HOST_PROFILE
@@ -87,8 +88,12 @@ def key_timelines(*dims: DataFrame, fallback: Fallback = "earliest") -> dict[str
 
 
 def versioned_fact(fact: DataFrame, timelines: Mapping[str, DataFrame]) -> DataFrame:
-    """Every row of the monthly fact, once, with the surrogate key from each of ``key_timelines``."""
-    linked = fold_names(fact)
+    """Every row of the monthly fact, once, with the surrogate key from each of ``key_timelines``.
+
+    Stays and revenue follow from a row's other columns, so they are worked out again and not shuffled.
+    """
+    measures = stay_measures()
+    linked = fold_names(fact).drop(*measures)
     for key, timeline in timelines.items():
         linked = join_timeline(linked, timeline, NATURAL_KEYS[key], "month_start")
     row_key = surrogate_key("listing_id", "month_start").alias("listing_month_sk")
@@ -97,7 +102,7 @@ def versioned_fact(fact: DataFrame, timelines: Mapping[str, DataFrame]) -> DataF
     # A stream's batch names no files, and small timelines say nothing of its size.
     if fact.inputFiles():
         linked = gathered_by_month(linked)
-    return linked.select(row_key, "month_start", *keys, *_FACT_VALUES)
+    return linked.withColumns(measures).select(row_key, "month_start", *keys, *_FACT_VALUES)
 
 
 def gathered_by_month(rows: DataFrame) -> DataFrame:

@@ -51,3 +51,7 @@ def gold_shuffles(spark, odd_market, capsys) -> list[str]:
 
 def test_host_keys_are_hashed_after_the_last_shuffle(gold_shuffles):
     assert not any("host_sk" in columns for columns in gold_shuffles)
+
+
+def test_stays_and_revenue_are_not_shuffled_with_the_gold_fact(gold_shuffles):
+    assert not any(re.search("stays_in_month|est_revenue", columns) for columns in gold_shuffles)
