@@ -11,6 +11,7 @@ from stayledger.catalog import QUERIES
 from stayledger.ingest.listings import MONTHLY_LOAD, load_listings
 from stayledger.models import star
 from stayledger.models.derived import derive
+from stayledger.operators.joins import ROWS_PER_LANE_SETTING
 from stayledger.plans import build, incremental
 from stayledger.plans.staleness import RawInventory
 from stayledger.settings import AS_OF
@@ -95,3 +96,15 @@ def test_the_monthly_fact_is_written_in_shares(one_core, large_market):
     fact = QUERIES["fact_listings_monthly"](one_core, large_market)
     assert_written_in_shares(fact.inputFiles())
     assert_defined(fact, "fact_listings_monthly", large_market)
+
+
+@pytest.mark.parametrize("repeats", [0, ROWS])
+def test_an_upsert_splits_one_row_group_and_one_shuffle_partition(one_core, tmp_path, repeats):
+    one_core.conf.set("spark.sql.shuffle.partitions", "1")
+    one_core.conf.set(ROWS_PER_LANE_SETTING, "500")
+    rows = [sighting(number, month(number % 2)) for number in range(ROWS)]
+    rows += [sighting(0, month(0), price) for price in range(repeats)]
+    market = write_tables(write_odd_market(tmp_path, seed=2), listings_raw=rows)
+    unique = QUERIES["bronze_listing_upsert"](one_core, market)
+    assert_written_in_shares(unique.inputFiles())
+    assert_defined(unique, "bronze_listing_upsert", market)
