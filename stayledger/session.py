@@ -83,7 +83,7 @@ def limit_task_size(spark: SparkSession) -> None:
     """Lower the session's task sizes to ``task_bytes``. They stay so, as Spark looks at them only when a job runs.
 
     Listings take some twenty times more room in a sort than in Parquet. A task of Spark's default size would hold
-    gigabytes of them, and spill, in every partitioned write and in every search for the latest rows.
+    gigabytes of them, and spill, in every search for the latest rows.
     """
     size = task_bytes(spark)
     limits = {

@@ -32,6 +32,12 @@ WHOLE_TABLE = ""
 
 _DERIVED_PARTITION = "part"
 
+# A task writes this many partitions side by side, and sorts only the rows after that. A session may set another number.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 100
+
+# Every open file has buffers of a page's size.
+_PAGE_BYTES = 256 * 1024
+
 
 @dataclass(frozen=True)
 class Version:
@@ -124,7 +130,11 @@ class Table:
         return [name for (name,) in rows.select(value.cast("string")).distinct().collect()]
 
     def stage(self, rows: DataFrame) -> Folders:
-        """Write ``rows`` to new folders, which readers ignore until ``commit`` names them."""
+        """Write ``rows`` to new folders, which readers ignore until ``commit`` names them.
+
+        Rows go straight to an open file per partition. Spark by itself would sort them by partition first, and
+        a task would hold all that it reads, which is never less than a row group of the source, however large.
+        """
         batch = f"write={uuid.uuid4()}"
         target = f"{self.path}/data/{batch}"
         partition = self.partition_by
@@ -133,7 +143,9 @@ class Table:
             return {WHOLE_TABLE: [batch]}
         if isinstance(partition, Column):
             rows, partition = rows.withColumn(_DERIVED_PARTITION, partition), _DERIVED_PARTITION
-        self._writer(rows).partitionBy(partition).parquet(target)
+        if rows.sparkSession.conf.get(_OPEN_FILES_SETTING, None) is None:
+            rows.sparkSession.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+        self._writer(rows).option("parquet.page.size", _PAGE_BYTES).partitionBy(partition).parquet(target)
         names = [entry.name for entry in self._files.entries(target) if entry.is_folder]
         return {name.partition("=")[2]: [f"{batch}/{name}"] for name in names}
 

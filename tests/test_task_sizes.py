@@ -1,6 +1,7 @@
 """A task's share of the listings is set by its size, and not by the number of cores. All listings are made up."""
 
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -108,3 +109,30 @@ def test_an_upsert_splits_one_row_group_and_one_shuffle_partition(one_core, tmp_
     unique = QUERIES["bronze_listing_upsert"](one_core, market)
     assert_written_in_shares(unique.inputFiles())
     assert_defined(unique, "bronze_listing_upsert", market)
+
+
+def never_held_back(rows, folder: str):
+    """``rows`` in one task, which fails unless two files below ``folder`` are begun before its input ends."""
+
+    def pass_on(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while len(list(Path(folder).rglob("part-*.parquet"))) < 2:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the task holds its rows back")
+            time.sleep(0.1)
+
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return rows.coalesce(1).mapInArrow(pass_on, rows.schema)
+
+
+def test_the_monthly_fact_is_written_as_it_is_read(one_core, large_market, tmp_path):
+    warehouse = Warehouse(one_core, str(tmp_path))
+    fact = never_held_back(derive(one_core, large_market).fact(), warehouse.root)
+    assert_defined(warehouse.write("silver.fact_listings_monthly", fact), "fact_listings_monthly", large_market)
+
+
+def test_a_task_with_more_months_than_open_files_writes_them_all(one_core, odd_market):
+    one_core.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
+    assert_defined(QUERIES["fact_listings_monthly"](one_core, odd_market), "fact_listings_monthly", odd_market)
+    assert one_core.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "2"
