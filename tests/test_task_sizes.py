@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stayledger.catalog import QUERIES
-from stayledger.ingest.listings import MONTHLY_LOAD, load_listings
+from stayledger.ingest.listings import MONTHLY_LOAD, load_listings, prepare_raw_table
 from stayledger.models import star
 from stayledger.models.derived import derive
 from stayledger.operators.joins import ROWS_PER_LANE_SETTING
@@ -136,3 +136,10 @@ def test_a_task_with_more_months_than_open_files_writes_them_all(one_core, odd_m
     one_core.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
     assert_defined(QUERIES["fact_listings_monthly"](one_core, odd_market), "fact_listings_monthly", odd_market)
     assert one_core.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "2"
+
+
+def test_raw_listings_are_stored_by_source_file_as_they_are_read(one_core, large_market, tmp_path):
+    warehouse, rows = Warehouse(one_core, str(tmp_path)), derive(one_core, large_market).raw()
+    raw = prepare_raw_table(warehouse)
+    raw.append(never_held_back(rows.withColumn("source_file", rows.scraped_date.cast("string")), warehouse.root))
+    assert [raw.read([source]).count() for source in raw.version().folders] == [ROWS / 2] * 2
