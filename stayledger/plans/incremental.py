@@ -4,6 +4,7 @@ The fact and the mart each record what their months were made from, in the commi
 reads only new deliveries and the months that they touch, and one that is repeated or restarted counts nothing twice.
 """
 
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,7 @@ from stayledger.functions.dates import loaded_before
 from stayledger.models import marts, silver, star
 from stayledger.operators.joins import group_join, union_all
 from stayledger.plans import staleness
+from stayledger.session import shuffling_into, task_count
 from stayledger.sources.table import Table
 from stayledger.sources.warehouse import Warehouse
 
@@ -51,16 +53,30 @@ def _update_mart(mart: Table, fact: Table, hosts: Table) -> None:
     if progress == before:
         return
     stale = [month for month in inputs | seen if inputs.get(month) != seen.get(month)]
-    if same_rows := seen.keys() - stale:
+    if (same_rows := seen.keys() - stale) and before["hosts"] != progress["hosts"]:
         rows = fact.read(same_rows)
-        stale += staleness.months_with_other_versions(rows, "host_id", hosts, before["hosts"], marts.host_weights)
+        with _shuffles_for(rows, hosts):
+            stale += staleness.months_with_other_versions(rows, "host_id", hosts, before["hosts"], marts.host_weights)
 
-    measured = marts.area_measures(fact.read(stale), hosts.read())
-    if not mart.exists():
-        mart.overwrite(marts.with_changes(measured, marts.AREA), **progress)
-        return
+    rows = fact.read(stale)
+    with _shuffles_for(rows, hosts):
+        measured = marts.area_measures(rows, hosts.read())
+        if mart.exists():
+            changed = _changed_months(measured, mart.read(seen.keys() - stale))
+            mart.overwrite_partitions(changed, dropping=stale, **progress)
+        else:
+            mart.overwrite(marts.with_changes(measured, marts.AREA), **progress)
+
+
+def _shuffles_for(fact_rows: DataFrame, hosts: Table) -> AbstractContextManager[None]:
+    """Fact rows and host versions are sorted to be joined, so the number of tasks has to grow with them."""
+    return shuffling_into(hosts.spark, task_count(fact_rows.select("host_id").union(hosts.read().select("host_id"))))
+
+
+def _changed_months(measured: DataFrame, stored: DataFrame) -> DataFrame:
+    """The mart's rows of the ``measured`` months, and of those ``stored`` ones in which a percent change moves."""
     changes = F.struct("pct_change_active", "pct_change_inactive")
-    untouched = mart.read(seen.keys() - stale).withColumn("stored_changes", changes)
+    untouched = stored.withColumn("stored_changes", changes)
     differs = F.bool_or(~changes.eqNullSafe(F.col("stored_changes"))).over(Window.partitionBy(_MONTH))
     rows = marts.with_changes(union_all([measured, untouched]), marts.AREA).withColumn("differs", differs)
-    mart.overwrite_partitions(rows.where("differs").drop("differs", "stored_changes"), dropping=stale, **progress)
+    return rows.where("differs").drop("differs", "stored_changes")

@@ -3,8 +3,9 @@
 import math
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from tempfile import TemporaryDirectory
@@ -96,6 +97,21 @@ def limit_task_size(spark: SparkSession) -> None:
             spark.conf.set(setting, limit)
 
 
+@contextmanager
+def shuffling_into(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Jobs run inside shuffle into at least ``tasks`` partitions. Adaptive execution merges the small ones again."""
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, max(tasks, int(before or spark.conf.get("spark.sql.shuffle.partitions"))))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def byte_count(size: str) -> int:
     """A size as Spark's settings write it, such as ``10MB``, in bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()

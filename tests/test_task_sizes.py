@@ -10,7 +10,7 @@ import pytest
 
 from stayledger.catalog import QUERIES
 from stayledger.ingest.listings import MONTHLY_LOAD, load_listings, prepare_raw_table
-from stayledger.models import star
+from stayledger.models import marts, star
 from stayledger.models.derived import derive
 from stayledger.operators.joins import ROWS_PER_LANE_SETTING
 from stayledger.plans import build, incremental
@@ -143,3 +143,20 @@ def test_raw_listings_are_stored_by_source_file_as_they_are_read(one_core, large
     raw = prepare_raw_table(warehouse)
     raw.append(never_held_back(rows.withColumn("source_file", rows.scraped_date.cast("string")), warehouse.root))
     assert [raw.read([source]).count() for source in raw.version().folders] == [ROWS / 2] * 2
+
+
+def test_a_mart_refresh_joins_its_hosts_in_shares_despite_one_shuffle_partition(one_core, large_market, monkeypatch):
+    one_core.conf.set("spark.sql.shuffle.partitions", "1")
+    one_core.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    weigh_by_host, by_task = marts.weigh_by_host, Counter()
+
+    def weigh_and_count(fact, hosts):
+        weighed = weigh_by_host(fact, hosts)
+        by_task.update(row.task for row in weighed.selectExpr("spark_partition_id() AS task", "*").collect())
+        return weighed
+
+    monkeypatch.setattr(marts, "weigh_by_host", weigh_and_count)
+    incremental.refresh_area_mart(Warehouse.sandbox(one_core, large_market), AS_OF)
+    assert by_task.total() == ROWS
+    assert max(by_task.values()) <= ROWS / 3
+    assert one_core.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
