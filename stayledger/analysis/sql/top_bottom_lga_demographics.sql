@@ -1,6 +1,6 @@
 -- uses: mart_host_neighbourhood, census_records
 WITH means AS (
-    SELECT host_neighbourhood_lga AS name, avg(avg_est_revenue_active)::DECIMAL(38, 9) AS mean
+    SELECT host_neighbourhood_lga AS name, avg(avg_est_revenue_active::DECIMAL(38, 2))::DECIMAL(38, 9) AS mean
     FROM mart_host_neighbourhood WHERE month_start BETWEEN DATE '2020-05-01' AND DATE '2021-04-01' GROUP BY ALL
 ), extremes AS (
     SELECT *, rank() OVER (ORDER BY mean DESC NULLS FIRST) <= 3 AS is_top FROM means

@@ -59,5 +59,5 @@ def _replay_loads(sandbox: Warehouse, split_at: datetime) -> Iterator[None]:
     """Take the raw table back to the loads before ``split_at`` and pause; then add the later ones and pause again."""
     raw, table = sandbox.source("listings_raw"), sandbox.source_table("listings_raw", F.md5("source_file"))
     for batch in (loaded_before(split_at), ~loaded_before(split_at)):
-        table.append(raw.where(batch))
+        table.append(table.spread(raw.where(batch)))
         yield

@@ -3,6 +3,7 @@
 import re
 import time
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from stayledger.models import marts, star
 from stayledger.models.derived import derive
 from stayledger.operators.joins import ROWS_PER_LANE_SETTING
 from stayledger.plans import build, incremental
+from stayledger.plans.queries import _replay_loads
 from stayledger.plans.staleness import RawInventory
 from stayledger.settings import AS_OF
 from stayledger.sources.warehouse import Warehouse
@@ -160,3 +162,34 @@ def test_a_mart_refresh_joins_its_hosts_in_shares_despite_one_shuffle_partition(
     assert by_task.total() == ROWS
     assert max(by_task.values()) <= ROWS / 3
     assert one_core.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+@pytest.fixture(scope="module")
+def many_sources(tmp_path_factory) -> str:
+    """One row group with more source files than a task keeps open. Half of it is copies of one row."""
+    rows = [sighting(number, month(0), source_file=f"{number % 110}.csv") for number in range(ROWS // 2)]
+    rows += [sighting(None, None)] * (ROWS // 2)
+    return write_tables(write_odd_market(tmp_path_factory.mktemp("many-sources"), seed=2), listings_raw=rows)
+
+
+def test_a_monthly_load_copies_a_row_group_of_many_source_files_in_shares(one_core, many_sources, tmp_path):
+    warehouse = Warehouse.sandbox(one_core, many_sources)
+    raw = load_listings(warehouse, str(tmp_path), MONTHLY_LOAD)
+    assert_written_in_shares(raw.inputFiles())
+    assert Counter(raw.collect()) == Counter(warehouse.base.source("listings_raw").collect())
+
+
+def test_a_row_group_of_many_source_files_is_keyed_in_shares(one_core, many_sources):
+    warehouse = Warehouse.sandbox(one_core, many_sources)
+    assert_written_in_shares(build.build_bronze(warehouse, RawInventory(warehouse))[build.KEYED].inputFiles())
+
+
+def test_a_row_group_of_many_source_files_is_replayed_in_shares(one_core, many_sources):
+    warehouse = Warehouse.sandbox(one_core, many_sources)
+    for _ in _replay_loads(warehouse, datetime(2021, 6, 1)):
+        assert_written_in_shares(warehouse.source("listings_raw").inputFiles())
+
+
+def test_source_files_that_lie_apart_are_not_shuffled(one_core, tmp_path):
+    rows = one_core.range(ROWS, numPartitions=4).selectExpr("string(id DIV 50) AS source_file")
+    assert Warehouse(one_core, str(tmp_path)).table("bronze.files", "source_file").spread(rows) is rows
