@@ -19,21 +19,14 @@ from tokenizers import Encoding, Tokenizer, pre_tokenizers
 
 from stayledger.functions.columns import named
 from stayledger.llm import arrays
-from stayledger.llm.frames import (
-    BATCH_BYTES,
-    bound_batches,
-    broadcast,
-    shuffle_partitions,
-    stored,
-    valid_text,
-    with_rank,
-)
+from stayledger.llm.frames import bound_batches, broadcast, shuffle_partitions, stored, valid_text, with_rank
 from stayledger.llm.word_cache import CUT_BEFORE, WordCache
 from stayledger.session import small_frame
 
 # The pieces of one length are numbered in lanes of about this many, or fewer if that leaves tasks idle.
 _MOST_IN_LANE, _FEWEST_IN_LANE = 50_000, 100
 
+_TEXT_AT_ONCE = 1 << 20
 _WORDS_AT_ONCE = 1_000
 
 
@@ -68,7 +61,7 @@ def cut_pieces(
     encoder = broadcast(_encoder(Tokenizer.from_file(str(tokenizer_file)), read_special_tokens))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches, 2 * BATCH_BYTES):
+        for batch in arrays.small_batches(batches, _TEXT_AT_ONCE):
             ids, bounds = arrays.flat_values(encoder.value(batch["text"]))
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // capacity)

@@ -38,7 +38,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, hot_holders
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    cut = F.arrow_udf(_cut, _RESULT)
+    # Unmarked, the cut would be copied into any filter on its results, and run twice, by two Python workers per task.
+    cut = F.arrow_udf(_cut, _RESULT).asNondeterministic()
     return with_repeats(documents, BlockAnchors(window), lambda spans: cut("text", spans), hot_holders)
 
 

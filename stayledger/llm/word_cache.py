@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stayledger.llm.arrays import distinct, flat_bytes, list_bounds, to_binaries, to_lists
+from stayledger.llm.arrays import distinct, flat_bytes, flat_values, list_bounds, to_binaries, to_lists
 from stayledger.llm.words import hash_slices
 
 # A text is cut before these: before the white space wherever it follows something visible, else only after a letter.
@@ -26,8 +26,7 @@ class WordCache:
 
     def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 40 << 20):
         self._encode, self._capacity = encode, capacity
-        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
-        self._entry_of_slot = None
+        self._entry_of_slot = self._words = self._ids = None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
@@ -39,21 +38,48 @@ class WordCache:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._entry_of_slot is None:
             self._entry_of_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+            self._words, self._ids = _GrowingRows(np.uint8, self._capacity), _GrowingRows(np.int32, self._capacity)
+        known_words, known_ids = self._words.as_binaries(), self._ids.as_lists()
         data, bounds = flat_bytes(words)
         slots = hash_slices(data, bounds[:-1], np.diff(bounds)) >> 64 - _SLOT_BITS
         entries = self._entry_of_slot[slots]
-        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+        is_new = pc.not_equal(known_words.take(entries), words).to_numpy(zero_copy_only=False)
         new_words, new_slots = words.filter(is_new), slots[is_new]
         new_ids = self._encode(new_words.cast(pa.string()))
-        ids = pa.concat_arrays([self._ids.take(entries), new_ids])
+        ids = pa.concat_arrays([known_ids.take(entries), new_ids])
 
-        if self._words.nbytes + self._ids.nbytes + new_words.nbytes + new_ids.nbytes <= self._capacity:
+        if known_words.nbytes + known_ids.nbytes + new_words.nbytes + new_ids.nbytes <= self._capacity:
             free = np.flatnonzero(self._entry_of_slot[new_slots] == 0)
-            self._entry_of_slot[new_slots[free]] = len(self._words) + free
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+            self._entry_of_slot[new_slots[free]] = len(known_words) + np.arange(len(free))
+            self._words.append(*flat_bytes(new_words.take(free)))
+            self._ids.append(*flat_values(new_ids.take(free)))
         return ids.take(np.where(is_new, len(words) + np.cumsum(is_new) - 1, np.arange(len(words))))
 
 
+class _GrowingRows:
+    """A ragged array of up to ``capacity`` bytes that starts with one empty row.
+
+    Its room is reserved at once and takes memory only as it fills, so neither adding nor reading copies the rows.
+    """
+
+    def __init__(self, dtype: type, capacity: int):
+        self._values = np.empty(capacity // np.dtype(dtype).itemsize, dtype)
+        self._bounds, self._count = np.zeros(capacity // 4 + 2, np.int32), 1
+
+    def append(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        end = self._bounds[self._count]
+        self._values[end : end + len(values)] = values
+        self._bounds[self._count : self._count + len(bounds)] = end + bounds
+        self._count += len(bounds) - 1
+
+    def as_binaries(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._values)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers)
+
+    def as_lists(self) -> pa.Array:
+        return to_lists(self._values, self._bounds[: self._count + 1])
+
+
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     lead, last, this = data[:-2], data[1:-1], data[2:]
     # The two bytes of the characters from U+00C0 to U+07FF start with 0xC3 to 0xDF. None of them is white space.

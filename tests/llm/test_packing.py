@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -77,6 +78,16 @@ def test_null_and_repeated_ids_are_documents_and_no_rows_give_no_pieces(spark):
     assert packed([]) == []
 
 
+def test_a_large_batch_is_tokenised_a_megabyte_at_a_time(spark, monkeypatch):
+    def bytes_at_once(texts):
+        return pa.array([[texts.nbytes]] * len(texts), pa.list_(pa.int32()))
+
+    monkeypatch.setattr(packing, "_encoder", lambda *_: bytes_at_once)
+    texts = spark.range(500, numPartitions=1).selectExpr("id AS doc_id", "repeat('a ', 5000) AS text")
+    pieces = packing.cut_pieces(texts, queries.vocabulary_file(queries.TOKENIZER_FILE), 2, 16).collect()
+    assert len(pieces) == 500 and max(np.frombuffer(piece.ids, "<u4")[0] for piece in pieces) < 1_100_000
+
+
 def test_the_query_fills_its_sequences_and_checksums_the_pieces(spark, sample):
     tokenizer = Tokenizer.from_file(str(queries.vocabulary_file(queries.TOKENIZER_FILE)))
     ids = {key: np.array([*tokenizer.encode(text).ids, 2], "<u4") for key, text in sample_texts(sample).items()}

@@ -10,6 +10,7 @@ import corpus_pipeline
 from stayledger.llm.queries import TOKENIZER_FILE, vocabulary_file
 from stayledger.session import materialize, small_frame
 from tests.llm.corpora import assert_carried, documents, speech
+from tests.support import physical_plan
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long"
 
@@ -46,6 +47,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, source_dir):
     assert {piece.doc_id: tokenizer.decode(np.frombuffer(piece.ids, "<u4")[:-1]) for piece in pieces} == expected
 
 
+def test_cutting_passages_takes_one_python_worker_per_task(spark, source_dir, capsys):
+    docs = documents(spark, [(1, "kati moru", "ka", 9)], schema=SCHEMA)
+    plan = physical_plan(corpus_pipeline.cut_repeated_passages(spark, docs, source_dir), capsys)
+    assert plan.count(") ArrowEvalPython") == 1
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, source_dir):
     documents(spark, [], schema=SCHEMA).write.parquet(f"{source_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, source_dir).collect() == []
